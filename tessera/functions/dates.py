@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def parse_date_strict(c: Column, fmt: str, shape: str) -> Column:
     """Parse ``c`` with ``fmt`` only when it matches the regex ``shape``; otherwise NULL."""
-    return F.when(c.rlike(shape), F.try_to_date(c, F.lit(fmt)))
+    return F.when(c.rlike(shape), F.try_to_date(c, fmt))
 
 
 def parse_iso_or_us_short(c: Column) -> Column:

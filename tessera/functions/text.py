@@ -30,7 +30,7 @@ def email_shape_ok(c: Column) -> Column:
 
 
 # A decimal number as text: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 INTEGER_TEXT = r"^[+-]?\d+$"
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 DEFAULT_MAX_RANGES = 1024
 _SAMPLES_PER_RANGE = 40
+_ESTIMATE_MARGIN = 50
 
 
 def _sql_literal(value, dtype: T.DataType) -> Column:
@@ -98,22 +99,56 @@ def _choose_boundaries(df: DataFrame, keys: Sequence[Column], dtypes: Sequence[T
     return picked
 
 
+def estimated_rows(df: DataFrame) -> int | None:
+    """Upper-bound row estimate from the optimizer's size statistics (no job is run)."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        rows = stats.rowCount()
+        if rows.isDefined():
+            return int(str(rows.get()))
+        size = int(str(stats.sizeInBytes()))
+        width = max(8, int(df._jdf.schema().defaultSize()))
+        return size // width + 1
+    except Exception:
+        return None
+
+
+def _range_column(df: DataFrame, keys: Sequence[Column], *, num_ranges: int | None,
+                  rows_per_range: int, max_ranges: int, seed: int = 17) -> Column | None:
+    """Range-number Column for the composite ascending ``keys``, or None for a single range."""
+    if num_ranges is None and is_small(df, rows_per_range):
+        return None
+    n = df.count()
+    if num_ranges is None:
+        num_ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
+    if num_ranges <= 1 or n == 0:
+        return None
+    dtypes = [df.select(k).schema.fields[0].dataType for k in keys]
+    bounds = _choose_boundaries(df, keys, dtypes, num_ranges, n, seed)
+    return _range_index(keys, dtypes, bounds) if bounds else None
+
+
+def is_small(df: DataFrame, rows: int = DEFAULT_ROWS_PER_RANGE) -> bool:
+    """True when the optimizer's estimate (with a margin for compression) is within ``rows``.
+    Runs no job; an unknown estimate counts as large."""
+    est = estimated_rows(df)
+    # size statistics come from compressed files and undercount rows, hence the margin
+    return est is not None and est * _ESTIMATE_MARGIN <= rows
+
+
 def plan_ranges(df: DataFrame, keys: Sequence[Column], *, num_ranges: int | None = None,
                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
                 max_ranges: int = DEFAULT_MAX_RANGES, seed: int = 17) -> Column:
     """Return a Column giving each row's range number for the composite ascending ``keys``.
 
     Rows with equal keys always share a range, and ranges follow key order. ``num_ranges`` fixes
-    the count; otherwise it is ``count / rows_per_range`` capped at ``max_ranges`` (one range, and
-    no sampling job, for small inputs).
+    the count. Otherwise inputs the optimizer estimates as small form one range without running
+    any job; larger ones are counted and get ``count / rows_per_range`` ranges (at most
+    ``max_ranges``) from one sampling job.
     """
-    dtypes = [df.select(k).schema.fields[0].dataType for k in keys]
-    n = df.count()
-    if num_ranges is None:
-        num_ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
-    if num_ranges <= 1 or n == 0:
-        return F.lit(0)
-    return _range_index(keys, dtypes, _choose_boundaries(df, keys, dtypes, num_ranges, n, seed))
+    c = _range_column(df, keys, num_ranges=num_ranges, rows_per_range=rows_per_range,
+                      max_ranges=max_ranges, seed=seed)
+    return F.lit(0) if c is None else c
 
 
 def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
@@ -128,40 +163,52 @@ def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     ``{prefix}run_{name}`` and ``{prefix}total_{name}``. Order keys sort ascending with NULLs
     first; pass ``-x`` or an ``isNull`` flag first for other orders. Rows with fully equal keys
     get consecutive positions in an unspecified order. Partition keys may be NULL (one group).
+
+    Inputs that fit one range run as a plain window; larger ones run range by range (see the
+    module docstring).
     """
     sums = dict(sums or {})
     p = prefix
-    part_cols = [F.col(c) for c in partition_by]
+    order_names = [f"{p}o{i}" for i in range(len(order_by))]
+    helper = {nm: o for nm, o in zip(order_names, order_by)}
+    helper.update({f"{p}v_{name}": expr for name, expr in sums.items()})
+    x = df.withColumns(helper)
+    order_cols = [F.col(n).asc_nulls_first() for n in order_names]
+    rng = _range_column(x, [F.col(c) for c in partition_by] + [F.col(n) for n in order_names],
+                        num_ranges=num_ranges, rows_per_range=rows_per_range,
+                        max_ranges=max_ranges)
+    drop = order_names + [f"{p}v_{n}" for n in sums]
+    if rng is None:
+        w_part = Window.partitionBy(*partition_by)
+        w_local = w_part.orderBy(*order_cols)
+        w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols = {f"{p}pos": F.row_number().over(w_local).cast("long"),
+                f"{p}count": F.count(F.lit(1)).over(w_part)}
+        for name in sums:
+            cols[f"{p}run_{name}"] = F.sum(f"{p}v_{name}").over(w_run)
+            cols[f"{p}total_{name}"] = F.sum(f"{p}v_{name}").over(w_part)
+        return x.withColumns(cols).drop(*drop)
+
     # NULL-safe, shuffle-friendly partition key: (is null flag, filled value)
-    pk_cols: list[str] = []
-    x = df
+    pk: dict[str, Column] = {}
     for i, c in enumerate(partition_by):
         dtype = df.schema[c].dataType
-        filled = F.coalesce(F.col(c), _sql_literal(_zero_of(dtype), dtype))
-        x = x.withColumn(f"{p}pn{i}", F.col(c).isNull()).withColumn(f"{p}pv{i}", filled)
-        pk_cols += [f"{p}pn{i}", f"{p}pv{i}"]
-    order_names = [f"{p}o{i}" for i in range(len(order_by))]
-    for nm, o in zip(order_names, order_by):
-        x = x.withColumn(nm, o)
-    for name, expr in sums.items():
-        x = x.withColumn(f"{p}v_{name}", expr)
-
-    rng = plan_ranges(x, part_cols + [F.col(n) for n in order_names], num_ranges=num_ranges,
-                      rows_per_range=rows_per_range, max_ranges=max_ranges)
-    x = x.withColumn(f"{p}rng", rng)
+        pk[f"{p}pn{i}"] = F.col(c).isNull()
+        pk[f"{p}pv{i}"] = F.coalesce(F.col(c), _sql_literal(_zero_of(dtype), dtype))
+    pk_cols = list(pk)
+    x = x.withColumns({**pk, f"{p}rng": rng})
     block = [f"{p}rng"] + pk_cols
-    w_local = Window.partitionBy(*block).orderBy(*[F.col(n).asc_nulls_first() for n in order_names])
+    w_local = Window.partitionBy(*block).orderBy(*order_cols)
     w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = x.withColumn(f"{p}lpos", F.row_number().over(w_local))
-    for name in sums:
-        local = local.withColumn(f"{p}lrun_{name}", F.sum(f"{p}v_{name}").over(w_run))
+    local_cols = {f"{p}lpos": F.row_number().over(w_local)}
+    local_cols.update({f"{p}lrun_{name}": F.sum(f"{p}v_{name}").over(w_run) for name in sums})
+    local = x.withColumns(local_cols)
 
     blocks = x.groupBy(*block).agg(
         F.count(F.lit(1)).alias(f"{p}bcnt"),
         *[F.sum(f"{p}v_{name}").alias(f"{p}bsum_{name}") for name in sums])
-    w_prev = (Window.partitionBy(*pk_cols) if pk_cols else Window.partitionBy()).orderBy(f"{p}rng")
-    w_all = Window.partitionBy(*pk_cols) if pk_cols else Window.partitionBy()
-    before = w_prev.rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*pk_cols)
+    before = w_all.orderBy(f"{p}rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         *block,
         F.coalesce(F.sum(f"{p}bcnt").over(before), F.lit(0)).alias(f"{p}ocnt"),
@@ -173,14 +220,13 @@ def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
         # one row per range: bounded by the range count, so broadcasting it is safe
         offsets = F.broadcast(offsets)
     out = local.join(offsets, on=block, how="inner")
-    out = out.withColumn(f"{p}pos", (F.col(f"{p}lpos") + F.col(f"{p}ocnt")).cast("long"))
+    out_cols = {f"{p}pos": (F.col(f"{p}lpos") + F.col(f"{p}ocnt")).cast("long")}
     for name in sums:
-        run = F.col(f"{p}lrun_{name}")
-        off = F.col(f"{p}osum_{name}")
-        out = out.withColumn(f"{p}run_{name}", F.when(off.isNull(), run).otherwise(run + off))
-    drop = ([f"{p}rng", f"{p}lpos", f"{p}ocnt"] + pk_cols + order_names
-            + [f"{p}v_{n}" for n in sums] + [f"{p}lrun_{n}" for n in sums]
-            + [f"{p}osum_{n}" for n in sums])
+        run, off = F.col(f"{p}lrun_{name}"), F.col(f"{p}osum_{name}")
+        out_cols[f"{p}run_{name}"] = F.when(off.isNull(), run).otherwise(run + off)
+    out = out.withColumns(out_cols)
+    drop += ([f"{p}rng", f"{p}lpos", f"{p}ocnt"] + pk_cols
+             + [f"{p}lrun_{n}" for n in sums] + [f"{p}osum_{n}" for n in sums])
     return out.drop(*drop)
 
 
@@ -215,6 +261,13 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
     and one double column per entry of ``probs``.
     """
     v = F.col(value).cast("double")
+    if num_ranges is None and is_small(df, rows_per_range):
+        # small input: Spark's exact percentile aggregate gives the same interpolated values
+        pct = F.percentile(v, [float(q) for q in probs.values()])
+        agg = (df.where(F.col(value).isNotNull() & ~F.isnan(v)).groupBy(*group_by)
+               .agg(F.count(F.lit(1)).alias(count_name), pct.alias("_pq")))
+        return agg.select(*group_by, count_name,
+                          *[F.col("_pq")[i].alias(name) for i, name in enumerate(probs)])
     counted = (df.where(F.col(value).isNotNull() & ~F.isnan(v))
                .groupBy(*group_by, F.col(value).cast("double").alias("_qv"))
                .agg(F.count(F.lit(1)).alias("_qw")))

@@ -38,7 +38,7 @@ WITH d AS (SELECT DISTINCT * FROM product_fetches)
 SELECT product_id, coalesce(bool_or(status_code = 200 AND payload IS NOT NULL), false) AS ok,
        count(DISTINCT attempt)::INTEGER AS attempts,
        CASE WHEN NOT coalesce(bool_or(status_code = 200 AND payload IS NOT NULL), false)
-            THEN arg_max(error, attempt) END AS reason,
+            THEN (list(error ORDER BY attempt DESC))[1] END AS reason,
        max(requested_at) AS last_requested_at
 FROM d GROUP BY product_id
 """
@@ -55,7 +55,7 @@ def product_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_DEAD_LETTERS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM product_fetches)
-SELECT product_id, count(DISTINCT attempt)::INTEGER AS attempts, arg_max(error, attempt) AS reason
+SELECT product_id, count(DISTINCT attempt)::INTEGER AS attempts, (list(error ORDER BY attempt DESC))[1] AS reason
 FROM d GROUP BY product_id
 HAVING NOT coalesce(bool_or(status_code = 200 AND payload IS NOT NULL), false)
 """

@@ -10,6 +10,7 @@ not repeat requests.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -60,9 +61,13 @@ def fetch_with_retry(requests: DataFrame, key_col: str, fetch: Fetcher, *, attem
     """One output row per request row: ``key, ok, attempts, reason, payload``.
 
     ``fetch(request_row_as_dict, attempt, timeout_s)`` returns the payload text or raises
-    :class:`FetchError`; the timeout is passed to the client because a thread cannot be
+    :class:`FetchError` (it must be importable on executors or picklable by value); the timeout is passed to the client because a thread cannot be
     killed. Backoff waits ``backoff_s``, then twice that, outside the concurrency slot.
     """
+    # ship this module's code with the task so Python workers need no import path for it
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if partitions:
         requests = requests.repartition(partitions)
 

@@ -26,10 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
+DEFAULT_ROWS_PER_RANGE = 4_000_000
 DEFAULT_MAX_RANGES = 1024
 _SAMPLES_PER_RANGE = 40
-_ESTIMATE_MARGIN = 50
+_ESTIMATE_MARGIN = 20
 
 
 def _sql_literal(value, dtype: T.DataType) -> Column:

@@ -107,3 +107,31 @@ def product_fetch_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = fetch_outcomes(read_table(spark, data_dir, "product_fetches"))
     return load_products(outcomes, fresh_dir(spark, "product_etl")).select(
         "total", "fetch_failed", "valid", "invalid", "rows_saved")
+
+
+PRODUCT_FETCH_ETL_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM product_fetches),
+o AS (SELECT product_id, coalesce(bool_or(status_code = 200 AND payload IS NOT NULL), false) AS ok,
+             arg_max(payload, attempt) FILTER (WHERE status_code = 200 AND payload IS NOT NULL) AS payload
+      FROM d GROUP BY product_id),
+f AS (SELECT product_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM o WHERE ok),
+t AS (SELECT j, json_type(j, '$.id') AS ti, json_type(j, '$.name') AS tn,
+             json_type(j, '$.category') AS tc, json_type(j, '$.price') AS tp,
+             json_extract_string(j, '$.id') AS si, json_extract_string(j, '$.category') AS sc,
+             json_extract_string(j, '$.price') AS sp FROM f),
+c AS (SELECT
+        (ti IN ('BIGINT', 'UBIGINT') OR (ti = 'DOUBLE' AND TRY_CAST(si AS DOUBLE) = floor(TRY_CAST(si AS DOUBLE)))
+         OR (ti = 'VARCHAR' AND regexp_full_match(si, '[+-]?[0-9]+')))
+        AND coalesce(tn = 'VARCHAR', false)
+        AND coalesce(tc = 'VARCHAR' AND lower(regexp_replace(sc, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) <> '', false)
+        AND coalesce(CASE WHEN tp IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(sp AS DOUBLE) > 0
+                          WHEN tp = 'VARCHAR' AND regexp_full_match(sp, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+                            THEN TRY_CAST(trim(sp) AS DOUBLE) > 0 END, false) AS valid
+      FROM t)
+SELECT (SELECT count(*) FROM o)::BIGINT AS total,
+       (SELECT count(*) FILTER (WHERE NOT ok) FROM o)::BIGINT AS fetch_failed,
+       count(*) FILTER (WHERE coalesce(valid, false))::BIGINT AS valid,
+       count(*) FILTER (WHERE NOT coalesce(valid, false))::BIGINT AS invalid,
+       count(*) FILTER (WHERE coalesce(valid, false))::BIGINT AS rows_saved
+FROM c
+"""

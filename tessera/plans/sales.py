@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from tessera.functions.numbers import round_half_even, trunc_to_long
 from tessera.functions.text import DECIMAL_TEXT, is_blank
 from tessera.operators.clean import (coerce_decimal_columns, fill_constants, floor_at,
                                      impute_group_median, net_amount, winsorize_iqr)
-from tessera.operators.ordered import exact_quantiles
+from tessera.operators.ordered import exact_quantiles, ordered_positions
 from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.running import MONEY
@@ -230,10 +230,11 @@ def kpi_report(cleaned: DataFrame, top_n: int = 5) -> DataFrame:
           .select(F.when(F.col("_gid") == 1, "category").otherwise("region").alias("section"),
                   F.when(F.col("_gid") == 1, F.col("category")).otherwise(F.col("region")).alias("key"),
                   F.col("_sum").cast("double").alias("value")))
-    # one row per category or region: ranking these small aggregates is cheap
-    w = Window.partitionBy("section").orderBy(F.col("value").desc_nulls_last(), F.col("key").asc())
-    ranked = by.withColumn("rank", F.row_number().over(w).cast("int"))
-    ranked = ranked.where((F.col("section") == "region") | (F.col("rank") <= top_n))
+    # one row per category or region; ranked range by range if there are ever many of them
+    ranked = ordered_positions(by, ["section"], [F.col("value").isNull(), -F.col("value"),
+                                                 F.col("key")], prefix="_r_")
+    ranked = (ranked.withColumn("rank", F.col("_r_pos").cast("int")).drop("_r_pos", "_r_count")
+              .where((F.col("section") == "region") | (F.col("rank") <= top_n)))
     return kpis.unionByName(ranked)
 
 

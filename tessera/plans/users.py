@@ -74,3 +74,18 @@ def user_field_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     records, _ = user_records(spark, data_dir)
     return (top_level_types(records).groupBy("field", "value_type")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+USER_FIELD_TYPE_CENSUS_SQL = """
+WITH docs AS (SELECT page_id, body::JSON AS j FROM api_users WHERE json_valid(body)),
+     recs AS (SELECT page_id, unnest(CASE WHEN json_type(j) = 'ARRAY' THEN j::JSON[]
+                                          WHEN json_type(j, '$.results') = 'ARRAY' THEN (j->'results')::JSON[]
+                                          ELSE []::JSON[] END) AS r FROM docs),
+     kv AS (SELECT unnest(json_keys(r)) AS field, r FROM recs WHERE json_type(r) = 'OBJECT')
+SELECT field,
+       CASE json_type(json_extract(r, '$."' || field || '"'))
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS value_type,
+       count(*)::BIGINT AS records
+FROM kv GROUP BY ALL
+"""

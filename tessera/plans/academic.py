@@ -394,9 +394,12 @@ def enrollment_fk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     no_course = missing_references(e, _t(spark, data_dir, "courses"), "course_code", "code")
     violations = (no_student.withColumn("violation", F.lit("student"))
                   .unionByName(no_course.withColumn("violation", F.lit("course"))))
-    if violations.isEmpty():
-        write_parquet(_t(spark, data_dir, "enrollments"), fresh_dir(spark, "enrollments_published"))
-    return violations
+    root = fresh_dir(spark, "enrollment_fk_audit")
+    write_parquet(violations, f"{root}/violations")
+    stored = spark.read.parquet(f"{root}/violations")
+    if stored.isEmpty():
+        write_parquet(_t(spark, data_dir, "enrollments"), f"{root}/enrollments_published")
+    return stored
 
 
 ENROLLMENT_FK_AUDIT_SQL = """

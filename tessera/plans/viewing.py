@@ -99,19 +99,19 @@ ORDER BY episodes DESC, profile_id, show_key, watched_date
 """
 
 
-def viewing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    classes = viewing_title_classes(spark, data_dir)
-    per = classes.groupBy("profile_id").agg(
-        F.count(F.lit(1)).alias("views"), F.min("watched_date").alias("first_date"),
+def viewing_kpis(spark: SparkSession, data_dir: str, min_binge_rows: int = 3) -> DataFrame:
+    """Per profile: rows, first and last date, span, binge days and distinct shows, all from one
+    aggregate of the classified rows per (profile, show, date, class)."""
+    cells = viewing_title_classes(spark, data_dir).groupBy(
+        "profile_id", "show_key", "watched_date", "category").agg(F.count(F.lit(1)).alias("_n"))
+    per = cells.groupBy("profile_id").agg(
+        F.sum("_n").alias("views"), F.min("watched_date").alias("first_date"),
         F.max("watched_date").alias("last_date"),
+        F.count_if((F.col("category") == "series") & (F.col("_n") >= min_binge_rows)).alias("binge_days"),
         F.countDistinct(F.when(F.col("show_key") != "", F.col("show_key"))).alias("distinct_keys"))
-    binges = binge_days(classes).groupBy(F.col("profile_id").alias("_p")).agg(
-        F.count(F.lit(1)).alias("binge_days"))
-    return (per.join(binges, F.col("profile_id") == F.col("_p"), "left")
-            .select("profile_id", "views", "first_date", "last_date",
-                    F.datediff("last_date", "first_date").alias("span_days"),
-                    F.coalesce("binge_days", F.lit(0)).cast("long").alias("binge_days"),
-                    "distinct_keys"))
+    return per.select("profile_id", "views", "first_date", "last_date",
+                      F.datediff("last_date", "first_date").alias("span_days"),
+                      "binge_days", "distinct_keys")
 
 
 VIEWING_KPIS_SQL = "WITH " + VIEWING_CLASSES_CTE + """,

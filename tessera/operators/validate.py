@@ -148,7 +148,6 @@ def validate_records(df: DataFrame, rec_col: str, spec: dict[str, FieldSpec],
     x = x.withColumns({"_t" + n[2:]: json_type(F.col(n)) for n in vcols})
 
     # 2. error kind and typed value per field
-    errors: list[Column] = []
     values: dict[str, Column] = {}
     kinds: dict[str, Column] = {}
     for name, fs in spec.items():

@@ -134,9 +134,13 @@ def python_records(body):
     return doc if isinstance(doc, list) else []
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_errors_match_python(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} data")
     pages = spark.read.parquet(os.path.join(data_dir, "api_users.parquet")).collect()
     expect = set()
     for p in pages:

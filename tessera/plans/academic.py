@@ -18,7 +18,7 @@ from tessera.operators.relational import unique_lookup
 from tessera.operators.running import trailing_frame
 from tessera.session import fresh_dir
 from tessera.sources.files import write_parquet
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, read_table_with_origin
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 
@@ -353,9 +353,12 @@ def score_lag_trend(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     Positions come from range-partitioned ordering and the previous row is fetched by position
     (one narrow shuffle), so a student with many rows is not a single task.
     """
-    e = _t(spark, data_dir, "enrollments").select("student_id", "course_code", "enrolled_at", "score")
+    e = read_table_with_origin(spark, data_dir, "enrollments").select(
+        "student_id", "course_code", "enrolled_at", "score", "_origin_file", "_origin_row")
+    # the stored row position breaks ties between identical rows (they are interchangeable)
     pos = ordered_positions(e, ["student_id"], [F.col("course_code"), F.col("enrolled_at"),
-                                                F.col("score").isNotNull(), F.col("score")],
+                                                F.col("score").isNotNull(), F.col("score"),
+                                                F.col("_origin_file"), F.col("_origin_row")],
                             prefix="_l_", **kw).drop("_l_count")
     f = trailing_frame(pos, ["student_id"], "_l_pos", 2, ["course_code", "enrolled_at", "score"],
                        ["score"])

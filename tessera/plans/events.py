@@ -12,7 +12,7 @@ from tessera.operators.compare import reconcile
 from tessera.operators.profile import approx_quantiles, box_stats, describe_by
 from tessera.operators.running import exact_sum, running_total, trailing_frame
 from tessera.session import fresh_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, read_table_with_origin
 
 SHOP_EVENTS_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -189,6 +189,18 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("event_id", "user_id", "ts", "amount"))
 
 
+# Purchases in (ts, event_id) order; repeated deliveries are interchangeable, and the stored row
+# position breaks their ties so that copies can be spread over ranges.
+def purchase_order() -> list:
+    return [F.col("ts"), F.col("event_id"), F.col("_origin_file"), F.col("_origin_row")]
+
+
+def _ordered_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (read_table_with_origin(spark, data_dir, "shop_events")
+            .where((F.col("event_type") == "purchase") & F.col("amount").isNotNull())
+            .select("event_id", "user_id", "ts", "amount", "_origin_file", "_origin_row"))
+
+
 def purchase_totals(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("user_id").agg(F.count(F.lit(1)).alias("purchases"),
                                             exact_sum(F.col("amount")).alias("total_amount"))
@@ -222,8 +234,8 @@ ORDER BY rank LIMIT 10
 
 
 def _purchase_running(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    p = _purchases(spark, data_dir).where(F.col("amount").isNotNull())
-    return running_total(p, [], [F.col("ts"), F.col("event_id")], "amount",
+    p = _ordered_purchases(spark, data_dir)
+    return running_total(p, [], purchase_order(), "amount",
                          pos_name="row_no", run_name="running_total", total_name="total", **kw)
 
 
@@ -244,9 +256,8 @@ WINDOW w AS (ORDER BY ts, event_id)
 def purchase_moving_average(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Mean of the current and up to two earlier purchases in global order, 2 decimals, half
     away from zero."""
-    p = _purchases(spark, data_dir).where(F.col("amount").isNotNull())
-    pos = running_total(p, [], [F.col("ts"), F.col("event_id")], "amount",
-                        pos_name="row_no", run_name="_run", **kw)
+    p = _ordered_purchases(spark, data_dir)
+    pos = running_total(p, [], purchase_order(), "amount", pos_name="row_no", run_name="_run", **kw)
     f = trailing_frame(pos, [], "row_no", 3, ["event_id", "amount"], ["amount"])
     lags = [F.col(f"amount_lag{i}") for i in range(3)]
     total = lags[0] + F.coalesce(lags[1], F.lit(0.0)) + F.coalesce(lags[2], F.lit(0.0))
@@ -265,8 +276,8 @@ WINDOW w AS (ORDER BY ts, event_id)
 
 def purchase_running_total_by_user(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Running total per user; a user with a large share of rows still spans many tasks."""
-    p = _purchases(spark, data_dir).where(F.col("amount").isNotNull())
-    r = running_total(p, ["user_id"], [F.col("ts"), F.col("event_id")], "amount",
+    p = _ordered_purchases(spark, data_dir)
+    r = running_total(p, ["user_id"], purchase_order(), "amount",
                       pos_name="seq", run_name="user_running_total", **kw)
     return r.select("user_id", "seq", "event_id", "ts", "amount", "user_running_total")
 

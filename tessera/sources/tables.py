@@ -12,3 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_table_with_origin(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with each row's stored position (``_origin_file``, ``_origin_row``).
+
+    The position is stable across re-executions, so it serves as a last tie-breaker that also
+    separates exact copies of a row: ordered jobs can then spread a large group of copies over
+    several ranges instead of keeping it in one task.
+    """
+    from pyspark.sql import functions as F
+
+    df = read_table(spark, data_dir, name)
+    return df.select("*", F.col("_metadata.file_path").alias("_origin_file"),
+                     F.col("_metadata.row_index").alias("_origin_row"))

@@ -68,3 +68,22 @@ def test_running_total_and_trailing_frame(spark):
     by = {row["pos"]: row for row in f}
     assert by[1]["v_lag1"] is None and by[2]["v_lag2"] is None
     assert by[10]["v_lag0"] == 10 % 7 and by[10]["v_lag2"] == 8 % 7
+
+
+def test_copies_spread_over_ranges_with_row_origin(spark):
+    import tempfile
+
+    from tessera.operators.ordered import plan_ranges
+    from tessera.sources.tables import read_table_with_origin
+
+    root = tempfile.mkdtemp(prefix="tessera-copies-")
+    # made up for the test: one row copied 4,000 times plus a few distinct rows
+    rows = [(1, 5.0)] * 4000 + [(i, float(i)) for i in range(2, 50)]
+    spark.createDataFrame(rows, "k long, v double").coalesce(2).write.parquet(f"{root}/t.parquet")
+    df = read_table_with_origin(spark, root, "t")
+    keys = [F.col("k"), F.col("v"), F.col("_origin_file"), F.col("_origin_row")]
+    ranges = df.select(plan_ranges(df, keys, num_ranges=4).alias("r"))
+    sizes = sorted(r["count"] for r in ranges.groupBy("r").count().collect())
+    assert len(sizes) >= 3 and sizes[-1] < 3000
+    pos = ordered_positions(df, [], keys, num_ranges=4)
+    assert sorted(r["_pos"] for r in pos.select("_pos").collect()) == list(range(1, len(rows) + 1))

@@ -87,7 +87,7 @@ def event_summary_sql_on_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT event_type, count(*) AS cnt, avg(amount) AS avg_amount,
                (SELECT count(*) FROM {view}) AS file_rows
         FROM {view} WHERE amount > 0
-        GROUP BY event_type ORDER BY cnt DESC, event_type""")
+        GROUP BY event_type""")
 
 
 EVENT_SUMMARY_SQL_ON_CSV_SQL = """

@@ -65,3 +65,16 @@ def test_snapshot_store_runs(spark):
     got = sorted((r["run_id"], r["v"]) for r in store.read(schema).collect())
     assert got == [("20250101_000000", 9), ("20250102_000000", 3)]
     assert store.has_run("20250102_000000") and not store.has_run("20250103_000000")
+
+
+def test_changelog_sink_ignores_replayed_batches(spark):
+    from pyspark.sql import types as T
+
+    from tessera.streaming.sinks import ChangelogSink
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    sink = ChangelogSink(spark, tempfile.mkdtemp(prefix="tessera-log-"), ["k"], schema)
+    sink.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    sink.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
+    sink.write_batch(spark.createDataFrame([("a", 99)], schema), 1)  # replay of batch 1
+    assert sorted(map(tuple, sink.current().collect())) == [("a", 5), ("b", 2)]

@@ -19,7 +19,8 @@ def coerce_decimal_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: decimal_text_to_double(F.col(c)) for c in cols})
 
 
-def impute_group_median(df: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
+def impute_group_median(df: DataFrame, value: str, group_by: Sequence[str], *,
+                        small: bool | None = None) -> DataFrame:
     """Replace NULL ``value`` with the exact interpolated median of its group's non-NULL values.
 
     The median table has one row per group and comes out of a shuffle, so adaptive execution
@@ -38,12 +39,15 @@ def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
-def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, *,
+               small: bool | None = None) -> DataFrame:
     """One-row frame with ``{c}_lo`` and ``{c}_hi`` = Q1 - k*IQR and Q3 + k*IQR per column,
-    quartiles exact and interpolated, all columns in one pass (unpivoted to (column, value))."""
+    quartiles exact and interpolated, all columns in one pass (unpivoted to (column, value)).
+    ``small`` refers to the unpivoted rows (``len(cols)`` per input row), see
+    :func:`exact_quantiles`."""
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in cols])))
-    q = exact_quantiles(long, ["_c"], "_v", {"q1": 0.25, "q3": 0.75})
+    q = exact_quantiles(long, ["_c"], "_v", {"q1": 0.25, "q3": 0.75}, small=small)
     iqr = F.col("q3") - F.col("q1")
     aggs = []
     for c in cols:
@@ -52,9 +56,10 @@ def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     return q.agg(*aggs)
 
 
-def winsorize_iqr(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+def winsorize_iqr(df: DataFrame, cols: Sequence[str], k: float = 1.5, *,
+                  small: bool | None = None) -> DataFrame:
     """Clip each column to its IQR fences; NULLs stay NULL and no row is dropped."""
-    fences = iqr_fences(df, cols, k)
+    fences = iqr_fences(df, cols, k, small=small)
     out = df.crossJoin(F.broadcast(fences))  # one-row frame
     out = out.withColumns({c: clip(F.col(c), F.col(f"{c}_lo"), F.col(f"{c}_hi")) for c in cols})
     return out.drop(*[f"{c}_{s}" for c in cols for s in ("lo", "hi")])

@@ -42,12 +42,16 @@ def stratified_split(df: DataFrame, label: str, test_share: float = 0.2, seed: i
                    "inner").drop("_h", "_lab", "_hh"))
 
 
-def fit_impute_scale(train: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float, float]]:
+def fit_impute_scale(train: DataFrame, features: Sequence[str], *,
+                     small: bool | None = None) -> dict[str, tuple[float, float, float]]:
     """Exact training statistics per feature: (median, mean of filled values, population
-    standard deviation of filled values, 1 when it is 0). Two small aggregation jobs."""
+    standard deviation of filled values, 1 when it is 0). Two small aggregation jobs.
+    ``small`` refers to the unpivoted rows (one per row and feature), see
+    :func:`~tessera.operators.ordered.exact_quantiles`."""
     long = train.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("_f"), F.col(f).cast("double").alias("_v")) for f in features])))
-    med = {r["_f"]: r["m"] for r in exact_quantiles(long, ["_f"], "_v", {"m": 0.5}).collect()}
+    med = {r["_f"]: r["m"] for r in exact_quantiles(long, ["_f"], "_v", {"m": 0.5},
+                                                              small=small).collect()}
     mcase = F.lit(None).cast("double")
     for f in features:
         mcase = F.when(F.col("_f") == f, F.lit(med.get(f))).otherwise(mcase)
@@ -72,13 +76,15 @@ def impute_scale_sql(stats: dict[str, tuple[float, float, float]], prefix: str =
     return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
 
 
-def category_positions(train: DataFrame, features: Sequence[str]) -> DataFrame:
+def category_positions(train: DataFrame, features: Sequence[str], *,
+                       small: bool | None = None) -> DataFrame:
     """Distinct non-NULL training values per categorical feature (as text), numbered from 0 in
-    ascending byte order: ``(feature, value, position)``."""
+    ascending byte order: ``(feature, value, position)``. ``small`` is as for
+    :func:`fit_impute_scale`."""
     long = train.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
         for f in features]))).where(F.col("value").isNotNull()).distinct()
-    pos = ordered_positions(long, ["feature"], [F.col("value")], prefix="_c_")
+    pos = ordered_positions(long, ["feature"], [F.col("value")], prefix="_c_", small=small)
     return pos.select("feature", "value", (F.col("_c_pos") - 1).cast("int").alias("position"))
 
 

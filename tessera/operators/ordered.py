@@ -114,9 +114,12 @@ def estimated_rows(df: DataFrame) -> int | None:
 
 
 def _range_column(df: DataFrame, keys: Sequence[Column], *, num_ranges: int | None,
-                  rows_per_range: int, max_ranges: int, seed: int = 17) -> Column | None:
+                  rows_per_range: int, max_ranges: int, seed: int = 17,
+                  small: bool | None = None) -> Column | None:
     """Range-number Column for the composite ascending ``keys``, or None for a single range."""
-    if num_ranges is None and is_small(df, rows_per_range):
+    if small is None:
+        small = is_small(df, rows_per_range)
+    if num_ranges is None and small:
         return None
     n = df.count()
     if num_ranges is None:
@@ -155,7 +158,8 @@ def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
                       sums: Mapping[str, Column] | None = None, *, prefix: str = "_",
                       num_ranges: int | None = None,
                       rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                      max_ranges: int = DEFAULT_MAX_RANGES) -> DataFrame:
+                      max_ranges: int = DEFAULT_MAX_RANGES,
+                      small: bool | None = None) -> DataFrame:
     """Add the 1-based position of each row within its partition in ascending ``order_by``
     order, running (inclusive) sums and partition totals.
 
@@ -165,7 +169,8 @@ def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     get consecutive positions in an unspecified order. Partition keys may be NULL (one group).
 
     Inputs that fit one range run as a plain window; larger ones run range by range (see the
-    module docstring).
+    module docstring). ``small`` says whether the input is known to fit one range; None asks
+    the optimizer's estimate (:func:`is_small`).
     """
     sums = dict(sums or {})
     p = prefix
@@ -176,7 +181,7 @@ def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     order_cols = [F.col(n).asc_nulls_first() for n in order_names]
     rng = _range_column(x, [F.col(c) for c in partition_by] + [F.col(n) for n in order_names],
                         num_ranges=num_ranges, rows_per_range=rows_per_range,
-                        max_ranges=max_ranges)
+                        max_ranges=max_ranges, small=small)
     drop = order_names + [f"{p}v_{n}" for n in sums]
     if rng is None:
         w_part = Window.partitionBy(*partition_by)
@@ -251,7 +256,8 @@ def _zero_of(dtype: T.DataType):
 def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
                     probs: Mapping[str, float], *, count_name: str = "n",
                     num_ranges: int | None = None,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                    small: bool | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (position
     ``q * (n - 1)``, 0-based), per group, over non-NULL values.
 
@@ -259,9 +265,15 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
     come from :func:`ordered_positions`, so neither a hot group nor a large distinct-value set
     lands in one task. Returns one row per group that has a non-NULL value, with ``count_name``
     and one double column per entry of ``probs``.
+
+    ``small`` says whether the input is known to be within ``rows_per_range`` rows (a caller
+    that sized the data further up, before joins the optimizer cannot size, passes it down);
+    None asks the optimizer's estimate (:func:`is_small`).
     """
     v = F.col(value).cast("double")
-    if num_ranges is None and is_small(df, rows_per_range):
+    if small is None:
+        small = num_ranges is None and is_small(df, rows_per_range)
+    if num_ranges is None and small:
         # small input: Spark's exact percentile aggregate gives the same interpolated values
         pct = F.percentile(v, [float(q) for q in probs.values()])
         agg = (df.where(F.col(value).isNotNull() & ~F.isnan(v)).groupBy(*group_by)
@@ -272,7 +284,8 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
                .groupBy(*group_by, F.col(value).cast("double").alias("_qv"))
                .agg(F.count(F.lit(1)).alias("_qw")))
     pos = ordered_positions(counted, group_by, [F.col("_qv")], {"w": F.col("_qw")},
-                            prefix="_q_", num_ranges=num_ranges, rows_per_range=rows_per_range)
+                            prefix="_q_", num_ranges=num_ranges, rows_per_range=rows_per_range,
+                            small=small)
     n = F.col("_q_total_w")
     end = F.col("_q_run_w")          # rows with value <= this one
     start = end - F.col("_qw")       # rows with value < this one

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import round_half_even
 from tessera.operators.ml import (category_positions, fit_impute_scale, forest_pipeline, score,
                                   stratified_split)
+from tessera.operators.ordered import DEFAULT_ROWS_PER_RANGE, is_small
 from tessera.operators.profile import null_profile
+from tessera.operators.relational import broadcast_if_small
 from tessera.operators.stats import (chi2_independence, classification_report, full_grid_counts,
                                      roc_auc, welch_ttest)
 from tessera.session import fresh_dir
@@ -26,6 +28,15 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "churn_customers")
 
 
+def _customers_small(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the per-feature statistics and rankings fit one range, judged on the customer
+    table itself. The split keeps every row exactly once and training and test rows are subsets,
+    so this bound holds for every frame after the split, which the optimizer cannot size (it
+    sizes the split's join as a product). Features are unpivoted, hence the division."""
+    per_row = max(len(NUMERIC), len(CATEGORICAL))
+    return is_small(_customers(spark, data_dir), DEFAULT_ROWS_PER_RANGE // per_row)
+
+
 def churn_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(_customers(spark, data_dir))
 
@@ -119,7 +130,8 @@ def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_impute_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized numeric features with medians, means and deviations from training rows."""
     s = split_customers(spark, data_dir)
-    stats = fit_impute_scale(s.where(F.col("split") == "train"), NUMERIC)
+    stats = fit_impute_scale(s.where(F.col("split") == "train"), NUMERIC,
+                             small=_customers_small(spark, data_dir))
     cols = []
     for f, (m, mu, sd) in stats.items():
         filled = F.coalesce(F.col(f).cast("double"), F.lit(m).cast("double"))
@@ -131,13 +143,14 @@ def churn_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form: per row and categorical feature, the value's position among training values
     (NULL for NULL or unseen values, which encode as all zeros)."""
     s = split_customers(spark, data_dir)
-    cats = category_positions(s.where(F.col("split") == "train"), CATEGORICAL)
+    cats = category_positions(s.where(F.col("split") == "train"), CATEGORICAL,
+                              small=_customers_small(spark, data_dir))
     long = s.select("customer_id", "split", F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
         for f in CATEGORICAL])))
     cats = cats.select(F.col("feature").alias("_f"), F.col("value").alias("_v"), "position")
-    return (long.join(F.broadcast(cats), (F.col("feature") == F.col("_f")) & (F.col("value") == F.col("_v")),
-                      "left")  # one row per training category: bounded by the category count
+    return (long.join(broadcast_if_small(cats),
+                      (F.col("feature") == F.col("_f")) & (F.col("value") == F.col("_v")), "left")
             .select("customer_id", "split", "feature", "value", "position"))
 
 
@@ -151,7 +164,7 @@ def fitted_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Da
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _MODELS:
         train = s.where(F.col("split") == "train")
-        stats = fit_impute_scale(train, NUMERIC)
+        stats = fit_impute_scale(train, NUMERIC, small=_customers_small(spark, data_dir))
         _MODELS[key] = forest_pipeline(stats, CATEGORICAL, LABEL).fit(train)
     return _MODELS[key], s.where(F.col("split") == "test")
 
@@ -165,7 +178,8 @@ def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     model, test = fitted_forest(spark, data_dir)
     scored = score(model, test, [LABEL])
     report = classification_report(scored, LABEL, "prediction")
-    auc = roc_auc(scored, F.col(LABEL), F.col("proba")).select(
+    auc = roc_auc(scored, F.col(LABEL), F.col("proba"),
+                  small=_customers_small(spark, data_dir)).select(
         F.lit("roc_auc").alias("metric"), F.lit("all").alias("label"), F.col("auc").alias("value"))
     return report.unionByName(auc)
 

@@ -14,7 +14,8 @@ from tessera.functions.numbers import round_half_even, trunc_to_long
 from tessera.functions.text import DECIMAL_TEXT, is_blank
 from tessera.operators.clean import (coerce_decimal_columns, fill_constants, floor_at,
                                      impute_group_median, net_amount, winsorize_iqr)
-from tessera.operators.ordered import exact_quantiles, ordered_positions
+from tessera.operators.ordered import (DEFAULT_ROWS_PER_RANGE, exact_quantiles, is_small,
+                                       ordered_positions)
 from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.running import MONEY
@@ -42,11 +43,16 @@ def coerce_sales(raw: DataFrame) -> DataFrame:
 def clean_sales_frame(raw: DataFrame) -> DataFrame:
     """The cleaning chain, in order: coerce, impute price by category median, fill region,
     clip quantity and price to IQR fences of the filled columns, floor price at 0, derive the
-    net amount. Every input row is kept."""
+    net amount. Every input row is kept.
+
+    No step changes the row count, so the input is sized once, on the raw feed: the optimizer
+    cannot size the frame after the median join and would count and sample it for nothing.
+    The fences unpivot two columns, hence the halved bound."""
+    small = is_small(raw, DEFAULT_ROWS_PER_RANGE // 2)
     return (raw.transform(coerce_sales)
-            .transform(lambda d: impute_group_median(d, "unit_price", ["category"]))
+            .transform(lambda d: impute_group_median(d, "unit_price", ["category"], small=small))
             .transform(lambda d: fill_constants(d, {"region": "Unknown"}))
-            .transform(lambda d: winsorize_iqr(d, ["quantity", "unit_price"]))
+            .transform(lambda d: winsorize_iqr(d, ["quantity", "unit_price"], small=small))
             .transform(lambda d: floor_at(d, "unit_price", 0.0))
             .transform(lambda d: net_amount(d, "quantity", "unit_price", "discount"))
             .select(*CLEAN_COLUMNS))

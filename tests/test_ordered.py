@@ -87,3 +87,21 @@ def test_copies_spread_over_ranges_with_row_origin(spark):
     assert len(sizes) >= 3 and sizes[-1] < 3000
     pos = ordered_positions(df, [], keys, num_ranges=4)
     assert sorted(r["_pos"] for r in pos.select("_pos").collect()) == list(range(1, len(rows) + 1))
+
+
+def test_size_hint_only_picks_the_route(spark):
+    # a caller's size hint must not change values: the one-aggregate route (small=True) and the
+    # counted, sampled route (small=False) agree on medians and on positions
+    df = spark.createDataFrame(_rows(), "id long, k long, v double")
+    probs = {"med": 0.5, "p90": 0.9}
+    one = {r["k"]: r.asDict() for r in exact_quantiles(df, ["k"], "v", probs, small=True).collect()}
+    counted = {r["k"]: r.asDict() for r in exact_quantiles(df, ["k"], "v", probs, small=False,
+                                                              rows_per_range=500).collect()}
+    assert one.keys() == counted.keys()
+    for k, row in one.items():
+        for name in ("n", "med", "p90"):
+            assert abs(row[name] - counted[k][name]) < 1e-9
+    a = ordered_positions(df, ["k"], [F.col("v"), F.col("id")], small=True)
+    b = ordered_positions(df, ["k"], [F.col("v"), F.col("id")], small=False, rows_per_range=500)
+    pick = ["id", "_pos", "_count"]
+    assert sorted(map(tuple, a.select(pick).collect())) == sorted(map(tuple, b.select(pick).collect()))

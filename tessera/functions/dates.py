@@ -22,10 +22,13 @@ def parse_iso_or_us_short(c: Column) -> Column:
 def parse_short_year_pivot(c: Column, pivot: int = 69) -> Column:
     """Parse 'M/d/yy' the way C's strptime reads %y: 69-99 are 19yy, 00-68 are 20yy.
 
-    Spark's ``yy`` always gives 20yy, so years from 2000 + pivot on move back a century.
+    Spark's ``yy`` always gives 20yy, so the century is written into the text first and the
+    date is parsed once as 'M/d/yyyy'.
     """
-    d = parse_date_strict(c, "M/d/yy", r"^\d{1,2}/\d{1,2}/\d{2}$")
-    return F.when(F.year(d) >= 2000 + pivot, F.add_months(d, -1200)).otherwise(d)
+    yy = F.substring(c, -2, 2)
+    century = F.when(yy >= F.lit(f"{pivot:02d}"), F.lit("19")).otherwise(F.lit("20"))
+    full = F.concat(F.substring_index(c, "/", 2), F.lit("/"), century, yy)
+    return F.when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{2}$"), F.try_to_date(full, "M/d/yyyy"))
 
 
 def weekday_monday0(c: Column) -> Column:

@@ -35,9 +35,10 @@ def parsed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with ``watched_date`` parsed strictly as M/d/yy; the job fails on any other text."""
     v = read_table(spark, data_dir, "view_history")
     d = parse_short_year_pivot(F.col("watched"))
-    checked = F.when(d.isNull(), F.raise_error(F.concat(F.lit("unparseable watched date: "),
-                                                        F.coalesce(F.col("watched"), F.lit("NULL"))))
-                     .cast("date")).otherwise(d)
+    # coalesce names the parsed date once, so it is parsed once per row
+    checked = F.coalesce(d, F.raise_error(F.concat(F.lit("unparseable watched date: "),
+                                                   F.coalesce(F.col("watched"), F.lit("NULL"))))
+                         .cast("date"))
     return v.withColumn("watched_date", checked)
 
 

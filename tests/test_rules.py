@@ -67,6 +67,13 @@ def test_dates(spark):
     df = spark.createDataFrame([("12/31/69",), ("1/1/68",), ("7/4/99",)], "x string")
     got = [r[0] for r in df.select(parse_short_year_pivot(F.col("x"))).collect()]
     assert got == [dt.date(1969, 12, 31), dt.date(2068, 1, 1), dt.date(1999, 7, 4)]
+
+
+def test_short_year_rejects_impossible_and_other_shapes(spark):
+    rows = [("2/29/00",), ("2/29/72",), ("2/29/01",), ("13/1/20",), ("1/1/2020",), ("1-1-20",), (None,)]
+    df = spark.createDataFrame(rows, "x string")
+    got = [r[0] for r in df.select(parse_short_year_pivot(F.col("x"))).collect()]
+    assert got == [dt.date(2000, 2, 29), dt.date(1972, 2, 29), None, None, None, None, None]
     # 2025-06-30 was a Monday
     assert _one(spark, weekday_monday0, dt.date(2025, 6, 30), "x date") == 0
     assert _one(spark, weekday_monday0, dt.date(2025, 7, 6), "x date") == 6

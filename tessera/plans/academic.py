@@ -17,7 +17,7 @@ from tessera.operators.ordered import ordered_positions
 from tessera.operators.relational import unique_lookup
 from tessera.operators.running import trailing_frame
 from tessera.session import fresh_dir
-from tessera.sources.files import write_parquet
+from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.tables import read_table, read_table_with_origin
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
@@ -398,8 +398,7 @@ def enrollment_fk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     violations = (no_student.withColumn("violation", F.lit("student"))
                   .unionByName(no_course.withColumn("violation", F.lit("course"))))
     root = fresh_dir(spark, "enrollment_fk_audit")
-    write_parquet(violations, f"{root}/violations")
-    stored = spark.read.parquet(f"{root}/violations")
+    stored = write_and_reopen(violations, f"{root}/violations")
     if stored.isEmpty():
         write_parquet(_t(spark, data_dir, "enrollments"), f"{root}/enrollments_published")
     return stored
@@ -467,10 +466,8 @@ def student_cascade_delete(spark: SparkSession, data_dir: str,
         ~F.coalesce(F.col("grade").between(1, 4), F.lit(True))).select("student_id")
     new_s, new_e = cascade_delete(s, e, "student_id", "student_id", doomed)
     root = fresh_dir(spark, "cascade_delete")
-    write_parquet(new_e, f"{root}/enrollments")
-    write_parquet(new_s, f"{root}/students")
-    ns = spark.read.parquet(f"{root}/students").agg(F.count(F.lit(1)).alias("students_left"))
-    ne = spark.read.parquet(f"{root}/enrollments").agg(F.count(F.lit(1)).alias("enrollments_left"))
+    ne = write_and_reopen(new_e, f"{root}/enrollments").agg(F.count(F.lit(1)).alias("enrollments_left"))
+    ns = write_and_reopen(new_s, f"{root}/students").agg(F.count(F.lit(1)).alias("students_left"))
     os_ = s.agg(F.count(F.lit(1)).alias("_s0"))
     oe = e.agg(F.count(F.lit(1)).alias("_e0"))
     one = os_.crossJoin(oe).crossJoin(ns).crossJoin(ne)  # four one-row aggregates

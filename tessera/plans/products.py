@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import unicode_trim
 from tessera.operators.validate import as_integer, as_number, as_text, split_valid, validate_records
 from tessera.session import fresh_dir
-from tessera.sources.files import write_csv, write_json_if_any, write_parquet
+from tessera.sources.files import write_and_reopen, write_csv, write_json_if_any, write_parquet
 from tessera.sources.tables import read_table
 
 
@@ -83,8 +83,8 @@ def load_products(outcomes: DataFrame, root: str) -> DataFrame:
     fetched = outcomes.where(F.col("ok")).select(
         "product_id", F.try_parse_json(F.col("payload")).alias("record"))
     checked = validate_records(fetched, "record", PRODUCT_SPEC, ["product_id"])
-    write_parquet(checked.select("product_id", "record", "errors", "typed", "valid"), f"{root}/checked")
-    stored = spark.read.parquet(f"{root}/checked")
+    stored = write_and_reopen(checked.select("product_id", "record", "errors", "typed", "valid"),
+                              f"{root}/checked")
     valid, rejected = split_valid(stored)
     products = valid.select("typed.id", "typed.name", "typed.category", "typed.price")
     write_parquet(products, f"{root}/products_parquet", mode="overwrite")

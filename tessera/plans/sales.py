@@ -20,7 +20,7 @@ from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.running import MONEY
 from tessera.session import fresh_dir
-from tessera.sources.files import write_parquet
+from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.snapshots import SnapshotStore
 from tessera.sources.tables import read_table
 
@@ -61,9 +61,7 @@ def clean_sales_frame(raw: DataFrame) -> DataFrame:
 def clean_sales(spark: SparkSession, raw: DataFrame, job: str = "sales_clean") -> DataFrame:
     """Clean and persist: the cleaned table is written once and read back, so reports over it
     never recompute the medians and quartiles."""
-    path = fresh_dir(spark, job)
-    write_parquet(clean_sales_frame(raw), path)
-    return spark.read.parquet(path)
+    return write_and_reopen(clean_sales_frame(raw), fresh_dir(spark, job))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +170,12 @@ def sales_manager_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned = _cleaned(spark, data_dir)
     root = fresh_dir(spark, "sales_enriched")
-    write_parquet(read_table(spark, data_dir, "region_managers").select("region", "manager"),
-                  f"{root}/region_managers")
-    managers = spark.read.parquet(f"{root}/region_managers").select(
+    managers = write_and_reopen(
+        read_table(spark, data_dir, "region_managers").select("region", "manager"),
+        f"{root}/region_managers").select(
         F.col("region").alias("_mr"), "manager", F.lit(True).alias("_matched"))
     enriched = cleaned.join(broadcast_if_small(managers), F.col("region") == F.col("_mr"), "left")
-    write_parquet(enriched.drop("_mr"), f"{root}/enriched")
-    stored = spark.read.parquet(f"{root}/enriched")
+    stored = write_and_reopen(enriched.drop("_mr"), f"{root}/enriched")
     after = stored.agg(F.count(F.lit(1)).alias("rows_after"),
                        F.count_if(F.col("_matched").isNull()).alias("unmatched_rows"))
     before = cleaned.agg(F.count(F.lit(1)).alias("rows_before"))
@@ -314,9 +311,7 @@ def sales_high_value_flag(spark: SparkSession, data_dir: str, threshold: float =
     flagged = _cleaned(spark, data_dir).select(
         "order_id", "amount",
         F.when(F.col("amount") > threshold, F.lit("high_value")).alias("flag"))
-    path = fresh_dir(spark, "sales_flagged")
-    write_parquet(flagged, path)
-    return spark.read.parquet(path)
+    return write_and_reopen(flagged, fresh_dir(spark, "sales_flagged"))
 
 
 SALES_HIGH_VALUE_FLAG_SQL = "WITH " + SALES_CLEANED_CTE + """

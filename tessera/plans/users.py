@@ -12,7 +12,7 @@ from tessera.operators.validate import (ObjectSpec, as_boolean, as_integer, as_i
                                         as_number, as_text, as_text_list, split_valid,
                                         validate_records)
 from tessera.session import fresh_dir
-from tessera.sources.files import write_parquet
+from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.pages import page_records, top_level_types
 from tessera.sources.tables import read_table
 
@@ -49,9 +49,8 @@ def user_records_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     records, invalid_pages = user_records(spark, data_dir)
     checked = validate_records(records, "record", USER_SPEC, ["page_id", "record_index"])
     root = fresh_dir(spark, "user_validation")
-    write_parquet(checked.select("page_id", "record_index", "record", "errors", "typed",
-                                 "error_count", "valid"), f"{root}/checked")
-    stored = spark.read.parquet(f"{root}/checked")
+    stored = write_and_reopen(checked.select("page_id", "record_index", "record", "errors", "typed",
+                                             "error_count", "valid"), f"{root}/checked")
     valid, rejected = split_valid(stored)
     write_parquet(valid.select("page_id", "record_index", "typed.*"), f"{root}/valid_users")
     write_parquet(rejected.select("page_id", "record_index",

@@ -12,7 +12,7 @@ from tessera.operators.compare import key_set_diff
 from tessera.operators.stats import chi2_goodness_of_fit, welch_ttest
 from tessera.plans.events import weekday_counts
 from tessera.session import fresh_dir
-from tessera.sources.files import write_parquet
+from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.tables import read_table
 
 # Episode markers (searched anywhere in the title, digits and spaces in the Unicode sense):
@@ -224,8 +224,7 @@ def viewing_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tests and the ranking comparison are written as report tables and summarized in one long
     table ``(section, metric, value)``."""
     root = fresh_dir(spark, "viewing_report")
-    write_parquet(viewing_title_classes(spark, data_dir), f"{root}/classes")
-    classes = spark.read.parquet(f"{root}/classes")
+    classes = write_and_reopen(viewing_title_classes(spark, data_dir), f"{root}/classes")
     binges = binge_days(classes)
     write_parquet(binges, f"{root}/binge_days")
     write_parquet(viewing_top_title_set_diff(spark, data_dir), f"{root}/top_set_diff")
@@ -246,5 +245,4 @@ def viewing_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
         for m in ("chi2", "dof", "p_value")])))
     report = cls.unionByName(kpi).unionByName(tt).unionByName(chi)
-    write_parquet(report, f"{root}/summary")
-    return spark.read.parquet(f"{root}/summary")
+    return write_and_reopen(report, f"{root}/summary")

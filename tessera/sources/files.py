@@ -41,6 +41,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def write_and_reopen(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and return a DataFrame over the stored rows.
+
+    The reader is given the schema just written, so reopening runs no footer-reading job.
+    """
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).json(path)
 

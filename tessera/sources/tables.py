@@ -3,15 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Schemas inferred per (application, table path); see read_table.
+_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _app_id(spark: SparkSession) -> str:
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``. Column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir``. Column pruning and filters reach the scan.
+
+    The first read in an application infers the schema from the Parquet footers (a small Spark
+    job); later reads reuse it, as a catalog table keeps its schema. Files are listed afresh on
+    every read. After changing a table's columns in place, call :func:`forget_schemas`.
+    """
+    path = table_path(data_dir, name)
+    key = (_app_id(spark), path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
+def forget_schemas() -> None:
+    """Drop the remembered table schemas, so the next reads infer them again."""
+    _SCHEMAS.clear()
 
 
 def read_table_with_origin(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -78,3 +78,35 @@ def test_changelog_sink_ignores_replayed_batches(spark):
     sink.write_batch(spark.createDataFrame([("a", 5)], schema), 1)
     sink.write_batch(spark.createDataFrame([("a", 99)], schema), 1)  # replay of batch 1
     assert sorted(map(tuple, sink.current().collect())) == [("a", 5), ("b", 2)]
+
+
+def test_read_table_reuses_schema_and_lists_files_afresh(spark):
+    from tessera.sources.tables import forget_schemas, read_table
+
+    root = tempfile.mkdtemp(prefix="tessera-tables-")
+    first = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    first.write.parquet(f"{root}/people.parquet")
+    assert read_table(spark, root, "people").count() == 2
+    spark.createDataFrame([(3, "c")], "id long, name string").write.mode("append").parquet(
+        f"{root}/people.parquet")
+    again = read_table(spark, root, "people")
+    assert [(f.name, f.dataType) for f in again.schema] == [(f.name, f.dataType) for f in first.schema]
+    assert sorted(r["id"] for r in again.collect()) == [1, 2, 3]
+    forget_schemas()
+    assert read_table(spark, root, "people").count() == 3
+
+
+def test_write_and_reopen_returns_the_written_rows(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tessera.sources.files import write_and_reopen
+
+    schema = ("k string, amount decimal(12,2), at timestamp, "
+              "info struct<tags:array<string>, n:int>")
+    rows = [("a", Decimal("1.50"), dt.datetime(2024, 1, 2, 3, 4, 5), (["x", None], 1)),
+            (None, None, None, None), ("a", Decimal("1.50"), dt.datetime(2024, 1, 2, 3, 4, 5), (["x", None], 1))]
+    df = spark.createDataFrame(rows, schema)
+    back = write_and_reopen(df, tempfile.mkdtemp(prefix="tessera-reopen-") + "/t")
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in df.schema.fields]
+    assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()

@@ -117,10 +117,11 @@ def _range_column(df: DataFrame, keys: Sequence[Column], *, num_ranges: int | No
                   rows_per_range: int, max_ranges: int, seed: int = 17,
                   small: bool | None = None) -> Column | None:
     """Range-number Column for the composite ascending ``keys``, or None for a single range."""
-    if small is None:
-        small = is_small(df, rows_per_range)
-    if num_ranges is None and small:
-        return None
+    if num_ranges is None:
+        if small is None:
+            small = is_small(df, rows_per_range)
+        if small:
+            return None
     n = df.count()
     if num_ranges is None:
         num_ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
@@ -271,8 +272,8 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
     None asks the optimizer's estimate (:func:`is_small`).
     """
     v = F.col(value).cast("double")
-    if small is None:
-        small = num_ranges is None and is_small(df, rows_per_range)
+    if num_ranges is None and small is None:
+        small = is_small(df, rows_per_range)
     if num_ranges is None and small:
         # small input: Spark's exact percentile aggregate gives the same interpolated values
         pct = F.percentile(v, [float(q) for q in probs.values()])

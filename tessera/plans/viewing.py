@@ -101,15 +101,20 @@ ORDER BY episodes DESC, profile_id, show_key, watched_date
 
 
 def viewing_kpis(spark: SparkSession, data_dir: str, min_binge_rows: int = 3) -> DataFrame:
-    """Per profile: rows, first and last date, span, binge days and distinct shows, all from one
-    aggregate of the classified rows per (profile, show, date, class)."""
+    """Per profile: rows, first and last date, span, binge days and distinct shows, from the
+    classified rows counted per (profile, show, date, class), then rolled up per (profile,
+    show) and per profile. The per-show level makes distinct shows a plain count, with no
+    distinct aggregate (which would expand every row)."""
     cells = viewing_title_classes(spark, data_dir).groupBy(
         "profile_id", "show_key", "watched_date", "category").agg(F.count(F.lit(1)).alias("_n"))
-    per = cells.groupBy("profile_id").agg(
-        F.sum("_n").alias("views"), F.min("watched_date").alias("first_date"),
-        F.max("watched_date").alias("last_date"),
-        F.count_if((F.col("category") == "series") & (F.col("_n") >= min_binge_rows)).alias("binge_days"),
-        F.countDistinct(F.when(F.col("show_key") != "", F.col("show_key"))).alias("distinct_keys"))
+    per_show = cells.groupBy("profile_id", "show_key").agg(
+        F.sum("_n").alias("_views"), F.min("watched_date").alias("_first"),
+        F.max("watched_date").alias("_last"),
+        F.count_if((F.col("category") == "series") & (F.col("_n") >= min_binge_rows)).alias("_binge"))
+    per = per_show.groupBy("profile_id").agg(
+        F.sum("_views").alias("views"), F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"), F.sum("_binge").alias("binge_days"),
+        F.count_if(F.col("show_key") != "").alias("distinct_keys"))
     return per.select("profile_id", "views", "first_date", "last_date",
                       F.datediff("last_date", "first_date").alias("span_days"),
                       "binge_days", "distinct_keys")

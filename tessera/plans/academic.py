@@ -695,7 +695,10 @@ def course_distinct_students(spark: SparkSession, data_dir: str, label: str = "n
     s = _t(spark, data_dir, "students").select("student_id")
     e = _t(spark, data_dir, "enrollments").select("student_id", "course_code")
     j = s.join(e, "student_id", "left")
-    g = j.groupBy("course_code").agg(F.countDistinct("student_id").alias("students"))
+    # distinct (course, student) pairs first, then a count per course: a course holding most
+    # enrolments is spread over tasks by student instead of gathered by a distinct aggregate
+    pairs = j.select("course_code", "student_id").distinct()
+    g = pairs.groupBy("course_code").agg(F.count("student_id").alias("students"))
     return g.select(F.coalesce("course_code", F.lit(label)).alias("course_code"), "students")
 
 

@@ -203,16 +203,24 @@ def viewing_weekday_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi2_goodness_of_fit(observed, "views")
 
 
-def _top_keys(classes: DataFrame, metric: Column, k: int) -> DataFrame:
-    g = classes.groupBy("show_key").agg(metric.alias("_m"))
-    return g.orderBy(F.col("_m").desc(), F.col("show_key").asc()).limit(k).select("show_key")
+def _top_keys(per_show: DataFrame, metric: str, k: int) -> DataFrame:
+    return (per_show.orderBy(F.col(metric).desc(), F.col("show_key").asc()).limit(k)
+            .select("show_key"))
 
 
 def viewing_top_title_set_diff(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Shows in exactly one of two top-``k`` lists: by views and by distinct viewers.
+
+    Views are counted per (show, profile) first and rolled up per show, so a show watched by
+    very many profiles is spread over tasks by profile rather than gathered by a distinct
+    aggregate keyed on the show alone."""
     c = viewing_title_classes(spark, data_dir).where(F.col("show_key") != "")
-    a = _top_keys(c, F.count(F.lit(1)), k)
-    b = _top_keys(c, F.countDistinct("profile_id"), k)
-    return key_set_diff(a, b, "show_key")
+    pairs = c.groupBy("show_key", "profile_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_show = pairs.groupBy("show_key").agg(
+        F.sum("_n").alias("views"),
+        F.count_if(F.col("profile_id").isNotNull()).alias("profiles"))
+    return key_set_diff(_top_keys(per_show, "views", k), _top_keys(per_show, "profiles", k),
+                        "show_key")
 
 
 VIEWING_TOP_TITLE_SET_DIFF_SQL = "WITH " + VIEWING_CLASSES_CTE + """,

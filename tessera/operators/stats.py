@@ -6,6 +6,7 @@ p-value are then a one-row projection (tail probabilities from ``tessera.functio
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,14 +40,25 @@ def welch_ttest(df: DataFrame, in_group1: Column, in_group2: Column, value: Colu
     return m.select("n1", "n2", "mean1", "mean2", t.alias("t"), dof.alias("df"), p.alias("p_value"))
 
 
+def sorted_value_list(df: DataFrame, col: str) -> list:
+    """Distinct values of ``col`` in ascending order (NULL first, NaN last, as Spark orders),
+    for a pivot or a literal spine. Only for columns with a small, bounded set of values: Spark
+    reduces the distinct set and the few values are sorted after collection, which spares the
+    sampling job of a distributed sort."""
+    def key(v):
+        nan = isinstance(v, float) and math.isnan(v)
+        return (v is not None, nan, 0 if v is None or nan else v)
+
+    return sorted((r[0] for r in df.select(col).distinct().collect()), key=key)
+
+
 def full_grid_counts(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
     """Counts for every (row value, column value) pair of values that occur, 0 for empty cells.
 
     A pivot over the column's value list builds the grid in one aggregation; the list is
     collected first and is bounded by Spark's pivot value limit.
     """
-    values = [r[0] for r in df.select(col).distinct().where(F.col(col).isNotNull())
-              .orderBy(col).collect()]
+    values = sorted_value_list(df.where(F.col(col).isNotNull()), col)
     wide = df.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
     cells = [F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long")
                       .alias(name)) for v in values]

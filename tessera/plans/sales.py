@@ -19,6 +19,7 @@ from tessera.operators.ordered import (DEFAULT_ROWS_PER_RANGE, exact_quantiles,
 from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.running import MONEY
+from tessera.operators.stats import sorted_value_list
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.snapshots import SnapshotStore
@@ -143,7 +144,7 @@ def sales_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     then unpivoted to long form.
     """
     c = _cleaned(spark, data_dir)
-    cats = [r[0] for r in c.select("category").distinct().orderBy("category").collect()]
+    cats = sorted_value_list(c, "category")
     if not cats:
         return spark.createDataFrame([], "region string, category string, total_amount double")
     wide = c.groupBy("region").pivot("category", cats).agg(

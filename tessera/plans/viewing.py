@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import is_weekend, parse_short_year_pivot, weekday_monday0
 from tessera.functions.text import prefix_before, unicode_trim
 from tessera.operators.compare import key_set_diff
-from tessera.operators.stats import chi2_goodness_of_fit, welch_ttest
+from tessera.operators.stats import chi2_goodness_of_fit, sorted_value_list, welch_ttest
 from tessera.plans.events import weekday_counts
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen, write_parquet
@@ -168,7 +168,7 @@ def viewing_weekday_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         weekday_monday0(F.col("watched_date")).alias("weekday"),
         F.month("watched_date").alias("month"))
     counts = v.groupBy("weekday", "month").agg(F.count(F.lit(1)).alias("views"))
-    months = [r[0] for r in v.select("month").distinct().orderBy("month").collect()]
+    months = sorted_value_list(v, "month")
     spine = spark.range(7).select(F.col("id").cast("int").alias("weekday"),
                                   F.explode(F.array(*[F.lit(m) for m in months]) if months
                                             else F.array().cast("array<int>")).alias("month"))

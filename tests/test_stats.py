@@ -78,3 +78,14 @@ def test_classification_report(spark):
     assert got[("precision", "1")] == 0.5 and got[("recall", "0")] == 2 / 3
     assert got[("accuracy", "all")] == 0.6 and got[("support", "0")] == 3
     assert abs(got[("f1", "macro")] - (0.5 + 2 / 3) / 2) < 1e-12
+
+
+def test_sorted_value_list_orders_like_spark(spark):
+    from tessera.operators.stats import sorted_value_list
+
+    df = spark.createDataFrame([("b",), (None,), ("a",), ("é",), ("b",), ("Z",)], "c string")
+    want = [r[0] for r in df.select("c").distinct().orderBy("c").collect()]
+    assert sorted_value_list(df, "c") == want == [None, "Z", "a", "b", "é"]
+    nums = spark.createDataFrame([(2.0,), (float("nan"),), (None,), (-1.0,)], "x double")
+    got = sorted_value_list(nums, "x")
+    assert got[0] is None and got[1:3] == [-1.0, 2.0] and got[3] != got[3]

@@ -2,16 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.fingerprints import fingerprint_edits
+from tessera.llm.katz import score_documents
+from tessera.llm.language_id import identify_language, train_language_model
 from tessera.llm.line_spread import remove_boilerplate_lines
+from tessera.llm.main_text import extract_main_text
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicate_groups
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import judge_quality
+from tessera.llm.toxicity import learn_lexicon, score_toxicity
 from tessera.sources.tables import read_table
 
 
+def held_out(parts: int) -> Column:
+    """True for about one in ``parts`` documents, which models must not learn from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == 0
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under a backoff model of nine tenths of them."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out(10))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"), keep=("url",))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out(5)))
+    return identify_language(docs, model, reject=False).select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a lexicon learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out(5)))
+    return score_toxicity(docs, lexicon).select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and the verdict of rules learned from the quality labels."""
     verdicts = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -94,46 +94,43 @@ class _Vocabulary:
         return tokens, row, number, before
 
 
+#: A pair is a number of 34 bits, context first. Multiplying by an odd number scatters pairs over the blocks.
+_SIDE, _PAIR = 17, 34
+_SCATTER = 0x2545F4915 | 1
+_GATHER = pow(_SCATTER, -1, 1 << _PAIR)
+_ROW_BITS = 12
+
+
 def _pair_blocks(docs: DataFrame, vocabulary: _Vocabulary, blocks: int) -> DataFrame:
-    """Vocabulary pairs with their documents, packed per block and batch."""
+    """Vocabulary pairs with their documents, packed per block and some thousand documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, row, number, before = vocabulary.pairs(batch.column(1))
-            known = (number >= 0) & (before >= 0)
-            pair = (before[known].astype(np.uint64) << np.uint64(32)) | number[known].astype(np.uint64)
-            row = row[known]
-            block = (mix(pair) % np.uint64(blocks)).astype(np.int64)
-            order = np.lexsort((row, pair, block))
-            pair, row, block = pair[order], row[order], block[order]
-            cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else np.zeros(1, int)
-            ids = np.asarray(batch.column(0).to_numpy(zero_copy_only=False), np.int64)
-            train = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)
-            out: list[tuple] = []
-            for a, b in zip(cuts, cuts[1:]):
-                own, rows = pair[a:b], row[a:b]
-                first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                there, at = np.unique(rows, return_inverse=True)
-                width = np.uint16 if len(there) < 1 << 16 else np.uint32
-                out.append((int(block[a]), own[first].astype("<u8").tobytes(), np.diff(np.r_[first, b - a]).astype("<u4").tobytes(),
-                            at.astype(width).tobytes(), ids[there].tobytes(), train[there].tobytes()))
-            columns = list(zip(*out)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1 << _ROW_BITS):
+                batch = whole.slice(start, 1 << _ROW_BITS)
+                _, row, number, before = vocabulary.pairs(batch.column(1))
+                known = (number >= 0) & (before >= 0)
+                pair = (before[known].astype(np.uint64) << np.uint64(_SIDE)) | number[known].astype(np.uint64)
+                pair = pair * np.uint64(_SCATTER) & np.uint64((1 << _PAIR) - 1)
+                found = np.sort(pair << np.uint64(_ROW_BITS) | row[known].astype(np.uint64))
+                pair, row = found >> np.uint64(_ROW_BITS), (found & np.uint64((1 << _ROW_BITS) - 1)).astype("<u2")
+                first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else np.zeros(0, int)
+                types, counts = pair[first], np.diff(np.r_[first, len(pair)]).astype("<u4")
+                block = (types * np.uint64(blocks) >> np.uint64(_PAIR)).astype(np.int64)
+                cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else np.zeros(1, int)
+                events = np.r_[first, len(pair)]
+                ids, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+                out = []
+                for a, b in zip(cuts, cuts[1:]):
+                    there, at = np.unique(row[events[a]:events[b]], return_inverse=True)
+                    out.append((int(block[a]), types[a:b].astype("<u8").tobytes(), counts[a:b].tobytes(), at.astype("<u2").tobytes(),
+                                ids[there].astype("<i8").tobytes(), train[there].astype(bool).tobytes()))
+                columns = list(zip(*out)) or [()] * 6
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], names)
 
     names = ["block", "pairs", "counts", "at", "ids", "train"]
     return docs.select("id", "text", "train").mapInArrow(run, "block int, " + ", ".join(f"{n} binary" for n in names[1:]))
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """All pairs of one block: pair, document id and whether it is a training document."""
-    parts = []
-    for r in table.to_pylist():
-        ids = np.frombuffer(r["ids"], np.int64)
-        at = np.frombuffer(r["at"], np.uint16 if len(ids) < 1 << 16 else np.uint32)
-        pair = np.repeat(np.frombuffer(r["pairs"], "<u8"), np.frombuffer(r["counts"], "<u4"))
-        parts.append((pair, ids[at], np.frombuffer(r["train"], bool)[at]))
-    return tuple(map(np.concatenate, zip(*parts)))
-
-
 def _counted_pairs(blocks: DataFrame, totals: np.ndarray, unigram: np.ndarray) -> DataFrame:
     """Partial sums from every block, told apart by ``kind``.
 
@@ -143,33 +140,44 @@ def _counted_pairs(blocks: DataFrame, totals: np.ndarray, unigram: np.ndarray) -
     it. ``unseen``: per document and context (``at``), the number and unigram log10 of unseen pairs.
     ``totals`` has the count of every context.
     """
-    def sums(kind: str, key: np.ndarray, at: np.ndarray | None, columns: list[np.ndarray]) -> pa.Table:
-        both = key if at is None else np.stack([key, at], 1)
-        found, where = np.unique(both, axis=0 if at is not None else None, return_inverse=True)
-        where = where.reshape(-1)
-        values = [np.bincount(where, c, len(found)) for c in columns]
-        values += [np.zeros(len(found))] * (len(_CLASSES) + 2 - len(values))
-        first, second = (found, np.zeros(len(found), np.int64)) if at is None else (found[:, 0], found[:, 1])
-        return pa.table([pa.array([kind] * len(found), pa.string()), pa.array(first.astype(np.int64)), pa.array(second.astype(np.int64)),
-                         *map(pa.array, values)], names)
+    def rows(kind: str, key: np.ndarray, at: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
+        columns = columns + [np.zeros(len(key))] * (len(_CLASSES) + 2 - len(columns))
+        return pa.table([pa.array([kind] * len(key), pa.string()), pa.array(key.astype(np.int64)), pa.array(at.astype(np.int64)),
+                         *[pa.array(np.asarray(c, float)) for c in columns]], names)
 
     def run(table: pa.Table) -> pa.Table:
-        pair, ids, train = _unpacked(table)
-        types, where = np.unique(pair, return_inverse=True)
-        r = np.bincount(where, train, len(types))
-        context, word = (types >> np.uint64(32)).astype(np.int64), (types & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        larger = r > _LARGEST_CLASS
-        by_count = [(r == k).astype(float) for k in range(1, _LARGEST_CLASS + 1)]
-        seen = r > 0
-        out = [sums("context", context[seen], None, [c[seen] for c in by_count] + [(r * larger)[seen], unigram[word[seen]]])]
-        log_total = np.log10(totals + 0.5)
-        events = seen[where]
-        own = where[events]
-        log_r = np.where(larger, np.log10(np.maximum(r, 1)), 0.0)
-        out.append(sums("document", ids[events], None, [c[own] for c in by_count] + [log_r[own], log_total[context[own]]]))
-        if not events.all():
-            own = where[~events]
-            out.append(sums("unseen", ids[~events], context[own], [np.ones(len(own)), np.log10(unigram[word[own]])]))
+        parts = table.to_pylist()
+        pairs = [np.frombuffer(p["pairs"], "<u8") for p in parts]
+        counts = [np.frombuffer(p["counts"], "<u4") for p in parts]
+        at = [np.frombuffer(p["at"], "<u2") for p in parts]
+        train = [np.frombuffer(p["train"], bool) for p in parts]
+        types, where = np.unique(np.concatenate(pairs), return_inverse=True)
+        learned = [np.add.reduceat(t[a].astype(np.int64), np.r_[0, np.cumsum(c[:-1], dtype=np.int64)]) for t, a, c in zip(train, at, counts)]
+        r = np.bincount(where, np.concatenate(learned), len(types))
+        types = types * np.uint64(_GATHER) & np.uint64((1 << _PAIR) - 1)
+        context, word = (types >> np.uint64(_SIDE)).astype(np.int64), (types & np.uint64((1 << _SIDE) - 1)).astype(np.int64)
+        larger, seen = r > _LARGEST_CLASS, r > 0
+        size = len(totals)
+        there = np.flatnonzero(np.bincount(context[seen], minlength=size))
+        sums = [np.bincount(context[seen], c[seen], size)[there] for c in
+                [*(r == k for k in range(1, _LARGEST_CLASS + 1)), r * larger, unigram[word]]]
+        out = [rows("context", there, np.zeros(len(there)), sums)]
+        log_r, log_total = np.where(larger, np.log10(np.maximum(r, 1)), 0.0), np.log10(totals + 0.5)[context]
+        log_word = np.log10(unigram[word])
+        ends = np.cumsum([0, *map(len, pairs)])
+        for k, part in enumerate(parts):  # every document is in one part
+            ids = np.frombuffer(part["ids"], "<i8")
+            own = np.repeat(where[ends[k]:ends[k + 1]], counts[k])
+            known = seen[own]
+            type_, doc = own[known], at[k][known]
+            by_count = np.bincount(doc.astype(np.int64) * (_LARGEST_CLASS + 1) + np.where(larger[type_], 0, r[type_]).astype(np.int64),
+                                   minlength=len(ids) * (_LARGEST_CLASS + 1)).reshape(len(ids), -1)[:, 1:].astype(float)
+            out.append(rows("document", ids, np.zeros(len(ids)), [*by_count.T.copy(), np.bincount(doc, log_r[type_], len(ids)),
+                                                                  np.bincount(doc, log_total[type_], len(ids))]))
+            type_, doc = own[~known], at[k][~known].astype(np.int64)
+            if len(doc):
+                pair, group = np.unique(doc * size + context[type_], return_inverse=True)
+                out.append(rows("unseen", ids[pair // size], pair % size, [np.bincount(group).astype(float), np.bincount(group, log_word[type_])]))
         return pa.concat_tables(out)
 
     names = ["kind", "id", "at", *_CLASSES, "more", "rest"]
@@ -189,12 +197,12 @@ def _frequent_part(docs: DataFrame, vocabulary: _Vocabulary, unigram: np.ndarray
             count = np.bincount(row, minlength=size)
             base = np.bincount(row[hot], np.log10(vocabulary.counts[number[hot]] + 0.1), size)
             alone = hot & (before < 0)
-            score = np.bincount(row[alone], np.log10(unigram[number[alone]]), size)
+            score = np.bincount(row[alone], np.log10(unigram[number[alone]]), size).astype(float)
             after = ~hot & (before >= 0)
             score += np.bincount(row[after], np.log10(backoff[before[after]]), size)
             rare = np.cumsum(np.r_[0, np.bincount(row[~hot], minlength=size)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(count), pa.array(np.bincount(row[hot], minlength=size)), pa.array(base), pa.array(score),
+                [batch.column(0), pa.array(count), pa.array(np.bincount(row[hot], minlength=size)), pa.array(base.astype(float)), pa.array(score),
                  pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~hot].view(np.int64)))],
                 ["id", "n_tokens", "n_known", "base", "score", "rare"])
 

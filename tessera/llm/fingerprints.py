@@ -4,8 +4,9 @@ A text's paragraphs are its lines, long ones cut every ``PARAGRAPH_CHARS`` chara
 set. The sketch adds each paragraph's 64-bit digest to one cell of each of three tables. A cell holds a count
 and the exclusive or of its digests and of their check values. Subtracting the sketches of two versions cancels
 what they share; cells left with a single digest reveal it, and taking it out of its other cells
-reveals more (peeling). If cells remain, the sketches were too small for the number of differences,
-and larger ones are tried for those documents only.
+reveals more (peeling). If cells remain, the sketches were too small for the number of differences.
+Those documents get larger ones, made of several small sketches that each take a share of the digests,
+so that the work grows with a text's length and not with its square.
 
 Everything is a column expression; arrays never leave their row.
 """
@@ -96,25 +97,34 @@ def peel(difference: Column, cells: int) -> Column:
 def changed_paragraphs(versions: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
     """Add ``removed`` and ``added``: the digests only in ``left`` and only in ``right``.
 
-    ``versions`` is a stored table with two columns of :func:`paragraph_digests`. Rows whose sketches can't be
-    peeled are tried again with four times the cells, until none is left.
+    ``versions`` is a stored table with two columns of :func:`paragraph_digests`. A row whose sketches can't be
+    peeled is dealt by digest into several rows with sketches of their own, and again until all can be. Its
+    result is in these rows together: every digest of both columns is in exactly one.
     """
-    spark, cells, done = versions.sparkSession, CELLS, []
-    rest = versions
+    spark, done, rest, attempt = versions.sparkSession, [], versions, 0
     while not rest.isEmpty():
-        tried = rest.withColumn("_peeled", peel(_difference(sketch(F.col(left), cells), sketch(F.col(right), cells)), cells))
+        attempt += 1
+        tried = rest.withColumn("_peeled", peel(_difference(sketch(F.col(left)), sketch(F.col(right))), CELLS))
         tried = write_and_reopen(tried, fresh_dir(spark, "peeled_sketches"))
         done.append(tried.where("_peeled.done").withColumns({
             "removed": F.transform(F.filter("_peeled.found", lambda x: x["count"] == 1), lambda x: x["digest"]),
             "added": F.transform(F.filter("_peeled.found", lambda x: x["count"] == -1), lambda x: x["digest"])}).drop("_peeled"))
-        rest, cells = tried.where(~F.col("_peeled.done")).drop("_peeled"), cells * 4
+        shares = F.greatest(F.lit(4), F.ceil((F.size(left) + F.size(right)) / 12)).cast("int")
+        dealt = tried.where(~F.col("_peeled.done")).drop("_peeled").withColumn("_shares", shares).withColumn(
+            "_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        own = {c: _share_of(F.col(c), attempt) for c in (left, right)}
+        rest = dealt.withColumns(own).drop("_shares", "_share").where((F.size(left) > 0) | (F.size(right) > 0))
     empty = F.array().cast("array<bigint>")
     return reduce(DataFrame.unionByName, done) if done else versions.withColumns({"removed": empty, "added": empty})
 
 
+def _share_of(digests: Column, attempt: int) -> Column:
+    return F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit("share"), F.lit(attempt)), F.col("_shares")) == F.col("_share"))
+
+
 def likeness(left: Column, right: Column, changed: Column) -> Column:
-    """Shared paragraphs among all of two versions, from their sizes and the number of differences."""
-    shared = (F.size(left) + F.size(right) - changed) / 2
+    """Shared paragraphs among all of two versions, from their numbers and the number of differences."""
+    shared = (left + right - changed) / 2
     return F.when(shared + changed == 0, 1.0).otherwise(shared / (shared + changed))
 
 
@@ -154,10 +164,12 @@ def fingerprint_edits(docs: DataFrame, *, id_column: str = "doc_id", text: str =
     pairs = rows.select("id", F.col("own").alias("left"), F.explode(F.array(
         F.struct(F.lit("edited").alias("what"), F.col("edited").alias("right")),
         F.struct(F.lit("next").alias("what"), F.col("next").alias("right")))).alias("_v")).select("id", "left", "_v.what", "_v.right")
-    near = likeness(F.col("left"), F.col("right"), F.size("removed") + F.size("added"))
-    changes = changed_paragraphs(pairs).select("id", "what", near.alias("near")).groupBy("id").agg(
-        F.max(F.when(F.col("what") == "edited", F.col("near"))).alias("near_edited"),
-        F.max(F.when(F.col("what") == "next", F.col("near"))).alias("near_next"))
+    counts = changed_paragraphs(pairs).groupBy("id", "what").agg(
+        F.sum(F.size("left")).alias("left"), F.sum(F.size("right")).alias("right"),
+        F.sum(F.size("removed") + F.size("added")).alias("changed"))
+    near = counts.select("id", "what", likeness(F.col("left"), F.col("right"), F.col("changed")).alias("near"))
+    changes = near.groupBy("id").agg(F.max(F.when(F.col("what") == "edited", F.col("near"))).alias("near_edited"),
+                                     F.max(F.when(F.col("what") == "next", F.col("near"))).alias("near_next"))
     return rows.join(changes, "id").select(
         F.col("id").alias(id_column), "n_chars", "edited_sha256", sketch_text(sketch(F.col("own"))).alias("fingerprint"),
         sketch_text(sketch(F.col("edited"))).alias("edited_fingerprint"), "near_edited", "near_next")

@@ -19,11 +19,11 @@ from tessera.operators.ordered import ordered_positions
 def welch_from_moments(n1: Column, n2: Column, m1: Column, m2: Column, v1: Column,
                        v2: Column) -> tuple[Column, Column, Column]:
     """Welch's t, its degrees of freedom and the two-sided p-value from group moments
-    (sample variances)."""
-    a = v1 / n1
-    b = v2 / n2
-    t = (m1 - m2) / F.sqrt(a + b)
-    df = (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n2 - 1))
+    (sample variances). All are NULL where the groups have no variance or too few rows."""
+    a = F.try_divide(v1, n1)
+    b = F.try_divide(v2, n2)
+    t = F.try_divide(m1 - m2, F.sqrt(a + b))
+    df = F.try_divide((a + b) * (a + b), F.try_divide(a * a, n1 - 1) + F.try_divide(b * b, n2 - 1))
     return t, df, t_two_sided_p(t, df)
 
 
@@ -90,11 +90,12 @@ def chi2_independence(grid: DataFrame, row: str, col: str, count: str) -> DataFr
 
 def chi2_goodness_of_fit(observed: DataFrame, count: str, alpha: float = 0.05) -> DataFrame:
     """Chi-square goodness of fit of ``count`` against a uniform spread over the rows given
-    (include zero-count categories). One row: ``chi2, dof, p_value, significant``."""
+    (include zero-count categories). One row: ``chi2, dof, p_value, significant``; the statistic
+    is NULL if all counts are 0."""
     s = observed.agg(F.sum(count).alias("_n"), F.count(F.lit(1)).alias("_k"))
     j = observed.crossJoin(F.broadcast(s))  # one-row aggregate
     e = F.col("_n") / F.col("_k")
-    agg = j.groupBy("_k").agg(F.sum((F.col(count) - e) * (F.col(count) - e) / e).alias("chi2"))
+    agg = j.groupBy("_k").agg(F.sum(F.try_divide((F.col(count) - e) * (F.col(count) - e), e)).alias("chi2"))
     dof = (F.col("_k") - 1).cast("int")
     p = chi2_upper_p(F.col("chi2"), dof)
     return agg.select("chi2", dof.alias("dof"), p.alias("p_value"), (p < alpha).alias("significant"))

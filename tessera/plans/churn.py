@@ -17,6 +17,7 @@ from tessera.operators.relational import broadcast_if_small
 from tessera.operators.stats import (chi2_independence, classification_report, full_grid_counts,
                                      roc_auc, welch_ttest)
 from tessera.session import fresh_dir
+from tessera.sources.files import write_and_reopen
 from tessera.sources.tables import read_table
 
 NUMERIC = ["tenure_months", "monthly_charges", "total_charges", "num_services"]
@@ -154,19 +155,13 @@ def churn_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "split", "feature", "value", "position"))
 
 
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
-
-
 def fitted_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """The fitted preprocessing + forest unit and the test rows (fitted once per session and
-    data folder)."""
-    s = split_customers(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _MODELS:
-        train = s.where(F.col("split") == "train")
-        stats = fit_impute_scale(train, NUMERIC, small=_customers_small(spark, data_dir))
-        _MODELS[key] = forest_pipeline(stats, CATEGORICAL, LABEL).fit(train)
-    return _MODELS[key], s.where(F.col("split") == "test")
+    """The fitted preprocessing + forest unit and the test rows. The split is stored once, as
+    fitting reads it several times; every call fits anew, so changed data gives a new model."""
+    s = write_and_reopen(split_customers(spark, data_dir), fresh_dir(spark, "churn_split"))
+    train = s.where(F.col("split") == "train")
+    stats = fit_impute_scale(train, NUMERIC, small=_customers_small(spark, data_dir))
+    return forest_pipeline(stats, CATEGORICAL, LABEL).fit(train), s.where(F.col("split") == "test")
 
 
 def churn_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,7 @@ def type_summary(events: DataFrame) -> DataFrame:
     return (events.where(F.col("amount") > 0)
             .groupBy("event_type")
             .agg(F.count(F.lit(1)).alias("cnt"),
-                 (F.sum(F.col("amount").cast("decimal(38,10)")).cast("double")
-                  / F.count(F.lit(1))).alias("avg_amount"))
+                 F.avg("amount").alias("avg_amount"))
             .orderBy(F.col("cnt").desc(), F.col("event_type").asc()))
 
 
@@ -52,8 +51,10 @@ def event_summary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-type summary over raw events against the same over deduplicated events.
 
     Repeated deliveries share ``event_id`` and are exact copies, so one copy per id is kept
-    (a hash aggregate on the id, not a full-row comparison)."""
-    ev = read_table(spark, data_dir, "shop_events").select("event_id", "event_type", "amount")
+    (a hash aggregate on the id, not a full-row comparison). Only rows with an amount count, and
+    copies agree in it, so the others are left out before anything is shuffled."""
+    ev = (read_table(spark, data_dir, "shop_events").select("event_id", "event_type", "amount")
+          .where(F.col("amount") > 0))
     left = type_summary(ev)
     right = type_summary(ev.dropDuplicates(["event_id"]))
     return reconcile(left, right, ["event_type"], "cnt", "avg_amount")

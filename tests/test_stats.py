@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.tails import chi2_upper_p, t_two_sided_p
 from tessera.operators.stats import (chi2_goodness_of_fit, chi2_independence, classification_report,
                                      roc_auc, welch_ttest)
+from tessera.plans.events import type_summary
 
 
 def test_tail_probabilities(spark):
@@ -89,3 +90,16 @@ def test_sorted_value_list_orders_like_spark(spark):
     nums = spark.createDataFrame([(2.0,), (float("nan"),), (None,), (-1.0,)], "x double")
     got = sorted_value_list(nums, "x")
     assert got[0] is None and got[1:3] == [-1.0, 2.0] and got[3] != got[3]
+
+
+def test_statistics_without_variance_are_null(spark):
+    same = spark.createDataFrame([(g, 2.0) for g in "aabb"], "g string, v double")
+    row = welch_ttest(same, F.col("g") == "a", F.col("g") == "b", F.col("v")).first()
+    assert (row["n1"], row["t"], row["p_value"]) == (2, None, None)
+    none = spark.createDataFrame([("a", 0), ("b", 0)], "g string, n long")
+    assert chi2_goodness_of_fit(none, "n").first()["chi2"] is None
+
+
+def test_mean_of_extreme_amounts(spark):
+    made = spark.createDataFrame([("x", float("inf")), ("x", 1.0), ("y", 1e30), ("y", 1e30)], "event_type string, amount double")
+    assert {r["event_type"]: r["avg_amount"] for r in type_summary(made).collect()} == {"x": float("inf"), "y": 1e30}

@@ -4,99 +4,35 @@
 window without a partition key sends the whole table to one task. Neither survives a hot key or
 a billion-row global order. The helpers here instead:
 
-1. sample the composite key ``(partition keys, order keys)`` once and fix ``k - 1`` range
-   boundaries as literals (so re-evaluation after a lost executor sees the same ranges);
-2. tag every row with its range by a binary search over those literals;
-3. number rows and accumulate sums inside each ``(range, partition key)`` block, in parallel;
-4. add the totals of the earlier blocks of the same partition key, taken from a small table with
-   one row per block (at most ``#partition keys + k`` rows).
-
-A hot partition key spans many ranges, so it is spread over many tasks. All work is expressed
-with built-in DataFrame operations and stays inside the JVM.
+1. store the rows once in the order of ``(partition keys, order keys)``, range by range, each with
+   its range and its place there (later steps read this copy, never the source);
+2. count rows and sum values per block, the rows of one partition key in one range;
+3. turn places into positions, and sums within blocks into running sums, with the totals of the
+   earlier blocks of the same partition key (at most ``#partition keys + #ranges`` rows).
+
+Spark cuts as many ranges as ``spark.sql.shuffle.partitions`` says, so that setting is what to raise
+for larger tables. A hot partition key spans many ranges, so it is spread over many tasks. All work is
+expressed with built-in DataFrame operations and stays inside the JVM.
+
+Inputs that the optimizer estimates as small take a plain window or aggregate instead, which saves the
+stored copy. Both ways give equal values, so the estimate decides about speed only.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import decimal as _decimal
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ROWS_PER_RANGE = 4_000_000
-DEFAULT_MAX_RANGES = 1024
-_SAMPLES_PER_RANGE = 40
-_ESTIMATE_MARGIN = 20
-
-
-def _sql_literal(value, dtype: T.DataType) -> Column:
-    """An exact literal of ``dtype`` for a value collected from a column of that type."""
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
-    if isinstance(dtype, T.TimestampType):
-        # collected as micros (see _transport) to avoid time-zone round trips
-        return F.timestamp_micros(F.lit(int(value)))
-    if isinstance(dtype, T.DateType):
-        return F.expr(f"DATE '{value.isoformat()}'")
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = "NaN" if math.isnan(value) else ("Infinity" if value == math.inf else
-                                                 ("-Infinity" if value == -math.inf else repr(value)))
-        return F.lit(text).cast(dtype)
-    if isinstance(dtype, T.DecimalType):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _transport(c: Column, dtype: T.DataType) -> Column:
-    """How a key travels to the driver exactly."""
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c)
-    return c
+from tessera.session import fresh_dir
+from tessera.sources.files import write_and_reopen
 
-
-def _range_index(keys: Sequence[Column], dtypes: Sequence[T.DataType],
-                 boundaries: Sequence[tuple]) -> Column:
-    """Number of boundaries <= key, by a balanced CASE tree (depth log2 of the count)."""
-    if not boundaries:
-        return F.lit(0)
-    names = [f"k{i}" for i in range(len(keys))]
-    key = F.struct(*[k.alias(n) for k, n in zip(keys, names)])
-    lits = [F.struct(*[_sql_literal(v, t).alias(n) for v, t, n in zip(b, dtypes, names)])
-            for b in boundaries]
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= lits[mid], build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(boundaries))
-
-
-def _choose_boundaries(df: DataFrame, keys: Sequence[Column], dtypes: Sequence[T.DataType],
-                       num_ranges: int, n: int, seed: int) -> list[tuple]:
-    """Sample the key space once and return up to ``num_ranges - 1`` increasing boundaries."""
-    target = num_ranges * _SAMPLES_PER_RANGE
-    fraction = min(1.0, 1.5 * target / n)
-    names = [f"k{i}" for i in range(len(keys))]
-    sample = (df.select(*[_transport(k, t).alias(nm) for k, t, nm in zip(keys, dtypes, names)])
-              .sample(withReplacement=False, fraction=fraction, seed=seed)
-              .orderBy(*[F.col(nm).asc_nulls_first() for nm in names])
-              .collect())
-    if not sample:
-        return []
-    picked: list[tuple] = []
-    step = len(sample) / num_ranges
-    for i in range(1, num_ranges):
-        row = tuple(sample[min(len(sample) - 1, int(i * step))])
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    return picked
+SMALL_ROWS = 4_000_000
+_ESTIMATE_MARGIN = 20
+#: ``monotonically_increasing_id`` keeps the row's place in its range in this many low bits.
+_PLACE_BITS = 33
 
 
 def estimated_rows(df: DataFrame) -> int | None:
@@ -113,26 +49,7 @@ def estimated_rows(df: DataFrame) -> int | None:
         return None
 
 
-def _range_column(df: DataFrame, keys: Sequence[Column], *, num_ranges: int | None,
-                  rows_per_range: int, max_ranges: int, seed: int = 17,
-                  small: bool | None = None) -> Column | None:
-    """Range-number Column for the composite ascending ``keys``, or None for a single range."""
-    if num_ranges is None:
-        if small is None:
-            small = is_small(df, rows_per_range)
-        if small:
-            return None
-    n = df.count()
-    if num_ranges is None:
-        num_ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
-    if num_ranges <= 1 or n == 0:
-        return None
-    dtypes = [df.select(k).schema.fields[0].dataType for k in keys]
-    bounds = _choose_boundaries(df, keys, dtypes, num_ranges, n, seed)
-    return _range_index(keys, dtypes, bounds) if bounds else None
-
-
-def is_small(df: DataFrame, rows: int = DEFAULT_ROWS_PER_RANGE) -> bool:
+def is_small(df: DataFrame, rows: int = SMALL_ROWS) -> bool:
     """True when the optimizer's estimate (with a margin for compression) is within ``rows``.
     Runs no job; an unknown estimate counts as large."""
     est = estimated_rows(df)
@@ -140,27 +57,32 @@ def is_small(df: DataFrame, rows: int = DEFAULT_ROWS_PER_RANGE) -> bool:
     return est is not None and est * _ESTIMATE_MARGIN <= rows
 
 
-def plan_ranges(df: DataFrame, keys: Sequence[Column], *, num_ranges: int | None = None,
-                rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                max_ranges: int = DEFAULT_MAX_RANGES, seed: int = 17) -> Column:
-    """Return a Column giving each row's range number for the composite ascending ``keys``.
+def store_in_order(df: DataFrame, keys: Sequence[str], *, num_ranges: int | None = None, prefix: str = "_") -> DataFrame:
+    """``df`` written in ascending order of the columns ``keys`` (NULLs first) and read again.
 
-    Rows with equal keys always share a range, and ranges follow key order. ``num_ranges`` fixes
-    the count. Otherwise inputs the optimizer estimates as small form one range without running
-    any job; larger ones are counted and get ``count / rows_per_range`` ranges (at most
-    ``max_ranges``) from one sampling job.
+    Adds ``{prefix}row`` (long), which ascends in that order, and ``{prefix}range``, the number of
+    the range that a row was written in. ``num_ranges`` fixes their count.
     """
-    c = _range_column(df, keys, num_ranges=num_ranges, rows_per_range=rows_per_range,
-                      max_ranges=max_ranges, seed=seed)
-    return F.lit(0) if c is None else c
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    ranged = df.repartitionByRange(*([num_ranges] if num_ranges else []), *order).sortWithinPartitions(*order)
+    stored = write_and_reopen(ranged.withColumn(f"{prefix}row", F.monotonically_increasing_id()),
+                              fresh_dir(df.sparkSession, "ordered"))
+    return stored.withColumn(f"{prefix}range", F.shiftright(f"{prefix}row", _PLACE_BITS))
+
+
+def _added(df: DataFrame, run: str, before: str) -> Column:
+    """The sum of two nullable sums, NULL only where both are."""
+    a, b, dtype = F.col(run), F.col(before), df.schema[run].dataType
+    if isinstance(dtype, T.DecimalType) and dtype.precision == 38:
+        # one digit less on each side leaves room for the carry, so that the scale is kept
+        narrow = T.DecimalType(37, min(dtype.scale, 37))
+        a, b = a.cast(narrow), b.cast(narrow)
+    return F.coalesce(a + b, a, b).cast(dtype)
 
 
 def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                       sums: Mapping[str, Column] | None = None, *, prefix: str = "_",
-                      num_ranges: int | None = None,
-                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                      max_ranges: int = DEFAULT_MAX_RANGES,
-                      small: bool | None = None) -> DataFrame:
+                      num_ranges: int | None = None, small: bool | None = None) -> DataFrame:
     """Add the 1-based position of each row within its partition in ascending ``order_by``
     order, running (inclusive) sums and partition totals.
 
@@ -169,96 +91,54 @@ def ordered_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     first; pass ``-x`` or an ``isNull`` flag first for other orders. Rows with fully equal keys
     get consecutive positions in an unspecified order. Partition keys may be NULL (one group).
 
-    Inputs that fit one range run as a plain window; larger ones run range by range (see the
-    module docstring). ``small`` says whether the input is known to fit one range; None asks
-    the optimizer's estimate (:func:`is_small`).
+    ``small`` says whether a plain window will do; None asks the optimizer's estimate
+    (:func:`is_small`). ``num_ranges`` asks for that many ranges.
     """
-    sums = dict(sums or {})
-    p = prefix
-    order_names = [f"{p}o{i}" for i in range(len(order_by))]
-    helper = {nm: o for nm, o in zip(order_names, order_by)}
-    helper.update({f"{p}v_{name}": expr for name, expr in sums.items()})
-    x = df.withColumns(helper)
-    order_cols = [F.col(n).asc_nulls_first() for n in order_names]
-    rng = _range_column(x, [F.col(c) for c in partition_by] + [F.col(n) for n in order_names],
-                        num_ranges=num_ranges, rows_per_range=rows_per_range,
-                        max_ranges=max_ranges, small=small)
-    drop = order_names + [f"{p}v_{n}" for n in sums]
-    if rng is None:
-        w_part = Window.partitionBy(*partition_by)
-        w_local = w_part.orderBy(*order_cols)
-        w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols = {f"{p}pos": F.row_number().over(w_local).cast("long"),
-                f"{p}count": F.count(F.lit(1)).over(w_part)}
-        for name in sums:
-            cols[f"{p}run_{name}"] = F.sum(f"{p}v_{name}").over(w_run)
-            cols[f"{p}total_{name}"] = F.sum(f"{p}v_{name}").over(w_part)
-        return x.withColumns(cols).drop(*drop)
-
-    # NULL-safe, shuffle-friendly partition key: (is null flag, filled value)
-    pk: dict[str, Column] = {}
-    for i, c in enumerate(partition_by):
-        dtype = df.schema[c].dataType
-        pk[f"{p}pn{i}"] = F.col(c).isNull()
-        pk[f"{p}pv{i}"] = F.coalesce(F.col(c), _sql_literal(_zero_of(dtype), dtype))
-    pk_cols = list(pk)
-    x = x.withColumns({**pk, f"{p}rng": rng})
-    block = [f"{p}rng"] + pk_cols
-    w_local = Window.partitionBy(*block).orderBy(*order_cols)
-    w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_cols = {f"{p}lpos": F.row_number().over(w_local)}
-    local_cols.update({f"{p}lrun_{name}": F.sum(f"{p}v_{name}").over(w_run) for name in sums})
-    local = x.withColumns(local_cols)
-
-    blocks = x.groupBy(*block).agg(
-        F.count(F.lit(1)).alias(f"{p}bcnt"),
-        *[F.sum(f"{p}v_{name}").alias(f"{p}bsum_{name}") for name in sums])
-    w_all = Window.partitionBy(*pk_cols)
-    before = w_all.orderBy(f"{p}rng").rowsBetween(Window.unboundedPreceding, -1)
+    sums, p = dict(sums or {}), prefix
+    order = [f"{p}o{i}" for i in range(len(order_by))]
+    values = {name: f"{p}v_{name}" for name in sums}
+    x = df.withColumns(dict(zip(order, order_by)) | {values[name]: expr for name, expr in sums.items()})
+    if num_ranges is None and (is_small(x) if small is None else small):
+        whole = Window.partitionBy(*partition_by)
+        sorted_rows = whole.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        so_far = sorted_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols = {f"{p}pos": F.row_number().over(sorted_rows).cast("long"), f"{p}count": F.count(F.lit(1)).over(whole)}
+        for name, value in values.items():
+            cols[f"{p}run_{name}"] = F.sum(value).over(so_far)
+            cols[f"{p}total_{name}"] = F.sum(value).over(whole)
+        return x.withColumns(cols).drop(*order, *values.values())
+
+    rows = store_in_order(x, [*partition_by, *order], num_ranges=num_ranges, prefix=p).drop(*order)
+    block = [f"{p}range", *partition_by]
+    blocks = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("n"), F.min(f"{p}row").alias("first"),
+                                      *[F.sum(v).alias(f"sum_{name}") for name, v in values.items()])
+    whole = Window.partitionBy(*partition_by)
+    before = whole.orderBy(f"{p}range").rowsBetween(Window.unboundedPreceding, -1)
+    block_keys = [f"{p}b{i}" for i in range(len(block))]
     offsets = blocks.select(
-        *block,
-        F.coalesce(F.sum(f"{p}bcnt").over(before), F.lit(0)).alias(f"{p}ocnt"),
-        F.sum(f"{p}bcnt").over(w_all).alias(f"{p}count"),
-        *[F.sum(f"{p}bsum_{name}").over(before).alias(f"{p}osum_{name}") for name in sums],
-        *[F.sum(f"{p}bsum_{name}").over(w_all).alias(f"{p}total_{name}") for name in sums],
-    )
-    if not pk_cols:
-        # one row per range: bounded by the range count, so broadcasting it is safe
-        offsets = F.broadcast(offsets)
-    out = local.join(offsets, on=block, how="inner")
-    out_cols = {f"{p}pos": (F.col(f"{p}lpos") + F.col(f"{p}ocnt")).cast("long")}
-    for name in sums:
-        run, off = F.col(f"{p}lrun_{name}"), F.col(f"{p}osum_{name}")
-        out_cols[f"{p}run_{name}"] = F.when(off.isNull(), run).otherwise(run + off)
-    out = out.withColumns(out_cols)
-    drop += ([f"{p}rng", f"{p}lpos", f"{p}ocnt"] + pk_cols
-             + [f"{p}lrun_{n}" for n in sums] + [f"{p}osum_{n}" for n in sums])
-    return out.drop(*drop)
-
-
-def _zero_of(dtype: T.DataType):
-    if isinstance(dtype, T.StringType):
-        return ""
-    if isinstance(dtype, T.BooleanType):
-        return False
-    if isinstance(dtype, T.DateType):
-        return _dt.date(1970, 1, 1)
-    if isinstance(dtype, T.TimestampNTZType):
-        return _dt.datetime(1970, 1, 1)
-    if isinstance(dtype, T.TimestampType):
-        return 0
-    if isinstance(dtype, T.DecimalType):
-        return _decimal.Decimal(0)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return 0.0
-    return 0
+        *[F.col(c).alias(k) for c, k in zip(block, block_keys)],
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias(f"{p}shift"),
+        F.sum("n").over(whole).alias(f"{p}count"),
+        *[F.sum(f"sum_{name}").over(before).alias(f"{p}before_{name}") for name in sums],
+        *[F.sum(f"sum_{name}").over(whole).alias(f"{p}total_{name}") for name in sums])
+    if not partition_by:
+        offsets = F.broadcast(offsets)  # one row per range
+    if sums:
+        so_far = Window.partitionBy(*block).orderBy(f"{p}row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns({f"{p}run_{name}": F.sum(v).over(so_far) for name, v in values.items()})
+    same = F.lit(True)
+    for c, k in zip(block, block_keys):
+        same = same & F.col(c).eqNullSafe(F.col(k))
+    out = rows.join(offsets, same)
+    runs = {f"{p}run_{name}": _added(out, f"{p}run_{name}", f"{p}before_{name}") for name in sums}
+    out = out.withColumns({f"{p}pos": F.col(f"{p}row") + F.col(f"{p}shift")} | runs)
+    return out.select(*df.columns, f"{p}pos", f"{p}count",
+                      *[f"{p}{kind}_{name}" for name in sums for kind in ("run", "total")])
 
 
 def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
                     probs: Mapping[str, float], *, count_name: str = "n",
-                    num_ranges: int | None = None,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                    small: bool | None = None) -> DataFrame:
+                    num_ranges: int | None = None, small: bool | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (position
     ``q * (n - 1)``, 0-based), per group, over non-NULL values.
 
@@ -267,13 +147,13 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
     lands in one task. Returns one row per group that has a non-NULL value, with ``count_name``
     and one double column per entry of ``probs``.
 
-    ``small`` says whether the input is known to be within ``rows_per_range`` rows (a caller
+    ``small`` says whether Spark's ``percentile`` will do, which gives the same values (a caller
     that sized the data further up, before joins the optimizer cannot size, passes it down);
     None asks the optimizer's estimate (:func:`is_small`).
     """
     v = F.col(value).cast("double")
     if num_ranges is None and small is None:
-        small = is_small(df, rows_per_range)
+        small = is_small(df)
     if num_ranges is None and small:
         # small input: Spark's exact percentile aggregate gives the same interpolated values
         pct = F.percentile(v, [float(q) for q in probs.values()])
@@ -285,8 +165,7 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
                .groupBy(*group_by, F.col(value).cast("double").alias("_qv"))
                .agg(F.count(F.lit(1)).alias("_qw")))
     pos = ordered_positions(counted, group_by, [F.col("_qv")], {"w": F.col("_qw")},
-                            prefix="_q_", num_ranges=num_ranges, rows_per_range=rows_per_range,
-                            small=small)
+                            prefix="_q_", num_ranges=num_ranges, small=small)
     n = F.col("_q_total_w")
     end = F.col("_q_run_w")          # rows with value <= this one
     start = end - F.col("_qw")       # rows with value < this one
@@ -300,7 +179,7 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
         covers += [c_lo, c_hi]
         aggs += [F.max(F.when(c_lo, F.col("_qv"))).alias(f"_lo_{name}"),
                  F.max(F.when(c_hi, F.col("_qv"))).alias(f"_hi_{name}"),
-                 F.max(r - lo).alias(f"_fr_{name}")]
+                 F.max(r).alias(f"_at_{name}")]
     keep = covers[0]
     for c in covers[1:]:
         keep = keep | c
@@ -309,17 +188,8 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
               .agg(F.max(n).alias(count_name), *aggs))
     cols = [F.col(g) for g in group_by] + [F.col(count_name)]
     for name in probs:
-        lo_v, hi_v, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        cols.append(F.when(fr == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * fr).alias(name))
+        low, high, at = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_at_{name}")
+        # weighted as ``percentile`` does it, so that the last digits agree
+        between = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
+        cols.append(F.when(low == high, low).otherwise(between).alias(name))
     return picked.select(*cols)
-
-
-def dense_numbering(df: DataFrame, partition_by: Sequence[str], order_cols: Sequence[str],
-                    name: str, **kw) -> DataFrame:
-    """Number the distinct values of ``order_cols`` within each partition 1, 2, ... in ascending
-    order (a dense rank), as a small table ``(partition keys, order columns, name)`` to join back.
-    """
-    distinct = df.select(*partition_by, *order_cols).distinct()
-    pos = ordered_positions(distinct, partition_by, [F.col(c) for c in order_cols],
-                            prefix="_d_", **kw)
-    return pos.withColumnRenamed("_d_pos", name).drop("_d_count")

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import ordered_positions
+
 # Money is summed as a wide decimal so totals do not depend on summation order or partitioning.
 MONEY = "decimal(38,10)"
 
@@ -24,8 +26,6 @@ def running_total(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
                   value: str, *, pos_name: str, run_name: str, total_name: str | None = None,
                   **kw) -> DataFrame:
     """1-based position and inclusive running sum of ``value`` in ``order_by`` order."""
-    from tessera.operators.ordered import ordered_positions
-
     out = ordered_positions(df, partition_by, order_by, {"v": F.col(value).cast(MONEY)},
                             prefix="_rt_", **kw)
     out = (out.withColumnRenamed("_rt_pos", pos_name)
@@ -36,23 +36,22 @@ def running_total(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
 
 
 def trailing_frame(df: DataFrame, partition_by: Sequence[str], pos: str, size: int,
-                   carry: Sequence[str], values: Sequence[str]) -> DataFrame:
+                   carry: Sequence[str], values: Sequence[str], rows_per_bucket: int = 100_000) -> DataFrame:
     """Gather, for each row, the ``values`` of itself and the ``size - 1`` rows before it.
 
-    Each row is copied to the positions it belongs to (``pos`` .. ``pos + size - 1``) and the
-    copies are grouped by ``(partition, position)``: one shuffle of ``size`` narrow copies,
-    hash-spread by position, with no per-partition window. Returns ``partition_by``, ``pos``,
-    the ``carry`` columns of the row itself, and ``{v}_lag{i}`` for i in 0..size-1 (NULL when
-    that earlier row does not exist).
+    ``pos`` numbers the rows of a partition without gaps. Runs of ``rows_per_bucket`` positions form
+    a bucket each, and the last ``size - 1`` rows of a bucket also go to the next one, so a window per
+    bucket sees all it needs and a hot partition is spread over many. Returns ``partition_by``,
+    ``pos``, the ``carry`` columns, and ``{v}_lag{i}`` for i in 0..size-1 (NULL when that earlier
+    row does not exist).
     """
-    lagged = df.select(*partition_by, pos, *carry, *values,
-                       F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_lag"))
-    target = (F.col(pos) + F.col("_lag")).alias("_target")
-    rows = lagged.select(*partition_by, target, "_lag", *carry, *values)
-    aggs = [F.max(F.when(F.col("_lag") == 0, F.lit(True))).alias("_self")]
-    aggs += [F.max(F.when(F.col("_lag") == 0, F.col(c))).alias(c) for c in carry]
-    for v in values:
-        for i in range(size):
-            aggs.append(F.max(F.when(F.col("_lag") == i, F.col(v))).alias(f"{v}_lag{i}"))
-    grouped = rows.groupBy(*partition_by, "_target").agg(*aggs)
-    return grouped.where(F.col("_self")).withColumnRenamed("_target", pos).drop("_self")
+    def bucket(position: Column) -> Column:
+        return F.floor(position / rows_per_bucket)
+
+    names = list(dict.fromkeys([*partition_by, pos, *carry, *values]))
+    rows = df.select(*names, F.explode(F.array_distinct(F.array(
+        bucket(F.col(pos)), bucket(F.col(pos) + (size - 1))))).alias("_bucket"))
+    earlier = Window.partitionBy(*partition_by, "_bucket").orderBy(pos)
+    lags = {f"{v}_lag{i}": F.lag(v, i).over(earlier) if i else F.col(v) for v in values for i in range(size)}
+    return rows.withColumns(lags).where(F.col("_bucket") == bucket(F.col(pos))).select(
+        *dict.fromkeys([*partition_by, pos, *carry]), *lags)

@@ -52,19 +52,23 @@ def sorted_value_list(df: DataFrame, col: str) -> list:
     return sorted((r[0] for r in df.select(col).distinct().collect()), key=key)
 
 
-def full_grid_counts(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
-    """Counts for every (row value, column value) pair of values that occur, 0 for empty cells.
+def full_grid(cells: DataFrame, row: str, col: str, value: str, empty: Column) -> DataFrame:
+    """Every pair of a row and a column value of the aggregated ``cells``, ``empty`` where none was.
 
-    A pivot over the column's value list builds the grid in one aggregation; the list is
-    collected first and is bounded by Spark's pivot value limit.
+    The grid is the result asked for, so the join of the distinct values makes no more rows than that.
+    NULL is a row value like any other; cells with a NULL column value are left out.
     """
-    values = sorted_value_list(df.where(F.col(col).isNotNull()), col)
-    wide = df.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    cells = [F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long")
-                      .alias(name)) for v in values]
-    if not cells:
-        return df.select(row, col, F.lit(0).cast("long").alias(name)).limit(0)
-    return wide.select(row, F.inline(F.array(*cells)))
+    cells = cells.select(F.col(row).alias("_r"), F.col(col).alias("_c"), F.col(value).alias("_v"))
+    known = cells.where(F.col("_c").isNotNull()).select(F.col("_r").alias("_r2"), F.col("_c").alias("_c2"), "_v")
+    grid = cells.select("_r").distinct().crossJoin(known.select(F.col("_c2").alias("_c")).distinct())
+    return grid.join(known, F.col("_r").eqNullSafe(F.col("_r2")) & (F.col("_c") == F.col("_c2")), "left").select(
+        F.col("_r").alias(row), F.col("_c").alias(col), F.coalesce("_v", empty).alias(value))
+
+
+def full_grid_counts(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
+    """Counts for every (row value, column value) pair of values that occur, 0 for empty cells."""
+    cells = df.groupBy(F.col(row).alias("_row"), F.col(col).alias("_col")).agg(F.count(F.lit(1)).alias("_n"))
+    return full_grid(cells, "_row", "_col", "_n", F.lit(0).cast("long")).toDF(row, col, name)
 
 
 def chi2_independence(grid: DataFrame, row: str, col: str, count: str) -> DataFrame:

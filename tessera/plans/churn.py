@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import round_half_even
 from tessera.operators.ml import (category_positions, fit_impute_scale, forest_pipeline, score,
                                   stratified_split)
-from tessera.operators.ordered import DEFAULT_ROWS_PER_RANGE, is_small
+from tessera.operators.ordered import SMALL_ROWS, is_small
 from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.stats import (chi2_independence, classification_report, full_grid_counts,
@@ -35,7 +35,7 @@ def _customers_small(spark: SparkSession, data_dir: str) -> bool:
     so this bound holds for every frame after the split, which the optimizer cannot size (it
     sizes the split's join as a product). Features are unpivoted, hence the division."""
     per_row = max(len(NUMERIC), len(CATEGORICAL))
-    return is_small(_customers(spark, data_dir), DEFAULT_ROWS_PER_RANGE // per_row)
+    return is_small(_customers(spark, data_dir), SMALL_ROWS // per_row)
 
 
 def churn_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

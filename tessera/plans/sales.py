@@ -14,12 +14,12 @@ from tessera.functions.numbers import round_half_even, trunc_to_long
 from tessera.functions.text import DECIMAL_TEXT, is_blank
 from tessera.operators.clean import (coerce_decimal_columns, fill_constants, floor_at,
                                      impute_group_median, net_amount, winsorize_iqr)
-from tessera.operators.ordered import (DEFAULT_ROWS_PER_RANGE, exact_quantiles, is_small,
+from tessera.operators.ordered import (SMALL_ROWS, exact_quantiles, is_small,
                                        ordered_positions)
 from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
-from tessera.operators.running import MONEY
-from tessera.operators.stats import sorted_value_list
+from tessera.operators.running import MONEY, exact_sum
+from tessera.operators.stats import full_grid
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.snapshots import SnapshotStore
@@ -49,7 +49,7 @@ def clean_sales_frame(raw: DataFrame) -> DataFrame:
     No step changes the row count, so the input is sized once, on the raw feed: the optimizer
     cannot size the frame after the median join and would count and sample it for nothing.
     The fences unpivot two columns, hence the halved bound."""
-    small = is_small(raw, DEFAULT_ROWS_PER_RANGE // 2)
+    small = is_small(raw, SMALL_ROWS // 2)
     return (raw.transform(coerce_sales)
             .transform(lambda d: impute_group_median(d, "unit_price", ["category"], small=small))
             .transform(lambda d: fill_constants(d, {"region": "Unknown"}))
@@ -138,21 +138,10 @@ FROM cleaned WHERE category IS NOT NULL GROUP BY category ORDER BY total_amount
 
 
 def sales_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region x category amount totals over the full grid, empty cells 0.
-
-    A pivot on the (bounded) category list builds the grid in one aggregation; the cells are
-    then unpivoted to long form.
-    """
-    c = _cleaned(spark, data_dir)
-    cats = sorted_value_list(c, "category")
-    if not cats:
-        return spark.createDataFrame([], "region string, category string, total_amount double")
-    wide = c.groupBy("region").pivot("category", cats).agg(
-        F.coalesce(F.sum(F.col("amount").cast(MONEY)).cast("double"), F.lit(0.0)))
-    cells = [F.struct(F.lit(cat).alias("category"),
-                      F.coalesce(F.col(f"`{cat}`"), F.lit(0.0)).alias("total_amount"))
-             for cat in cats]
-    return wide.select("region", F.inline(F.array(*cells)))
+    """Region x category amount totals over the full grid, empty cells 0."""
+    totals = _cleaned(spark, data_dir).groupBy("region", "category").agg(
+        exact_sum(F.col("amount")).alias("total_amount"))
+    return full_grid(totals, "region", "category", "total_amount", F.lit(0.0))
 
 
 SALES_REGION_PIVOT_SQL = "WITH " + SALES_CLEANED_CTE + """,

@@ -64,8 +64,8 @@ def test_running_total_and_trailing_frame(spark):
     for i in range(1, 501):
         acc += i % 7
         assert got[i] == acc
-    f = trailing_frame(r, [], "pos", 3, ["id"], ["v"]).collect()
-    by = {row["pos"]: row for row in f}
+    by = {row["pos"]: row for row in trailing_frame(r, [], "pos", 3, ["id"], ["v"], rows_per_bucket=10).collect()}
+    assert len(by) == 500 and all(by[i]["v_lag2"] == (i - 2) % 7 for i in range(3, 501))
     assert by[1]["v_lag1"] is None and by[2]["v_lag2"] is None
     assert by[10]["v_lag0"] == 10 % 7 and by[10]["v_lag2"] == 8 % 7
 
@@ -73,7 +73,7 @@ def test_running_total_and_trailing_frame(spark):
 def test_copies_spread_over_ranges_with_row_origin(spark):
     import tempfile
 
-    from tessera.operators.ordered import plan_ranges
+    from tessera.operators.ordered import store_in_order
     from tessera.sources.tables import read_table_with_origin
 
     root = tempfile.mkdtemp(prefix="tessera-copies-")
@@ -82,8 +82,8 @@ def test_copies_spread_over_ranges_with_row_origin(spark):
     spark.createDataFrame(rows, "k long, v double").coalesce(2).write.parquet(f"{root}/t.parquet")
     df = read_table_with_origin(spark, root, "t")
     keys = [F.col("k"), F.col("v"), F.col("_origin_file"), F.col("_origin_row")]
-    ranges = df.select(plan_ranges(df, keys, num_ranges=4).alias("r"))
-    sizes = sorted(r["count"] for r in ranges.groupBy("r").count().collect())
+    ranges = store_in_order(df, ["k", "v", "_origin_file", "_origin_row"], num_ranges=4)
+    sizes = sorted(r["count"] for r in ranges.groupBy("_range").count().collect())
     assert len(sizes) >= 3 and sizes[-1] < 3000
     pos = ordered_positions(df, [], keys, num_ranges=4)
     assert sorted(r["_pos"] for r in pos.select("_pos").collect()) == list(range(1, len(rows) + 1))
@@ -91,17 +91,15 @@ def test_copies_spread_over_ranges_with_row_origin(spark):
 
 def test_size_hint_only_picks_the_route(spark):
     # a caller's size hint must not change values: the one-aggregate route (small=True) and the
-    # counted, sampled route (small=False) agree on medians and on positions
-    df = spark.createDataFrame(_rows(), "id long, k long, v double")
-    probs = {"med": 0.5, "p90": 0.9}
+    # counted, stored route agree on quantiles to the last digit, and on positions
+    df = spark.createDataFrame(_rows(), "id long, k long, v double").withColumn("v", F.col("v") / 7)
+    probs = {"med": 0.5, "p90": 0.9, "p1": 0.01}
     one = {r["k"]: r.asDict() for r in exact_quantiles(df, ["k"], "v", probs, small=True).collect()}
-    counted = {r["k"]: r.asDict() for r in exact_quantiles(df, ["k"], "v", probs, small=False,
-                                                              rows_per_range=500).collect()}
+    counted = {r["k"]: r.asDict() for r in exact_quantiles(df, ["k"], "v", probs, num_ranges=5).collect()}
     assert one.keys() == counted.keys()
     for k, row in one.items():
-        for name in ("n", "med", "p90"):
-            assert abs(row[name] - counted[k][name]) < 1e-9
+        assert row == counted[k]
     a = ordered_positions(df, ["k"], [F.col("v"), F.col("id")], small=True)
-    b = ordered_positions(df, ["k"], [F.col("v"), F.col("id")], small=False, rows_per_range=500)
+    b = ordered_positions(df, ["k"], [F.col("v"), F.col("id")], num_ranges=5)
     pick = ["id", "_pos", "_count"]
     assert sorted(map(tuple, a.select(pick).collect())) == sorted(map(tuple, b.select(pick).collect()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -34,6 +35,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds the memory of work done per batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text, with A-Z taken as a-z.
 

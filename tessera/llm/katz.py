@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import mix, word_hashes
+from tessera.llm.hashing import portions, word_hashes
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 
@@ -63,7 +63,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash) and its count ``n`` in ``docs.text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 4096):
             found, n = np.unique(_tokens(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -98,34 +98,32 @@ class _Vocabulary:
 _SIDE, _PAIR = 17, 34
 _SCATTER = 0x2545F4915 | 1
 _GATHER = pow(_SCATTER, -1, 1 << _PAIR)
-_ROW_BITS = 12
+_ROW_BITS = 10
 
 
 def _pair_blocks(docs: DataFrame, vocabulary: _Vocabulary, blocks: int) -> DataFrame:
-    """Vocabulary pairs with their documents, packed per block and some thousand documents."""
+    """Vocabulary pairs with their documents, packed per block and thousand documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1 << _ROW_BITS):
-                batch = whole.slice(start, 1 << _ROW_BITS)
-                _, row, number, before = vocabulary.pairs(batch.column(1))
-                known = (number >= 0) & (before >= 0)
-                pair = (before[known].astype(np.uint64) << np.uint64(_SIDE)) | number[known].astype(np.uint64)
-                pair = pair * np.uint64(_SCATTER) & np.uint64((1 << _PAIR) - 1)
-                found = np.sort(pair << np.uint64(_ROW_BITS) | row[known].astype(np.uint64))
-                pair, row = found >> np.uint64(_ROW_BITS), (found & np.uint64((1 << _ROW_BITS) - 1)).astype("<u2")
-                first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else np.zeros(0, int)
-                types, counts = pair[first], np.diff(np.r_[first, len(pair)]).astype("<u4")
-                block = (types * np.uint64(blocks) >> np.uint64(_PAIR)).astype(np.int64)
-                cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else np.zeros(1, int)
-                events = np.r_[first, len(pair)]
-                ids, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-                out = []
-                for a, b in zip(cuts, cuts[1:]):
-                    there, at = np.unique(row[events[a]:events[b]], return_inverse=True)
-                    out.append((int(block[a]), types[a:b].astype("<u8").tobytes(), counts[a:b].tobytes(), at.astype("<u2").tobytes(),
-                                ids[there].astype("<i8").tobytes(), train[there].astype(bool).tobytes()))
-                columns = list(zip(*out)) or [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], names)
+        for batch in portions(batches, 1 << _ROW_BITS):
+            _, row, number, before = vocabulary.pairs(batch.column(1))
+            known = (number >= 0) & (before >= 0)
+            pair = (before[known].astype(np.uint64) << np.uint64(_SIDE)) | number[known].astype(np.uint64)
+            pair = pair * np.uint64(_SCATTER) & np.uint64((1 << _PAIR) - 1)
+            found = np.sort(pair << np.uint64(_ROW_BITS) | row[known].astype(np.uint64))
+            pair, row = found >> np.uint64(_ROW_BITS), (found & np.uint64((1 << _ROW_BITS) - 1)).astype("<u2")
+            first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else np.zeros(0, int)
+            types, counts = pair[first], np.diff(np.r_[first, len(pair)]).astype("<u4")
+            block = (types * np.uint64(blocks) >> np.uint64(_PAIR)).astype(np.int64)
+            cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else np.zeros(1, int)
+            events = np.r_[first, len(pair)]
+            ids, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            out = []
+            for a, b in zip(cuts, cuts[1:]):
+                there, at = np.unique(row[events[a]:events[b]], return_inverse=True)
+                out.append((int(block[a]), types[a:b].astype("<u8").tobytes(), counts[a:b].tobytes(), at.astype("<u2").tobytes(),
+                            ids[there].astype("<i8").tobytes(), train[there].astype(bool).tobytes()))
+            columns = list(zip(*out)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], names)
 
     names = ["block", "pairs", "counts", "at", "ids", "train"]
     return docs.select("id", "text", "train").mapInArrow(run, "block int, " + ", ".join(f"{n} binary" for n in names[1:]))
@@ -191,7 +189,7 @@ def _frequent_part(docs: DataFrame, vocabulary: _Vocabulary, unigram: np.ndarray
     off: log10 of the context's weight, and of the token's own probability where it is in the vocabulary.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1 << _ROW_BITS):
             tokens, row, number, before = vocabulary.pairs(batch.column(1))
             size, hot = batch.num_rows, number >= 0
             count = np.bincount(row, minlength=size)

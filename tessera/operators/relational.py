@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is broadcast after a size check; beyond it a shuffled join runs.
+# Largest lookup that is broadcast after a size check; beyond it a shuffled join runs.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows and ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unchanged and
-    joined by shuffle (adaptive execution may still choose a broadcast at run time).
+    Bytes are those of the values as text. The check reads at most ``max_rows + 1`` rows. Larger inputs
+    are returned unchanged and joined by shuffle (adaptive execution may still choose a broadcast at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)).cast("long") for c in df.columns), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def unique_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,

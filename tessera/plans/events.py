@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import weekday_monday0
 from tessera.operators.compare import reconcile
+from tessera.operators.ordered import exact_quantiles
 from tessera.operators.profile import approx_quantiles, box_stats, describe_by
 from tessera.operators.running import exact_sum, running_total, trailing_frame
 from tessera.session import fresh_dir
@@ -307,3 +308,26 @@ WITH r AS (SELECT row_number() OVER w AS row_no, event_id, ts,
            WINDOW w AS (ORDER BY ts, event_id))
 SELECT * FROM r WHERE running_total > total / 2 ORDER BY row_no LIMIT 1
 """
+
+
+def event_arrival_delay_profile(spark: SparkSession, data_dir: str, late_after: float = 600) -> DataFrame:
+    """Per event day, how many events arrived over ``late_after`` seconds late, and the exact delay
+    quantiles in seconds: what a streaming watermark has to cover. Events without a time have no day;
+    those without an arrival time are counted, but have no delay."""
+    waited = F.expr("CAST(received_at - ts AS INTERVAL SECOND)").cast("decimal(18,6)").cast("double")
+    ev = read_table(spark, data_dir, "shop_events").where(F.col("ts").isNotNull()).select(
+        F.to_date("ts").alias("day"), waited.alias("delay"))
+    counts = ev.groupBy("day").agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("delay") > late_after).alias("late_events"),
+                                   F.max("delay").alias("max_delay"))
+    delays = exact_quantiles(ev, ["day"], "delay", {"p50_delay": 0.5, "p95_delay": 0.95, "p99_delay": 0.99})
+    return counts.join(delays, "day", "left").select(
+        "day", "events", "late_events", "p50_delay", "p95_delay", "p99_delay", "max_delay")
+
+
+EVENT_ARRIVAL_DELAY_PROFILE_SQL = """
+SELECT ts::DATE AS day, count(*)::BIGINT AS events, count(*) FILTER (WHERE delay > 600)::BIGINT AS late_events,
+       quantile_cont(delay, 0.5) AS p50_delay, quantile_cont(delay, 0.95) AS p95_delay,
+       quantile_cont(delay, 0.99) AS p99_delay, max(delay) AS max_delay
+FROM (SELECT ts, date_diff('microsecond', ts, received_at) / 1e6 AS delay FROM shop_events WHERE ts IS NOT NULL)
+GROUP BY 1
+"""

@@ -296,6 +296,24 @@ SELECT order_id, len(errs) = 0 AS valid, errs AS errors FROM (
 """
 
 
+def sales_rejected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per region (as stored) and failed rule, to watch the quality of the feed."""
+    checked = validate_sales_records(read_table(spark, data_dir, "sales_feed"))
+    return (checked.select("region", F.explode("errors").alias("rule")).groupBy("region", "rule")
+            .agg(F.count(F.lit(1)).alias("rejected_rows")))
+
+
+SALES_REJECTED_SUMMARY_SQL = r"""
+WITH p AS (SELECT region, unit_price,
+                  coalesce(regexp_full_match(unit_price, '\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*'), false) AS numeric_price FROM sales_feed)
+SELECT region, 'region_missing' AS rule, count(*)::BIGINT AS rejected_rows FROM p
+WHERE region IS NULL OR regexp_replace(region, '^\s+|\s+$', '', 'g') = '' GROUP BY region
+UNION ALL SELECT region, 'price_not_number', count(*) FROM p WHERE NOT numeric_price GROUP BY region
+UNION ALL SELECT region, 'price_not_positive', count(*) FROM p
+WHERE numeric_price AND NOT TRY_CAST(unit_price AS DOUBLE) > 0 GROUP BY region
+"""
+
+
 def sales_high_value_flag(spark: SparkSession, data_dir: str, threshold: float = 1_000_000) -> DataFrame:
     """Flag cleaned sales above ``threshold`` and store the result as a new table version."""
     flagged = _cleaned(spark, data_dir).select(

@@ -61,6 +61,20 @@ def user_records_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                          "error_count")
 
 
+def user_valid_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, records and mean score of the valid records per country and tier.
+
+    Records are gathered per user first, so a large group is spread over tasks by its users.
+    """
+    checked = write_and_reopen(validated_users(spark, data_dir).select("typed", "valid"), fresh_dir(spark, "valid_users"))
+    profile = F.col("typed.profile")
+    per_user = checked.where("valid").groupBy(
+        profile["country"].alias("country"), profile["tier"].alias("tier"), F.col("typed.id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(profile["score"].cast("double")).alias("score"))
+    return per_user.groupBy("country", "tier").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("n").alias("records"), (F.sum("score") / F.sum("n")).alias("mean_score"))
+
+
 def user_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validated_users(spark, data_dir)
     # inline_outer plus a filter on its output: with plain inline the optimizer would push an

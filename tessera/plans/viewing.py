@@ -134,8 +134,9 @@ FROM classes c LEFT JOIN b ON b.profile_id = c.profile_id GROUP BY c.profile_id
 
 def viewing_top_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each profile's ``k`` most watched (show, class) pairs. The row-number filter keeps at
-    most ``k`` rows per profile in each task before the shuffle."""
-    c = viewing_title_classes(spark, data_dir).where(F.col("category") != "unknown")
+    most ``k`` rows per profile in each task before the shuffle. Naming the date keeps its check in the
+    plan, so that the job fails on a date that does not parse."""
+    c = viewing_title_classes(spark, data_dir).where(F.col("watched_date").isNotNull() & (F.col("category") != "unknown"))
     counts = c.groupBy("profile_id", "show_key", "category").agg(F.count(F.lit(1)).alias("views"))
     w = Window.partitionBy("profile_id").orderBy(F.col("views").desc(), "show_key", "category")
     return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -214,7 +215,7 @@ def viewing_top_title_set_diff(spark: SparkSession, data_dir: str, k: int = 10)
     Views are counted per (show, profile) first and rolled up per show, so a show watched by
     very many profiles is spread over tasks by profile rather than gathered by a distinct
     aggregate keyed on the show alone."""
-    c = viewing_title_classes(spark, data_dir).where(F.col("show_key") != "")
+    c = viewing_title_classes(spark, data_dir).where(F.col("watched_date").isNotNull() & (F.col("show_key") != ""))
     pairs = c.groupBy("show_key", "profile_id").agg(F.count(F.lit(1)).alias("_n"))
     per_show = pairs.groupBy("show_key").agg(
         F.sum("_n").alias("views"),

@@ -111,3 +111,10 @@ def test_broadcast_only_after_size_check(spark):
     big = spark.range(100)
     assert "broadcast" in broadcast_if_small(small, 50)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(big, 50)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_grids_take_any_text(spark):
+    # made up for the test: values with a backtick, and equal to a column's name
+    df = spark.createDataFrame([("a", "x`y"), ("r", "r"), (None, "r"), ("a", None)], "r string, c string")
+    got = {(x["r"], x["c"]): x["n"] for x in full_grid_counts(df, "r", "c", "n").collect()}
+    assert got == {("a", "x`y"): 1, ("a", "r"): 0, ("r", "x`y"): 0, ("r", "r"): 1, (None, "x`y"): 0, (None, "r"): 1}

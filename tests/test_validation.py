@@ -188,3 +188,22 @@ def test_split_conserves_rows(spark, data_root):
     n = out.count()
     assert n == out.where("valid").count() + out.where("NOT valid").count()
     assert out.where(F.col("valid") != (F.col("error_count") == 0)).count() == 0
+
+
+def test_valid_profile_summary_counts_users_and_records(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from tessera.plans.users import user_valid_profile_summary, validated_users
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    groups = defaultdict(list)
+    for row in validated_users(spark, data_dir).select("typed", "valid").collect():
+        if row["valid"]:
+            profile = row["typed"]["profile"]
+            groups[profile["country"], profile["tier"]].append((row["typed"]["id"], float(profile["score"])))
+    found = {(r["country"], r["tier"]): r for r in user_valid_profile_summary(spark, data_dir).collect()}
+    assert found.keys() == groups.keys() and groups
+    for key, records in groups.items():
+        assert (found[key]["users"], found[key]["records"]) == (len({i for i, _ in records}), len(records))
+        assert abs(found[key]["mean_score"] - sum(s for _, s in records) / len(records)) < 1e-9

@@ -12,7 +12,7 @@ from tessera.functions.numbers import round_half_even
 from tessera.operators.ml import (category_positions, fit_impute_scale, forest_pipeline, score,
                                   stratified_split)
 from tessera.operators.ordered import SMALL_ROWS, is_small
-from tessera.operators.profile import null_profile
+from tessera.operators.profile import describe_by, null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.stats import (chi2_independence, classification_report, full_grid_counts,
                                      roc_auc, welch_ttest)
@@ -170,7 +170,10 @@ def churn_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, test = fitted_forest(spark, data_dir)
+    return _evaluation(spark, data_dir, *fitted_forest(spark, data_dir))
+
+
+def _evaluation(spark: SparkSession, data_dir: str, model: PipelineModel, test: DataFrame) -> DataFrame:
     scored = score(model, test, [LABEL])
     report = classification_report(scored, LABEL, "prediction")
     auc = roc_auc(scored, F.col(LABEL), F.col("proba"),
@@ -191,8 +194,17 @@ def churn_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study as one long table ``(section, metric, label, value)``: class balance,
-    group means, t-test, chi-square test and model evaluation; the model is saved as well."""
+    """The whole study as one long table ``(section, metric, label, value)``: missing values per column,
+    a description of the numeric columns, class balance, group means, t-test, chi-square test and model
+    evaluation; the model is saved as well."""
+    nulls = churn_null_profile(spark, data_dir).select(
+        F.lit("profile").alias("section"), F.lit("null_count").alias("metric"),
+        F.col("column_name").alias("label"), F.col("null_count").cast("double").alias("value"))
+    values = _customers(spark, data_dir).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("_value")) for c in NUMERIC])))
+    numbers = describe_by(values, ["label"], "_value").select(F.lit("profile").alias("section"), "label", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+        for m in ("count", "mean", "std", "min", "p25", "p50", "p75", "max")])))
     bal = churn_class_balance(spark, data_dir).select(
         F.lit("class_balance").alias("section"), F.lit("share").alias("metric"),
         F.col(LABEL).cast("string").alias("label"), F.col("share").alias("value"))
@@ -208,7 +220,7 @@ def churn_study(spark: SparkSession, data_dir: str) -> DataFrame:
     chi = churn_contract_chi2(spark, data_dir).select(F.lit("chi2").alias("section"), F.inline(F.array(
         *[F.struct(F.lit(m).alias("metric"), F.lit("all").alias("label"), F.col(m).cast("double").alias("value"))
           for m in ("chi2", "dof", "p_value")])))
-    ev = churn_model_evaluation(spark, data_dir).select(F.lit("model").alias("section"), "metric", "label", "value")
-    model, _ = fitted_forest(spark, data_dir)
-    model.write().overwrite().save(fresh_dir(spark, "churn_study_model"))
-    return bal.unionByName(means).unionByName(tt).unionByName(chi).unionByName(ev)
+    model, test = fitted_forest(spark, data_dir)
+    model.write().save(fresh_dir(spark, "churn_study_model"))
+    ev = _evaluation(spark, data_dir, model, test).select(F.lit("model").alias("section"), "metric", "label", "value")
+    return nulls.unionByName(numbers).unionByName(bal).unionByName(means).unionByName(tt).unionByName(chi).unionByName(ev)

@@ -4,6 +4,7 @@ report and its snapshots. Raw rows arrive as text in ``sales_feed``."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tessera.operators.profile import null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.running import MONEY, exact_sum
 from tessera.operators.stats import full_grid
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, shared_root
 from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.snapshots import SnapshotStore
 from tessera.sources.tables import read_table
@@ -253,13 +254,20 @@ def run_stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
 
 
+def report_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
+    """The store of all report runs over ``data_dir``; read it with ``REPORT_SCHEMA``."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return SnapshotStore(spark, f"{shared_root(spark)}/tessera/sales_reports/{name}")
+
+
 def sales_report_snapshots(spark: SparkSession, data_dir: str, run_id: str | None = None,
                            store_root: str | None = None) -> DataFrame:
     """Write this run's KPI report into an append-only snapshot store under ``run_id`` and
     return the stored rows of that run. Earlier runs stay as they are; rerunning a run id
-    supersedes only that run."""
+    supersedes only that run. Without ``store_root``, all runs over one ``data_dir`` share a store
+    below the shared folder (see :func:`report_store`)."""
     run_id = run_id or run_stamp()
-    store = SnapshotStore(spark, store_root or fresh_dir(spark, "sales_report_snapshots"))
+    store = SnapshotStore(spark, store_root) if store_root else report_store(spark, data_dir)
     store.write(sales_kpi_report(spark, data_dir), run_id)
     return (store.read(REPORT_SCHEMA).where(F.col("run_id") == run_id)
             .select("run_id", "section", "key", "value", "rank"))

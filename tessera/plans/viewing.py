@@ -136,7 +136,11 @@ def viewing_top_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """Each profile's ``k`` most watched (show, class) pairs. The row-number filter keeps at
     most ``k`` rows per profile in each task before the shuffle. Naming the date keeps its check in the
     plan, so that the job fails on a date that does not parse."""
-    c = viewing_title_classes(spark, data_dir).where(F.col("watched_date").isNotNull() & (F.col("category") != "unknown"))
+    return top_titles(viewing_title_classes(spark, data_dir), k)
+
+
+def top_titles(classes: DataFrame, k: int) -> DataFrame:
+    c = classes.where(F.col("watched_date").isNotNull() & (F.col("category") != "unknown"))
     counts = c.groupBy("profile_id", "show_key", "category").agg(F.count(F.lit(1)).alias("views"))
     w = Window.partitionBy("profile_id").orderBy(F.col("views").desc(), "show_key", "category")
     return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -234,13 +238,14 @@ UNION ALL SELECT show_key, 'b_only' FROM b WHERE show_key NOT IN (SELECT show_ke
 
 
 def viewing_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study: classes are stored once, then class counts, binge days, KPIs, weekday
-    tests and the ranking comparison are written as report tables and summarized in one long
-    table ``(section, metric, value)``."""
+    """The whole study: classes are stored once; binge days, each profile's top titles and the ranking
+    comparison are written as report tables; class counts, KPIs, the ten most watched shows, views per
+    weekday (0 is Monday) and the weekday tests make one long table ``(section, metric, value)``."""
     root = fresh_dir(spark, "viewing_report")
     classes = write_and_reopen(viewing_title_classes(spark, data_dir), f"{root}/classes")
     binges = binge_days(classes)
     write_parquet(binges, f"{root}/binge_days")
+    write_parquet(top_titles(classes, 10), f"{root}/top_titles")
     write_parquet(viewing_top_title_set_diff(spark, data_dir), f"{root}/top_set_diff")
     cls = classes.groupBy("category").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("classes").alias("section"), F.col("category").alias("metric"), "value")
@@ -258,5 +263,11 @@ def viewing_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     chi = viewing_weekday_chi2(spark, data_dir).select(F.lit("weekday_chi2").alias("section"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
         for m in ("chi2", "dof", "p_value")])))
-    report = cls.unionByName(kpi).unionByName(tt).unionByName(chi)
+    shows = (classes.where("show_key != ''").groupBy(F.col("show_key").alias("metric"))
+             .agg(F.count(F.lit(1)).cast("double").alias("value"))
+             .orderBy(F.desc("value"), "metric").limit(10).select(F.lit("top_shows").alias("section"), "metric", "value"))
+    weekdays = weekday_counts(classes.select("watched_date"), "watched_date", "views").select(
+        F.lit("weekday_views").alias("section"), F.col("weekday").cast("string").alias("metric"),
+        F.col("views").cast("double").alias("value"))
+    report = cls.unionByName(kpi).unionByName(shows).unionByName(weekdays).unionByName(tt).unionByName(chi)
     return write_and_reopen(report, f"{root}/summary")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -110,3 +111,28 @@ def test_write_and_reopen_returns_the_written_rows(spark):
     back = write_and_reopen(df, tempfile.mkdtemp(prefix="tessera-reopen-") + "/t")
     assert [f.dataType for f in back.schema.fields] == [f.dataType for f in df.schema.fields]
     assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+
+
+def test_a_client_that_ignores_its_timeout_fails_alone(spark):
+    def hanging_service(request, attempt, timeout_s):
+        """Made up for the test: two ids never answer in time."""
+        if request["id"] in (3, 4):
+            time.sleep(60)
+        return "{}"
+
+    started = time.monotonic()
+    out = fetch_with_retry(spark.range(8), "id", hanging_service, attempts=2, timeout_s=0.3, max_concurrent=2, partitions=1)
+    rows = {r["key"]: (r["ok"], r["attempts"], r["reason"]) for r in out.collect()}
+    assert time.monotonic() - started < 30
+    assert rows == {i: (False, 2, "timeout after 0.3s") if i in (3, 4) else (True, 1, None) for i in range(8)}
+
+
+def test_report_runs_share_one_store(spark, sf0001):
+    from tessera.plans.sales import REPORT_SCHEMA, report_store, sales_report_snapshots
+
+    first = sales_report_snapshots(spark, sf0001, "20250101_000000").collect()
+    sales_report_snapshots(spark, sf0001, "20250102_000000")
+    again = sales_report_snapshots(spark, sf0001, "20250102_000000").collect()
+    stored = report_store(spark, sf0001).read(REPORT_SCHEMA).groupBy("run_id").count().collect()
+    assert first and {r["run_id"]: r["count"] for r in stored} == {
+        "20250101_000000": len(first), "20250102_000000": len(again)}

@@ -4,13 +4,13 @@ A text is its lower-cased words and one end token. The probability of a token af
 with it is its Good-Turing discounted relative frequency. Otherwise the model backs off to the token's own
 discounted frequency, times the weight that makes the context's probabilities sum to exactly one.
 All words of the training texts have counts of their own; words that never occur there form one
-class, which gets the mass that discounting sets free. Contexts and the words counted after them come from
-a vocabulary of the most frequent words; after other words, the model always backs off.
+class, which gets the mass that discounting sets free. All pairs of adjacent words are counted.
 
-The vocabulary is bounded and travels with the tasks. Counts of all other words stay in stored tables
-that grow with the corpus. Pairs are counted in blocks: each task packs its pairs per block into
-sorted arrays, so that the shuffle carries a few bytes per token, and every block yields partial sums
-per document. The discounts, known only when all pairs are counted, are applied to those sums.
+Pairs are counted in blocks: each task packs its pairs per block into sorted arrays, so that the
+shuffle carries a few bytes per token. All pairs that end in the same word share a block, which thereby knows how often the
+word occurs. Only the most frequent words, whose counts travel with the tasks, have their pairs spread over
+all blocks. Every block yields partial sums per document and per context; the discounts, known only
+when all pairs are counted, are applied to those sums.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import portions, word_hashes
+from tessera.llm.hashing import mix, portions, word_hashes
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 
+#: So many words have their pairs spread over all blocks. The scores do not depend on it.
 VOCABULARY = 1 << 16
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
@@ -78,138 +79,123 @@ class _Vocabulary:
         order = np.argsort(self.words)
         self.words, self.counts = self.words[order], np.array([r["n"] for r in rows], float)[order]
 
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """The number of each token, -1 for those outside."""
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """The number of each frequent word; for others their hash with the highest bit set."""
+        rare = tokens | _RARE
         if not len(self.words):
-            return np.full(len(tokens), -1)
+            return rare
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
+        return np.where(self.words[at] == tokens, at.astype(np.uint64), rare)
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Per token: its hash, its text's row, its number and the number of the token before it."""
-        tokens, row = _tokens(texts)
-        number = self.numbers(tokens)
-        before = np.roll(number, 1)
-        before[np.flatnonzero(np.r_[True, row[1:] != row[:-1]])] = len(self.words)
-        return tokens, row, number, before
 
+_RARE = np.uint64(1 << 63)
+_TEXTS_AT_ONCE = 1024
 
-#: A pair is a number of 34 bits, context first. Multiplying by an odd number scatters pairs over the blocks.
-_SIDE, _PAIR = 17, 34
-_SCATTER = 0x2545F4915 | 1
-_GATHER = pow(_SCATTER, -1, 1 << _PAIR)
-_ROW_BITS = 10
+
+def _joint(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash of each pair of codes."""
+    return mix(mix(before + np.uint64(1)) + word)
 
 
 def _pair_blocks(docs: DataFrame, vocabulary: _Vocabulary, blocks: int) -> DataFrame:
-    """Vocabulary pairs with their documents, packed per block and thousand documents."""
+    """All pairs with their documents, packed per block and thousand documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 1 << _ROW_BITS):
-            _, row, number, before = vocabulary.pairs(batch.column(1))
-            known = (number >= 0) & (before >= 0)
-            pair = (before[known].astype(np.uint64) << np.uint64(_SIDE)) | number[known].astype(np.uint64)
-            pair = pair * np.uint64(_SCATTER) & np.uint64((1 << _PAIR) - 1)
-            found = np.sort(pair << np.uint64(_ROW_BITS) | row[known].astype(np.uint64))
-            pair, row = found >> np.uint64(_ROW_BITS), (found & np.uint64((1 << _ROW_BITS) - 1)).astype("<u2")
-            first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else np.zeros(0, int)
-            types, counts = pair[first], np.diff(np.r_[first, len(pair)]).astype("<u4")
-            block = (types * np.uint64(blocks) >> np.uint64(_PAIR)).astype(np.int64)
+        for batch in portions(batches, _TEXTS_AT_ONCE):
+            tokens, row = _tokens(batch.column(1))
+            word = vocabulary.codes(tokens)
+            before = np.roll(word, 1)
+            before[np.flatnonzero(np.r_[True, row[1:] != row[:-1]])] = len(vocabulary.words)
+            pair = _joint(before, word)
+            block = (np.where(word < _RARE, pair, mix(word)) % np.uint64(blocks)).astype(np.int32)
+            order = np.lexsort((pair, block))
+            pair, block, row = pair[order], block[order], row[order]
+            events = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True]) if len(pair) else np.zeros(1, int)
+            first = events[:-1]
+            before, word, counts, block = before[order[first]], word[order[first]], np.diff(events), block[first]
             cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(block) else np.zeros(1, int)
-            events = np.r_[first, len(pair)]
             ids, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
             out = []
             for a, b in zip(cuts, cuts[1:]):
                 there, at = np.unique(row[events[a]:events[b]], return_inverse=True)
-                out.append((int(block[a]), types[a:b].astype("<u8").tobytes(), counts[a:b].tobytes(), at.astype("<u2").tobytes(),
+                out.append((int(block[a]), before[a:b].astype("<u8").tobytes(), word[a:b].astype("<u8").tobytes(),
+                            counts[a:b].astype("<u4").tobytes(), at.astype("<u2").tobytes(),
                             ids[there].astype("<i8").tobytes(), train[there].astype(bool).tobytes()))
-            columns = list(zip(*out)) or [()] * 6
+            columns = list(zip(*out)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], names)
 
-    names = ["block", "pairs", "counts", "at", "ids", "train"]
+    names = ["block", "before", "word", "counts", "at", "ids", "train"]
     return docs.select("id", "text", "train").mapInArrow(run, "block int, " + ", ".join(f"{n} binary" for n in names[1:]))
 
 
-def _counted_pairs(blocks: DataFrame, totals: np.ndarray, unigram: np.ndarray) -> DataFrame:
+def _counted_pairs(blocks: DataFrame, vocabulary: _Vocabulary, chances: np.ndarray, size: float) -> DataFrame:
     """Partial sums from every block, told apart by ``kind``.
 
     ``document``: per document, its seen pairs by count (``r1`` and up), the sum of log10 of larger
-    counts (``more``) and of log10 of the context totals (``rest``). ``context``: per context, its
-    pairs by count, the sum of larger counts, and the unigram probability of all words seen after
-    it. ``unseen``: per document and context (``at``), the number and unigram log10 of unseen pairs.
-    ``totals`` has the count of every context.
+    counts (``more``), its tokens, those known from training, and over all tokens the sums of log10 of
+    the count plus 0.1 (``base``) and plus 0.5 (``rest``). A text's contexts are its tokens with the start for
+    the end, and both are as frequent, so ``rest`` also sums over the contexts. ``context``: per context, its
+    pairs by count, the sum of larger counts, and the single-word probability of all words seen after
+    it (``rest``). ``unseen``: per document and context (``at``), the number of unseen pairs (``r1``) and the sum of
+    log10 of their words' own probabilities (``rest``).
+    ``chances`` has the probability of an unknown word and of words with the counts that are discounted;
+    that of other words is their count divided by ``size``.
     """
-    def rows(kind: str, key: np.ndarray, at: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
-        columns = columns + [np.zeros(len(key))] * (len(_CLASSES) + 2 - len(columns))
-        return pa.table([pa.array([kind] * len(key), pa.string()), pa.array(key.astype(np.int64)), pa.array(at.astype(np.int64)),
-                         *[pa.array(np.asarray(c, float)) for c in columns]], names)
+    def rows(kind: str, key: np.ndarray, at: np.ndarray | None = None, **sums: np.ndarray) -> pa.Table:
+        nothing = np.zeros(len(key))
+        return pa.table([pa.array([kind] * len(key), pa.string()), pa.array(key.view(np.int64)),
+                         pa.array(nothing.astype(np.int64) if at is None else at.view(np.int64)),
+                         *[pa.array(np.asarray(sums.get(c, nothing), float)) for c in names[3:]]], names)
 
     def run(table: pa.Table) -> pa.Table:
         parts = table.to_pylist()
-        pairs = [np.frombuffer(p["pairs"], "<u8") for p in parts]
+        before, word = (np.concatenate([np.frombuffer(p[c], "<u8") for p in parts]) for c in ("before", "word"))
         counts = [np.frombuffer(p["counts"], "<u4") for p in parts]
         at = [np.frombuffer(p["at"], "<u2") for p in parts]
         train = [np.frombuffer(p["train"], bool) for p in parts]
-        types, where = np.unique(np.concatenate(pairs), return_inverse=True)
+        _, first, where = np.unique(_joint(before, word), return_index=True, return_inverse=True)
+        before, word = before[first], word[first]
         learned = [np.add.reduceat(t[a].astype(np.int64), np.r_[0, np.cumsum(c[:-1], dtype=np.int64)]) for t, a, c in zip(train, at, counts)]
-        r = np.bincount(where, np.concatenate(learned), len(types))
-        types = types * np.uint64(_GATHER) & np.uint64((1 << _PAIR) - 1)
-        context, word = (types >> np.uint64(_SIDE)).astype(np.int64), (types & np.uint64((1 << _SIDE) - 1)).astype(np.int64)
-        larger, seen = r > _LARGEST_CLASS, r > 0
-        size = len(totals)
-        there = np.flatnonzero(np.bincount(context[seen], minlength=size))
-        sums = [np.bincount(context[seen], c[seen], size)[there] for c in
-                [*(r == k for k in range(1, _LARGEST_CLASS + 1)), r * larger, unigram[word]]]
-        out = [rows("context", there, np.zeros(len(there)), sums)]
-        log_r, log_total = np.where(larger, np.log10(np.maximum(r, 1)), 0.0), np.log10(totals + 0.5)[context]
-        log_word = np.log10(unigram[word])
-        ends = np.cumsum([0, *map(len, pairs)])
-        for k, part in enumerate(parts):  # every document is in one part
+        r = np.bincount(where, np.concatenate(learned), len(first)).astype(np.int64)
+        larger, seen, rare = r > _LARGEST_CLASS, r > 0, word >= _RARE
+
+        n = np.zeros(len(word))
+        n[~rare] = vocabulary.counts[word[~rare].astype(np.int64)]
+        _, same = np.unique(word[rare], return_inverse=True)
+        n[rare] = np.bincount(same, r[rare])[same]
+        own = np.where(n < len(chances), chances[np.minimum(n, len(chances) - 1).astype(np.int64)], n / size)
+
+        contexts, same = np.unique(before[seen], return_inverse=True)
+        out = [rows("context", contexts, **{c: np.bincount(same, r[seen] == k, len(contexts)) for k, c in enumerate(_CLASSES, 1)},
+                    more=np.bincount(same, (r * larger)[seen], len(contexts)), rest=np.bincount(same, own[seen], len(contexts)))]
+        log_r, log_own = np.where(larger, np.log10(np.maximum(r, 1)), 0.0), np.log10(own)
+        log_base, log_total, by_class = np.log10(n + 0.1), np.log10(n + 0.5), np.where(larger, 0, r)
+        start = 0
+        for part, count, doc in zip(parts, counts, at):  # every document is in one part
             ids = np.frombuffer(part["ids"], "<i8")
-            own = np.repeat(where[ends[k]:ends[k + 1]], counts[k])
-            known = seen[own]
-            type_, doc = own[known], at[k][known]
-            by_count = np.bincount(doc.astype(np.int64) * (_LARGEST_CLASS + 1) + np.where(larger[type_], 0, r[type_]).astype(np.int64),
-                                   minlength=len(ids) * (_LARGEST_CLASS + 1)).reshape(len(ids), -1)[:, 1:].astype(float)
-            out.append(rows("document", ids, np.zeros(len(ids)), [*by_count.T.copy(), np.bincount(doc, log_r[type_], len(ids)),
-                                                                  np.bincount(doc, log_total[type_], len(ids))]))
-            type_, doc = own[~known], at[k][~known].astype(np.int64)
-            if len(doc):
-                pair, group = np.unique(doc * size + context[type_], return_inverse=True)
-                out.append(rows("unseen", ids[pair // size], pair % size, [np.bincount(group).astype(float), np.bincount(group, log_word[type_])]))
+            type_, doc = np.repeat(where[start:start + len(count)], count), doc.astype(np.int64)
+            start += len(count)
+
+            def total(values: np.ndarray) -> np.ndarray:
+                return np.bincount(doc, values[type_], len(ids))
+
+            classes = np.bincount(doc * (_LARGEST_CLASS + 1) + by_class[type_], minlength=len(ids) * (_LARGEST_CLASS + 1))
+            out.append(rows("document", ids, **dict(zip(_CLASSES, classes.reshape(len(ids), -1)[:, 1:].T)), more=total(log_r),
+                            rest=total(log_total), tokens=np.bincount(doc, minlength=len(ids)), known=total(n > 0), base=total(log_base)))
+            unseen = ~seen[type_]
+            if unseen.any():
+                type_, doc = type_[unseen], doc[unseen]
+                places, place = np.unique(before[type_], return_inverse=True)
+                pair, same = np.unique(doc * len(places) + place, return_inverse=True)
+                out.append(rows("unseen", ids[pair // len(places)], places[pair % len(places)],
+                                r1=np.bincount(same), rest=np.bincount(same, log_own[type_])))
         return pa.concat_tables(out)
 
-    names = ["kind", "id", "at", *_CLASSES, "more", "rest"]
+    names = ["kind", "id", "at", *_CLASSES, "more", "rest", "tokens", "known", "base"]
     return blocks.groupBy("block").applyInArrow(run, "kind string, id long, at long, " + ", ".join(f"{c} double" for c in names[3:]))
 
 
-def _frequent_part(docs: DataFrame, vocabulary: _Vocabulary, unigram: np.ndarray, backoff: np.ndarray) -> DataFrame:
-    """Per document: what the vocabulary settles, and the other words it has (``rare``).
-
-    ``base`` sums log10(count + 0.1) over vocabulary words. ``score`` holds the tokens that always back
-    off: log10 of the context's weight, and of the token's own probability where it is in the vocabulary.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 1 << _ROW_BITS):
-            tokens, row, number, before = vocabulary.pairs(batch.column(1))
-            size, hot = batch.num_rows, number >= 0
-            count = np.bincount(row, minlength=size)
-            base = np.bincount(row[hot], np.log10(vocabulary.counts[number[hot]] + 0.1), size)
-            alone = hot & (before < 0)
-            score = np.bincount(row[alone], np.log10(unigram[number[alone]]), size).astype(float)
-            after = ~hot & (before >= 0)
-            score += np.bincount(row[after], np.log10(backoff[before[after]]), size)
-            rare = np.cumsum(np.r_[0, np.bincount(row[~hot], minlength=size)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(count), pa.array(np.bincount(row[hot], minlength=size)), pa.array(base.astype(float)), pa.array(score),
-                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~hot].view(np.int64)))],
-                ["id", "n_tokens", "n_known", "base", "score", "rare"])
-
-    return docs.select("id", "text").mapInArrow(
-        run, "id long, n_tokens long, n_known long, base double, score double, rare array<long>")
-
-
 def score_documents(docs: DataFrame, held_out: Column, *, id_column: str = "doc_id", text: str = "text",
-                    vocabulary_size: int = VOCABULARY, rows_per_block: int = 10_000) -> DataFrame:
+                    vocabulary_size: int = VOCABULARY, rows_per_block: int = 5_000) -> DataFrame:
     """Score every document by a model of the documents where ``held_out`` is false.
 
     Returns ``id_column``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training),
@@ -222,46 +208,38 @@ def score_documents(docs: DataFrame, held_out: Column, *, id_column: str = "doc_
     words = write_and_reopen(count_words(rows.where("train")), fresh_dir(spark, "word_counts"))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types"),
                       *[F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, LARGEST_DISCOUNTED + 2)]).first()
-    discount = [1.0, *good_turing({r: total[f"n{r}"] for r in range(1, LARGEST_DISCOUNTED + 2)})]
+    discount = good_turing({r: total[f"n{r}"] for r in range(1, LARGEST_DISCOUNTED + 2)})
     size = total["tokens"] + 0.5
-    freed = 0.5 + sum((1 - d) * r * total[f"n{r}"] for r, d in enumerate(discount) if r)
-    log_unknown = float(np.log10(freed / size))
+    freed = 0.5 + sum((1 - d) * r * total[f"n{r}"] for r, d in enumerate(discount, 1))
+    chances = np.array([freed, *[d * r for r, d in enumerate(discount, 1)]]) / size
 
     vocabulary = _Vocabulary(words.orderBy(F.desc("n"), "word").limit(vocabulary_size).collect())
-    factors = np.array(discount)[np.where(vocabulary.counts <= LARGEST_DISCOUNTED, vocabulary.counts, 0).astype(int)]
-    unigram = factors * vocabulary.counts / size
-
     blocks = _pair_blocks(rows, vocabulary, max(8, rows.count() // rows_per_block))
-    totals = np.r_[vocabulary.counts, float(rows.where("train").count())]
-    pairs = _counted_pairs(blocks, totals, unigram)
+    pairs = _counted_pairs(blocks, vocabulary, chances, size)
     path = fresh_dir(spark, "pair_counts")
     pairs.write.partitionBy("kind").parquet(path)
     pairs = spark.read.schema(pairs.schema).parquet(path)
-    sums = [F.sum(c).alias(c) for c in (*_CLASSES, "more", "rest")]
-    contexts = pairs.where("kind = 'context'").groupBy("id").agg(*sums).collect()
-    factor = [*good_turing({r: int(sum(c[f"r{r}"] for c in contexts)) for r in range(1, _LARGEST_CLASS + 1)}), 1.0]
-    backoff = np.ones(len(vocabulary.words) + 1)
-    for c in contexts:
-        kept = c["more"] + sum(d * r * c[f"r{r}"] for r, d in enumerate(factor, 1))
-        backoff[c["id"]] = (1 - kept / (totals[c["id"]] + 0.5)) / (1 - c["rest"])
-
-    parts = write_and_reopen(_frequent_part(rows, vocabulary, unigram, backoff), fresh_dir(spark, "frequent_words"))
-    known = F.col("n").isNotNull()
-    own = F.element_at(F.array(*[F.lit(d) for d in discount]), F.when(F.col("n") <= LARGEST_DISCOUNTED, F.col("n") + 1).otherwise(1).cast("int"))
-    rare = parts.select("id", F.explode("rare").alias("word")).join(words, "word", "left").select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), known.cast("long").alias("n_known"),
-        F.log10(F.coalesce("n", F.lit(0)) + 0.1).alias("base"),
-        F.when(known, F.log10(own * F.col("n") / size)).otherwise(log_unknown).alias("score"))
-    nothing = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base")]
-    logs = sum((F.col(f"r{r}") * float(np.log10(d * r)) for r, d in enumerate(factor, 1)), F.col("more"))
-    of_seen = pairs.where("kind = 'document'").select("id", *nothing, (logs - F.col("rest")).alias("score"))
-    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(np.log10(backoff))], "at long, weight double")
-    of_unseen = pairs.where("kind = 'unseen'").join(F.broadcast(weights), "at").select(
-        "id", *nothing, (F.col("r1") * F.col("weight") + F.col("r2")).alias("score"))
-    scored = (parts.drop("rare").unionByName(rare).unionByName(of_seen).unionByName(of_unseen)
-              .groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]))
+
+    contexts = pairs.where("kind = 'context'")
+    seen = contexts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _CLASSES]).first()
+    factor = [*good_turing({r: seen[c] for r, c in enumerate(_CLASSES, 1)}), 1.0]
+    count = sum((F.col(c) * r for r, c in enumerate(_CLASSES, 1)), F.col("more"))
+    kept = sum((F.col(c) * (r * d) for r, (c, d) in enumerate(zip(_CLASSES, factor), 1)), F.col("more"))
+    size_of = F.sum("count") + 0.5
+    # log10 of a context's backoff weight, times its count, which the documents' sums divide by
+    weights = contexts.select(F.col("id").alias("at"), count.alias("count"), kept.alias("kept"), "rest").groupBy("at").agg(
+        F.log10((size_of - F.sum("kept")) / (1 - F.sum("rest"))).alias("weight"))
+    unseen = pairs.where("kind = 'unseen'").select("id", "at", "r1", "rest")
+    frequent = unseen.where("at >= 0").join(F.broadcast(weights.where("at >= 0")), "at", "left")
+    others = unseen.where("at < 0").join(weights.where("at < 0"), "at", "left")
+    backed_off = frequent.unionByName(others).select(
+        "id", *[F.lit(0.0).alias(c) for c in ("tokens", "known", "base")],
+        (F.col("r1") * F.coalesce("weight", F.lit(float(np.log10(0.5)))) + F.col("rest")).alias("score"))
+    logs = sum((F.col(c) * float(np.log10(d * r)) for r, (c, d) in enumerate(zip(_CLASSES, factor), 1)), F.col("more"))
+    scored = (pairs.where("kind = 'document'").select("id", "tokens", "known", "base", (logs - F.col("rest")).alias("score"))
+              .unionByName(backed_off).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")]))
     log_base = float(np.log10(total["tokens"] + 0.1 * (total["types"] + 1)))
     flags = docs.select(F.col(id_column).cast("long").alias("id"), held_out.alias("held_out"))
     return scored.join(flags, "id").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(total["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * log_base).alias("base_score"), "score")
+        F.col("id").alias(id_column), "held_out", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+        F.lit(total["tokens"]).cast("long").alias("train_tokens"), (F.col("base") - F.col("tokens") * log_base).alias("base_score"), "score")

@@ -168,9 +168,10 @@ def test_local_search_empties_bins():
     assert sum(map(len, packing._improve(start, [3, 3, 3, 3, 2, 2, 2, 2], 10))) == 8
 
 
-def test_probabilities_match_a_plain_model(docs, rows, nothing):
+@pytest.mark.parametrize("frequent", [katz.VOCABULARY, 4, 0])
+def test_probabilities_match_a_plain_model(docs, rows, nothing, frequent):
     held = F.col("doc_id") % 2 == 0
-    got = {r.doc_id: r for r in katz.score_documents(docs, held).collect()}
+    got = {r.doc_id: r for r in katz.score_documents(docs, held, vocabulary_size=frequent).collect()}
     tokens = {i: [w.encode().lower() for w in words(text)] + [0] for i, text, *_ in rows}
     train = [t for i, t in tokens.items() if i % 2]
     single = collections.Counter(w for t in train for w in t)

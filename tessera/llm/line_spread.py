@@ -4,6 +4,9 @@ Each line hash gets a HyperLogLog sketch of the sites it occurs on; sketches mer
 line found on a third of all documents costs one small row per task. Sketches decide the clear
 cases. Lines whose estimate lies near the threshold are counted exactly.
 
+A long line is a passage that nobody writes twice by chance, so it counts as boilerplate as soon as a
+second document has it, on whatever site.
+
 The first occurrence of a boilerplate line (lowest document id, then position) stays, so a passage
 is never lost from the corpus and the oldest of several copied documents remains whole.
 """
@@ -15,20 +18,24 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import SPACE, has_word
+from tessera.llm.text import SPACE, count_words, has_word
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 
+#: Lines of at least so many words are passages.
+PASSAGE_WORDS = 50
+
 
 def line_table(docs: DataFrame, *, id_column: str, site: str, text: str) -> DataFrame:
-    """One row per line with a word: document ``id``, position ``pos``, hash ``line``, ``site``.
+    """One row per line with a word: document ``id``, position ``pos``, hash ``line``, ``site``, ``passage``.
 
-    Lines are compared without the white space around them. A NULL site counts as one site.
+    ``passage`` is true for lines of at least ``PASSAGE_WORDS`` words. Lines are compared without the white space around them. A NULL site counts as one site.
     """
     lines = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.col(site)).alias("site"),
                         F.posexplode(F.split(text, "\n")).alias("pos", "value"))
     return lines.where(has_word(F.col("value"))).select(
-        "id", "pos", F.xxhash64(F.btrim("value", F.lit(SPACE))).alias("line"), "site")
+        "id", "pos", F.xxhash64(F.btrim("value", F.lit(SPACE))).alias("line"), "site",
+        (count_words(F.col("value")) >= PASSAGE_WORDS).alias("passage"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log2_registers: int = 10) -> DataFrame:
@@ -51,9 +58,15 @@ def widespread_lines(lines: DataFrame, min_sites: int, log2_registers: int = 10)
         spread.join(exact, "line").select("line", F.col("exact").alias("n_sites"), "first"))
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines in more than one document, and where each came ``first``."""
+    return (lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.max("id").alias("last"))
+            .where(F.col("first.id") < F.col("last")).drop("last"))
+
+
 def remove_boilerplate_lines(docs: DataFrame, *, id_column: str = "doc_id", site: str = "source",
                              text: str = "text", min_sites: int = 5) -> DataFrame:
-    """``docs`` with repeated occurrences of widespread lines cut from ``text``.
+    """``docs`` with repeated occurrences of widespread lines and of passages cut from ``text``.
 
     Adds ``n_lines_removed`` (long). All rows and other columns stay; a text that loses every line
     becomes empty, a NULL text stays NULL, and untouched texts keep every character. Rows that
@@ -61,7 +74,8 @@ def remove_boilerplate_lines(docs: DataFrame, *, id_column: str = "doc_id", site
     """
     spark = docs.sparkSession
     lines = write_and_reopen(line_table(docs, id_column=id_column, site=site, text=text), fresh_dir(spark, "lines"))
-    wide = widespread_lines(lines, min_sites).select("line", "first")
+    wide = widespread_lines(lines.where("NOT passage"), min_sites).select("line", "first").unionByName(
+        repeated_lines(lines.where("passage")))
     removed = (lines.join(wide, "line").where(F.struct("id", "pos") != F.col("first"))
                .groupBy(F.col("id").alias("_removed_id")).agg(F.collect_set("pos").alias("_removed")))
     parts = F.split(text, "\n")

@@ -84,11 +84,21 @@ def test_boilerplate_keeps_the_first_occurrence(docs, rows, nothing):
     carriers = [i for i, text, *_ in rows if text and SHARED in text]
     for i, text, *_ in rows:
         removed = i in carriers[1:]
-        assert got[i].n_lines_removed == int(removed)
-        assert got[i].text == (text.replace(f"\n{SHARED}", "") if removed else text)
+        copied = i == 24  # its only line is a passage of the row before
+        assert got[i].n_lines_removed == int(removed or copied)
+        assert got[i].text == ("" if copied else text.replace(f"\n{SHARED}", "") if removed else text)
     assert line_spread.remove_boilerplate_lines(nothing).isEmpty()
 
 
+def test_passages_are_cut_from_the_second_document_on(spark):
+    passage, short = sentence(1, 50), sentence(2, 49)
+    made = [(i, f"{sentence(10 + i, 9)}\n{passage}\n{short}", source) for i, source in enumerate(["a", "a", "b"])]
+    made.append((3, f"{sentence(3, 50)}\n{sentence(3, 50)}", "a"))  # repeated in one document only
+    got = line_spread.remove_boilerplate_lines(spark.createDataFrame(made, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        i: text.replace(f"{passage}\n", "") if i in (1, 2) else text for i, text, _ in made}
+
+
 def test_sites_near_the_threshold_are_counted_exactly(spark):
     lines = spark.createDataFrame([(d, 0, line, d % sites) for line, sites in ((1, 4), (2, 5), (3, 6)) for d in range(20)],
                                   "id long, pos int, line long, site long")

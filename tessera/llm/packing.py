@@ -27,6 +27,8 @@ from tessera.sources.files import write_and_reopen
 SEQUENCE_TOKENS = 2048
 #: Closes every document.
 END_ID = 0
+#: This text is never split. Its id follows those of the vocabulary.
+WHOLE = "<|endoftext|>"
 #: How the vocabulary's texts are split before merging (from the vocabulary's own description).
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,7 +39,7 @@ def _encoding(path: str):
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={WHOLE: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS,
@@ -58,7 +60,7 @@ def token_pieces(docs: DataFrame, *, id_column: str = "doc_id", text: str = "tex
             for first in range(0, batch.num_rows, 256):
                 rows = []
                 for i in range(first, min(first + 256, batch.num_rows)):
-                    ids = np.array([*encoding.encode_ordinary(batch.column(1)[i].as_py() or ""), END_ID], "<u4")
+                    ids = np.array([*encoding.encode(batch.column(1)[i].as_py() or "", allowed_special="all"), END_ID], "<u4")
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         part = ids[a:b]

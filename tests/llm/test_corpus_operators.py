@@ -171,6 +171,16 @@ def test_packing_is_gapless_and_tight(docs, rows, nothing):
     assert packing.pack_documents(nothing).isEmpty()
 
 
+def test_texts_with_an_id_of_their_own_stay_whole(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n\n y", "<|endoftext"]  # made up for the test
+    got = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.ids for r in got} == {
+        i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+
+
 def test_local_search_empties_bins():
     lengths = [6, 6, 5, 5, 4, 4, 5, 5]  # fills four bins of ten only if the pairs are right
     assert len(packing.pack(lengths, 10)) == 4

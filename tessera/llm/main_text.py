@@ -3,7 +3,8 @@
 Every element of the page gets a density: its characters per tag, lowered the more of them stand in
 links. Menus and link lists score near zero, running text scores high. The element whose children's
 densities sum highest holds the article. The lowest density on the way from there up to the body is the
-threshold below which parts of that element are left out.
+threshold below which parts of that element are left out. Where no article element holds the text,
+sections beside it that are as dense as the page belong to the text too.
 
 Elements that can't be article text by their tag, role or class name (menus, forms, scripts, comment
 sections and the like) are taken out first.
@@ -199,6 +200,13 @@ def main_text(html: str | None) -> str:
             if found.tag in ("p", "li", "blockquote", "pre"):
                 found = found.parent or found
         above = above.parent
+    if above.tag not in ("article", "main"):
+        inner = found
+        while (outer := inner.parent) is not None:
+            if any(isinstance(c, _Node) and c is not inner and not c.skipped and c.tag in BLOCKS and c.chars
+                   and c.density >= tree.root.density for c in outer.children):
+                found = outer
+            inner = outer
     # a title usually stands beside the text, not in it
     while found.parent is not None and not _has_title(found) and any(
             isinstance(c, _Node) and not c.skipped and _has_title(c) for c in found.parent.children):

@@ -231,6 +231,15 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", ""])
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_main_text_spans_sections(title, tag):
+    first, second = ([f"Sentence {i} of the {part} part goes on for a while." for i in range(n)] for part, n in (("first", 5), ("second", 4)))
+    sections = [f"<{tag}>{head}{''.join(f'<p>{line}</p>' for line in lines)}</{tag}>" for head, lines in ((title, first), ("<h2>Then</h2>", second))]
+    page = f"<body><ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul>{''.join(sections)}<div><a href=/b>Terms</a></div></body>"
+    assert main_text.main_text(page) == "\n".join(["Title"] * bool(title) + first + ["Then"] + second)
+
+
 def test_language_and_rejection(spark, nothing):
     made = [(i, " ".join(("der und die ich".split() if i % 2 else "the and with of".split())[(i + k) % 4] for k in range(9)),
              "de" if i % 2 else "en") for i in range(120)]

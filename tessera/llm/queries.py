@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.centroids import cluster_vectors
 from tessera.llm.fingerprints import fingerprint_edits
 from tessera.llm.katz import score_documents
 from tessera.llm.language_id import identify_language, train_language_model
 from tessera.llm.line_spread import remove_boilerplate_lines
 from tessera.llm.main_text import extract_main_text
+from tessera.llm.manifest import prove_rows, row_digest
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicate_groups
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.toxicity import learn_lexicon, score_toxicity
+from tessera.llm.warc import archive_pages, read_archives
 from tessera.sources.tables import read_table
 
 
@@ -78,3 +81,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether each still proves to be part of it.
+
+    In half of the documents, the line breaks are taken away before the check, as a copying tool might do,
+    so that those which had any fail.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.when(held_out(2), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    return prove_rows(docs, F.col("source"), "doc_id", row_digest([*about, F.col("text")]), row_digest([*about, changed]))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pages as web archives, equal pages once, and list what reading the archives gives."""
+    return read_archives(archive_pages(read_table(spark, data_dir, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding vector."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))

@@ -162,7 +162,9 @@ def vector_rows(n=400):
 
 def plain_clusters(rows, k=16):
     rows = [r for r in rows if r[1] and len(r[1]) == 64 and all(x is not None and math.isfinite(x) for x in r[1])]
-    vectors = np.array([[math.floor(64 * x) for x in r[1]] for r in rows])
+    vectors = np.array([[math.floor(64 * x) for x in r[1]] for r in rows]).reshape(len(rows), 64)
+    if not rows:
+        return []
     order = sorted(range(len(rows)), key=lambda i: (rows[i][0] is None, sha256(f"1:{rows[i][0]}"), vectors[i].tolist()))
     middles = vectors[order[:k]].copy()
     for last in (False, False, False, True):

@@ -38,3 +38,8 @@ def weekday_monday0(c: Column) -> Column:
 
 def is_weekend(c: Column) -> Column:
     return F.weekday(c) >= 5
+
+
+def hour_start(c: Column) -> Column:
+    """The first instant of the hour of a timestamp without zone, whatever the session's time zone."""
+    return F.to_date(c).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c))

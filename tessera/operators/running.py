@@ -15,6 +15,7 @@ from tessera.operators.ordered import ordered_positions
 
 # Money is summed as a wide decimal so totals do not depend on summation order or partitioning.
 MONEY = "decimal(38,10)"
+_LARGE = 1e18
 
 
 def exact_sum(c: Column) -> Column:
@@ -22,6 +23,19 @@ def exact_sum(c: Column) -> Column:
     return F.sum(c.cast(MONEY)).cast("double")
 
 
+def amount_sums(c: Column, name: str) -> list[Column]:
+    """Two sums that can be added up in any order and give :func:`total_amount`: ``{name}`` is exact, and
+    ``{name}_rest`` has the amounts that no decimal holds (infinite ones, or of ``_LARGE`` and more)."""
+    usual = F.abs(c) < _LARGE
+    return [F.sum(F.when(usual, c.cast(MONEY))).alias(name), F.sum(F.when(~usual, c)).alias(f"{name}_rest")]
+
+
+def total_amount(name: str) -> Column:
+    """The double that both sums of :func:`amount_sums` make, NULL if there were no amounts."""
+    exact, rest = F.col(name).cast("double"), F.col(f"{name}_rest")
+    return F.coalesce(exact + rest, exact, rest)
+
+
 def running_total(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                   value: str, *, pos_name: str, run_name: str, total_name: str | None = None,
                   **kw) -> DataFrame:

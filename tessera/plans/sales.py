@@ -262,14 +262,13 @@ def report_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
 
 def sales_report_snapshots(spark: SparkSession, data_dir: str, run_id: str | None = None,
                            store_root: str | None = None) -> DataFrame:
-    """Write this run's KPI report into an append-only snapshot store under ``run_id`` and
-    return the stored rows of that run. Earlier runs stay as they are; rerunning a run id
-    supersedes only that run. Without ``store_root``, all runs over one ``data_dir`` share a store
+    """Store this run's KPI report under ``run_id`` and return the stored rows of that run.
+    Earlier runs stay as they are; a repeated run replaces only itself. Without ``store_root``, all runs over one ``data_dir`` share a store
     below the shared folder (see :func:`report_store`)."""
     run_id = run_id or run_stamp()
     store = SnapshotStore(spark, store_root) if store_root else report_store(spark, data_dir)
     store.write(sales_kpi_report(spark, data_dir), run_id)
-    return (store.read(REPORT_SCHEMA).where(F.col("run_id") == run_id)
+    return (store.read(REPORT_SCHEMA, since=run_id).where(F.col("run_id") == run_id)
             .select("run_id", "section", "key", "value", "rank"))
 
 

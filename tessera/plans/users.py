@@ -4,10 +4,11 @@ types that top-level fields carry."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import email_shape_ok
+from tessera.operators.runs import merge_runs
 from tessera.operators.validate import (ObjectSpec, as_boolean, as_integer, as_iso_date,
                                         as_number, as_text, as_text_list, split_valid,
                                         validate_records)
@@ -75,6 +76,32 @@ def user_valid_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.sum("n").alias("records"), (F.sum("score") / F.sum("n")).alias("mean_score"))
 
 
+def profile_versions(records: DataFrame, **kw) -> DataFrame:
+    """Dated versions of each user's country and tier from valid ``records`` (``page_id, record_index, fetched_at, id, country, tier``).
+
+    A version begins with a user's first record and wherever country or tier differ from the record before.
+    Of several records fetched at once, the one with the highest page and place counts. Records without a
+    date can't be placed in time and are left out.
+    """
+    dated = records.where(F.col("fetched_at").isNotNull()).groupBy("id", F.col("fetched_at").alias("valid_from")).agg(
+        F.max_by(F.struct("country", "tier"), F.struct("page_id", "record_index")).alias("profile"))
+    spells = merge_runs(dated, ["id"], "valid_from", lambda before: ~before["profile"].eqNullSafe(F.col("profile")),
+                        {"valid_from": F.min("valid_from"), "profile": F.any_value("profile")}, **kw)
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    valid_to = F.lead("valid_from").over(in_order)
+    return spells.select("id", F.row_number().over(in_order).alias("version"), "profile.country", "profile.tier",
+                         "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each user's country and tier over all fetched pages, from the valid records."""
+    records, _ = page_records(read_table(spark, data_dir, "api_users"), "body", ["page_id", "fetched_at"])
+    checked = validate_records(records, "record", USER_SPEC, ["page_id", "record_index", "fetched_at"])
+    valid = checked.select("page_id", "record_index", "fetched_at", "typed", "valid")
+    valid = write_and_reopen(valid, fresh_dir(spark, "user_history")).where("valid")
+    return profile_versions(valid.select("page_id", "record_index", "fetched_at", "typed.id", "typed.profile.country", "typed.profile.tier"))
+
+
 def user_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validated_users(spark, data_dir)
     # inline_outer plus a filter on its output: with plain inline the optimizer would push an

@@ -164,32 +164,46 @@ def exact_quantiles(df: DataFrame, group_by: Sequence[str], value: str,
     counted = (df.where(F.col(value).isNotNull() & ~F.isnan(v))
                .groupBy(*group_by, F.col(value).cast("double").alias("_qv"))
                .agg(F.count(F.lit(1)).alias("_qw")))
-    pos = ordered_positions(counted, group_by, [F.col("_qv")], {"w": F.col("_qw")},
-                            prefix="_q_", num_ranges=num_ranges, small=small)
-    n = F.col("_q_total_w")
-    end = F.col("_q_run_w")          # rows with value <= this one
-    start = end - F.col("_qw")       # rows with value < this one
-    covers = []
-    aggs = []
-    for name, q in probs.items():
-        r = (n - 1) * F.lit(float(q))
-        lo, hi = F.floor(r), F.ceil(r)
-        c_lo = (start <= lo) & (lo < end)
-        c_hi = (start <= hi) & (hi < end)
-        covers += [c_lo, c_hi]
-        aggs += [F.max(F.when(c_lo, F.col("_qv"))).alias(f"_lo_{name}"),
-                 F.max(F.when(c_hi, F.col("_qv"))).alias(f"_hi_{name}"),
-                 F.max(r).alias(f"_at_{name}")]
-    keep = covers[0]
-    for c in covers[1:]:
-        keep = keep | c
-    picked = (pos.where(keep)
-              .groupBy(*group_by)
-              .agg(F.max(n).alias(count_name), *aggs))
-    cols = [F.col(g) for g in group_by] + [F.col(count_name)]
-    for name in probs:
-        low, high, at = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_at_{name}")
-        # weighted as ``percentile`` does it, so that the last digits agree
-        between = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
-        cols.append(F.when(low == high, low).otherwise(between).alias(name))
+    found = weighted_quantiles(counted, group_by, "_qv", ["_qw"], probs, num_ranges=num_ranges, small=small)
+    return found.select(*group_by, F.col("_qw").alias(count_name), *[F.col(f"{name}_qw").alias(name) for name in probs])
+
+
+def weighted_quantiles(counted: DataFrame, group_by: Sequence[str], value: str, weights: Sequence[str],
+                       probs: Mapping[str, float], *, num_ranges: int | None = None, small: bool | None = None) -> DataFrame:
+    """Exact quantiles as in :func:`exact_quantiles`, from counted values, for several counts at once.
+
+    ``counted`` has one row per group and ``value`` with its number of rows in each of the columns
+    ``weights``, so that overlapping parts of the data share one ordered pass. Returns, per group, the sum
+    of each weight under its name, and ``{quantile}{weight}`` per entry of ``probs``.
+    """
+    v = F.col(value)
+    if num_ranges is None and (is_small(counted) if small is None else small):
+        at = [float(q) for q in probs.values()]
+        found = counted.groupBy(*group_by).agg(*[F.sum(w).alias(w) for w in weights],
+                                               *[F.percentile(v, at, F.col(w)).alias(f"_pq{w}") for w in weights])
+        return found.select(*group_by, *weights, *[F.col(f"_pq{w}")[i].alias(f"{name}{w}") for w in weights for i, name in enumerate(probs)])
+    pos = ordered_positions(counted, group_by, [v], {w: F.col(w) for w in weights}, prefix="_q_", num_ranges=num_ranges, small=small)
+    keep, aggs = F.lit(False), []
+    for w in weights:
+        n = F.col(f"_q_total_{w}")
+        end = F.col(f"_q_run_{w}")  # rows with a value up to this one
+        start = end - F.col(w)      # rows with a smaller value
+        aggs.append(F.max(n).alias(w))
+        for name, q in probs.items():
+            r = (n - 1) * F.lit(float(q))
+            lo, hi = F.floor(r), F.ceil(r)
+            c_lo = (start <= lo) & (lo < end)
+            c_hi = (start <= hi) & (hi < end)
+            keep = keep | c_lo | c_hi
+            aggs += [F.max(F.when(c_lo, v)).alias(f"_lo_{name}{w}"),
+                     F.max(F.when(c_hi, v)).alias(f"_hi_{name}{w}"),
+                     F.max(r).alias(f"_at_{name}{w}")]
+    picked = pos.where(keep).groupBy(*group_by).agg(*aggs)
+    cols = [F.col(g) for g in group_by] + [F.col(w) for w in weights]
+    for w in weights:
+        for name in probs:
+            low, high, at = F.col(f"_lo_{name}{w}"), F.col(f"_hi_{name}{w}"), F.col(f"_at_{name}{w}")
+            # weighted as ``percentile`` does it, so that the last digits agree
+            between = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
+            cols.append(F.when(low == high, low).otherwise(between).alias(f"{name}{w}"))
     return picked.select(*cols)

@@ -212,21 +212,27 @@ def kpi_report(cleaned: DataFrame, top_n: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.avg("amount").alias("_avg"),
         F.grouping_id().alias("_gid"))
+    return report_rows(g, [], top_n)
+
+
+def report_rows(totals: DataFrame, runs: list[str], top_n: int = 5) -> DataFrame:
+    """The report's rows for each value of the columns ``runs``, from ``_sum``, ``_rows`` and ``_avg`` per
+    ``category`` (``_gid`` 1), per ``region`` (2) and over all (3)."""
     # grouping_id bits: category is the high bit, region the low bit
-    total = g.where(F.col("_gid") == 3)
-    kpis = total.select(F.inline(F.array(
+    total = totals.where(F.col("_gid") == 3)
+    kpis = total.select(*runs, F.inline(F.array(
         F.struct(F.lit("total_revenue").alias("key"),
                  trunc_to_long(F.col("_sum")).cast("double").alias("value")),
         F.struct(F.lit("orders").alias("key"), F.col("_rows").cast("double").alias("value")),
         F.struct(F.lit("avg_amount").alias("key"), round_half_even(F.col("_avg"), 1).alias("value"))
-    ))).select(F.lit("kpi").alias("section"), "key", "value", F.lit(None).cast("int").alias("rank"))
-    by = (g.where(F.col("_gid") != 3)
-          .select(F.when(F.col("_gid") == 1, "category").otherwise("region").alias("section"),
+    ))).select(*runs, F.lit("kpi").alias("section"), "key", "value", F.lit(None).cast("int").alias("rank"))
+    by = (totals.where(F.col("_gid") != 3)
+          .select(*runs, F.when(F.col("_gid") == 1, "category").otherwise("region").alias("section"),
                   F.when(F.col("_gid") == 1, F.col("category")).otherwise(F.col("region")).alias("key"),
                   F.col("_sum").cast("double").alias("value")))
     # one row per category or region; ranked range by range if there are ever many of them
-    ranked = ordered_positions(by, ["section"], [F.col("value").isNull(), -F.col("value"),
-                                                 F.col("key")], prefix="_r_")
+    ranked = ordered_positions(by, [*runs, "section"], [F.col("value").isNull(), -F.col("value"),
+                                                        F.col("key")], prefix="_r_")
     ranked = (ranked.withColumn("rank", F.col("_r_pos").cast("int")).drop("_r_pos", "_r_count")
               .where((F.col("section") == "region") | (F.col("rank") <= top_n)))
     return kpis.unionByName(ranked)

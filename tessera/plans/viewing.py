@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import is_weekend, parse_short_year_pivot, weekday_monday0
 from tessera.functions.text import prefix_before, unicode_trim
 from tessera.operators.compare import key_set_diff
+from tessera.operators.overlap import most_overlapping
 from tessera.operators.stats import chi2_goodness_of_fit, sorted_value_list, welch_ttest
 from tessera.plans.events import weekday_counts
 from tessera.session import fresh_dir
@@ -271,3 +272,22 @@ def viewing_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("views").cast("double").alias("value"))
     report = cls.unionByName(kpi).unionByName(shows).unionByName(weekdays).unionByName(tt).unionByName(chi)
     return write_and_reopen(report, f"{root}/summary")
+
+
+def viewing_related_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every show, the ten shows whose audience overlaps most with its own, to base recommendations on."""
+    seen = read_table(spark, data_dir, "view_history").select("profile_id", show_key(F.coalesce("title", F.lit(""))).alias("show_key"))
+    return most_overlapping(seen.where("show_key != ''"), "profile_id", "show_key",
+                            names=("rank", "related_show", "common_viewers", "similarity"))
+
+
+VIEWING_RELATED_SHOWS_SQL = "WITH " + VIEWING_CLASSES_CTE + """,
+seen AS (SELECT DISTINCT profile_id, show_key FROM classes WHERE show_key <> ''),
+sizes AS (SELECT show_key, count(*) AS viewers FROM seen GROUP BY ALL),
+pairs AS (SELECT a.show_key, b.show_key AS related_show, count(*) AS common_viewers
+      FROM seen a JOIN seen b ON a.profile_id = b.profile_id AND a.show_key <> b.show_key GROUP BY ALL HAVING count(*) >= 2),
+rated AS (SELECT pairs.*, common_viewers / (a.viewers + b.viewers - common_viewers) AS similarity
+      FROM pairs JOIN sizes a ON a.show_key = pairs.show_key JOIN sizes b ON b.show_key = pairs.related_show),
+best AS (SELECT *, row_number() OVER (PARTITION BY show_key ORDER BY similarity DESC, common_viewers DESC, related_show) AS rank FROM rated)
+SELECT show_key, rank::INTEGER AS rank, related_show, common_viewers::BIGINT AS common_viewers, similarity FROM best WHERE rank <= 10
+"""

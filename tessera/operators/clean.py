@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import clip, round_half_even
 from tessera.functions.text import decimal_text_to_double
 from tessera.operators.ordered import exact_quantiles
+from tessera.operators.relational import broadcast_if_small
+from tessera.session import fresh_dir
+from tessera.sources.files import write_and_reopen
 
 
 def coerce_decimal_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -23,13 +26,14 @@ def impute_group_median(df: DataFrame, value: str, group_by: Sequence[str], *,
                         small: bool | None = None) -> DataFrame:
     """Replace NULL ``value`` with the exact interpolated median of its group's non-NULL values.
 
-    The median table has one row per group and comes out of a shuffle, so adaptive execution
-    measures it before planning the join and broadcasts it only when it is small; otherwise the
-    join is shuffled. Rows whose group has no values stay NULL, and the row count never changes.
+    The median table has one row per group. It is stored and, if its size allows, sent to the rows, so
+    that they are not shuffled by a handful of groups. Rows whose group has no values stay NULL, and the
+    row count never changes.
     """
     med = exact_quantiles(df, group_by, value, {"_median": 0.5}, count_name="_mn").drop("_mn")
     keys = [f"_mk{i}" for i in range(len(group_by))]
     med = med.select(*[F.col(g).alias(k) for g, k in zip(group_by, keys)], "_median")
+    med = broadcast_if_small(write_and_reopen(med, fresh_dir(df.sparkSession, "group_medians")))
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group_by, keys)]
     out = df.join(med, on=cond, how="left")
     return out.withColumn(value, F.coalesce(F.col(value), F.col("_median"))).drop(*keys, "_median")

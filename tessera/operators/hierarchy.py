@@ -1,7 +1,7 @@
 """Walking trees stored as adjacency lists ``(id, parent_id)``.
 
 The walk is a breadth-first loop of joins between the current frontier and the child table.
-Every level is checkpointed to the shared folder, so lineage (and
+Every level is worked out once and stored in the shared folder, so lineage (and
 the cost of recomputation after a lost executor) stays bounded however deep the tree is.
 Rows under a missing parent or inside a cycle are never reached from a root and are left out.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import fresh_dir
+from tessera.sources.files import write_and_reopen
 
 
 def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, label_col: str, *,
@@ -19,13 +20,12 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, label_col: str, *
                ) -> DataFrame:
     """Depth (roots 0) and label path from the root for every node reachable from a root
     (a node whose parent is NULL). Returns ``(id, depth, path)``."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = fresh_dir(nodes.sparkSession, "tree_levels")
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
                          F.col(label_col).alias("_label"))
     frontier = edges.where(F.col("_parent").isNull()).select(
         "_id", F.lit(0).alias("depth"), F.col("_label").alias("path"))
-    frontier = frontier.checkpoint()
+    frontier = write_and_reopen(frontier, f"{folder}/level0")
     levels = [frontier]
     depth = 0
     while True:
@@ -36,9 +36,8 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, label_col: str, *
                      F.col("_parent") == F.col("_pid"), "inner")
                .select("_id", (F.col("depth") + 1).alias("depth"),
                        F.concat(F.col("path"), F.lit(sep), F.col("_label")).alias("path")))
-        # each level is checkpointed (reliably, to the shared folder): the next join reads it
-        # and the final union reads every level, so none is recomputed from lineage
-        nxt = nxt.checkpoint()
+        # the next join and the final union read the stored level
+        nxt = write_and_reopen(nxt, f"{folder}/level{depth + 1}")
         if nxt.isEmpty():
             break
         levels.append(nxt)

@@ -14,7 +14,7 @@ from tessera.operators.hierarchy import tree_paths
 from tessera.operators.integrity import (cascade_delete, check_violations, duplicate_keys,
                                          missing_references, unique_violations, with_identity)
 from tessera.operators.ordered import ordered_positions
-from tessera.operators.relational import unique_lookup
+from tessera.operators.relational import broadcast_if_small, unique_lookup
 from tessera.operators.running import trailing_frame
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen, write_parquet
@@ -211,10 +211,13 @@ WHERE gpa * (SELECT count(gpa) FROM students) > (SELECT sum(gpa) FROM students)
 
 
 def students_above_major_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students above the mean of their major. The few means are stored and sent to the students, who so
+    are not shuffled by major."""
     s = _t(spark, data_dir, "students")
     per = (s.where(F.col("major").isNotNull()).groupBy(F.col("major").alias("_m"))
            .agg(F.sum("gpa").alias("_sum"), F.count("gpa").alias("_n")))
-    return (s.join(per, F.col("major") == F.col("_m"), "inner")
+    means = broadcast_if_small(write_and_reopen(per, fresh_dir(spark, "major_means")))
+    return (s.join(means, F.col("major") == F.col("_m"), "inner")
             .where(F.col("gpa") * F.col("_n") > F.col("_sum"))
             .select("student_id", "major", "gpa",
                     (F.col("_sum").cast("double") / F.col("_n")).alias("major_avg")))

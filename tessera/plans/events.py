@@ -78,16 +78,17 @@ FROM l FULL OUTER JOIN r ON l.event_type IS NOT DISTINCT FROM r.event_type
 
 def event_summary_sql_on_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the events as one headered CSV data set, then run the flagship summary as SQL
-    over that file with a declared schema (no inference pass), plus the file's row count."""
-    from tessera.sources.files import read_csv_typed, write_csv
+    over that file with a declared schema (no inference pass), plus the row count of the raw file."""
+    from tessera.sources.files import read_csv_text, read_csv_typed, write_csv
 
     path = fresh_dir(spark, "events_csv")
     write_csv(read_table(spark, data_dir, "shop_events"), path, mode="errorifexists")
     view = f"shop_events_csv_{abs(hash(path)) % 10**9}"
     read_csv_typed(spark, path, SHOP_EVENTS_SCHEMA).createOrReplaceTempView(view)
+    read_csv_text(spark, path).createOrReplaceTempView(f"{view}_raw")
     return spark.sql(f"""
         SELECT event_type, count(*) AS cnt, avg(amount) AS avg_amount,
-               (SELECT count(*) FROM {view}) AS file_rows
+               (SELECT count(*) FROM {view}_raw) AS file_rows
         FROM {view} WHERE amount > 0
         GROUP BY event_type""")
 

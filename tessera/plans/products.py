@@ -44,13 +44,22 @@ FROM d GROUP BY product_id
 """
 
 
+def product_fetch_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the retrying fetcher got for every product, from its log: the payload of the attempt that
+    succeeded, or else the reason of the last failure. One product's failures leave the others alone."""
+    return fetch_outcomes(read_table(spark, data_dir, "product_fetches")).select(
+        "product_id", "ok", "attempts", "reason", "payload")
+
+
 def product_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that never fetched, with their last reason; written as JSON only when any."""
+    """Products that never fetched, with their last reason; written as JSON only when any. The log is
+    aggregated once, into a stored list that the JSON and the result are read from."""
     dead = (fetch_outcomes(read_table(spark, data_dir, "product_fetches"))
             .where(~F.col("ok")).select("product_id", "attempts", "reason"))
-    path = fresh_dir(spark, "product_dead_letters")
-    write_json_if_any(dead, path)
-    return dead
+    root = fresh_dir(spark, "product_dead_letters")
+    stored = write_and_reopen(dead, f"{root}/listed")
+    write_json_if_any(stored, f"{root}/json")
+    return stored
 
 
 PRODUCT_DEAD_LETTERS_SQL = """
@@ -104,8 +113,9 @@ def load_products(outcomes: DataFrame, root: str) -> DataFrame:
 
 
 def product_fetch_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = fetch_outcomes(read_table(spark, data_dir, "product_fetches"))
-    return load_products(outcomes, fresh_dir(spark, "product_etl")).select(
+    root = fresh_dir(spark, "product_etl")
+    outcomes = write_and_reopen(fetch_outcomes(read_table(spark, data_dir, "product_fetches")), f"{root}/outcomes")
+    return load_products(outcomes, root).select(
         "total", "fetch_failed", "valid", "invalid", "rows_saved")
 
 

@@ -24,8 +24,10 @@ from tessera.operators.stats import full_grid
 from tessera.session import fresh_dir, shared_root
 from tessera.sources.files import write_and_reopen, write_parquet
 from tessera.sources.snapshots import SnapshotStore
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, session_key, table_version
 
+#: The stored cleaned feed and the version of the feed it was made from, per application and data folder.
+_CLEANED: dict[tuple[str, str], tuple[str, DataFrame]] = {}
 CLEAN_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price",
                  "discount", "amount"]
 REPORT_SCHEMA = T.StructType([
@@ -66,12 +68,25 @@ def clean_sales(spark: SparkSession, raw: DataFrame, job: str = "sales_clean") -
     return write_and_reopen(clean_sales_frame(raw), fresh_dir(spark, job))
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sales(spark, read_table(spark, data_dir, "sales_feed"))
+def sales_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the whole feed and store it. Reports over the same feed read this table."""
+    version = table_version(spark, data_dir, "sales_feed")
+    cleaned = clean_sales(spark, read_table(spark, data_dir, "sales_feed"))
+    _CLEANED[session_key(spark, data_dir)] = version, cleaned
+    return cleaned
 
 
-def sales_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaned(spark, data_dir)
+def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cleaned feed: cleaned on first use in an application, and again once the feed's files change."""
+    version, cleaned = _CLEANED.get(session_key(spark, data_dir), ("", None))
+    if cleaned is not None and version == table_version(spark, data_dir, "sales_feed"):
+        return cleaned
+    return sales_cleaning(spark, data_dir)
+
+
+def _or_stored(cleaned: DataFrame | None, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table that a report was given, or else the stored one."""
+    return cleaned_sales(spark, data_dir) if cleaned is None else cleaned
 
 
 # The cleaning chain stated in SQL, shared by the checks of every report over cleaned rows.
@@ -113,9 +128,9 @@ cleaned AS (
 SALES_CLEANING_SQL = "WITH " + SALES_CLEANED_CTE + " SELECT * FROM cleaned"
 
 
-def sales_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_category_summary(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Count, mean, exact median and total amount per category (1 decimal, halves to even)."""
-    c = _cleaned(spark, data_dir).where(F.col("category").isNotNull())
+    c = _or_stored(cleaned, spark, data_dir).where(F.col("category").isNotNull())
     base = c.groupBy("category").agg(
         F.count("amount").alias("orders"),
         F.avg("amount").alias("_mean"),
@@ -138,9 +153,9 @@ FROM cleaned WHERE category IS NOT NULL GROUP BY category ORDER BY total_amount
 """
 
 
-def sales_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_region_pivot(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Region x category amount totals over the full grid, empty cells 0."""
-    totals = _cleaned(spark, data_dir).groupBy("region", "category").agg(
+    totals = _or_stored(cleaned, spark, data_dir).groupBy("region", "category").agg(
         exact_sum(F.col("amount")).alias("total_amount"))
     return full_grid(totals, "region", "category", "total_amount", F.lit(0.0))
 
@@ -153,13 +168,13 @@ FROM r CROSS JOIN k LEFT JOIN s ON s.region IS NOT DISTINCT FROM r.region AND s.
 """
 
 
-def sales_manager_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_manager_enrichment(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Attach regional managers (exact region text) to cleaned rows and audit the join.
 
     The lookup is loaded as its own stored table and broadcast only after a size check; the
     enriched rows are written with the manager column and the audit counts read from them.
     """
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _or_stored(cleaned, spark, data_dir)
     root = fresh_dir(spark, "sales_enriched")
     managers = write_and_reopen(
         read_table(spark, data_dir, "region_managers").select("region", "manager"),
@@ -189,9 +204,10 @@ def _quality(df: DataFrame, stage: str) -> DataFrame:
         F.lit(stage).alias("stage"), "missing_region", "missing_price", "max_price", "max_quantity")
 
 
-def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cleaning_audit(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     raw = read_table(spark, data_dir, "sales_feed")
-    return _quality(coerce_sales(raw), "before").unionByName(_quality(clean_sales(spark, raw), "after"))
+    return _quality(coerce_sales(raw), "before").unionByName(
+        _quality(_or_stored(cleaned, spark, data_dir), "after"))
 
 
 SALES_CLEANING_AUDIT_SQL = "WITH " + SALES_CLEANED_CTE + """
@@ -238,8 +254,8 @@ def report_rows(totals: DataFrame, runs: list[str], top_n: int = 5) -> DataFrame
     return kpis.unionByName(ranked)
 
 
-def sales_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_report(_cleaned(spark, data_dir))
+def sales_kpi_report(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return kpi_report(_or_stored(cleaned, spark, data_dir))
 
 
 SALES_KPI_REPORT_SQL = "WITH " + SALES_CLEANED_CTE + """,
@@ -327,9 +343,10 @@ WHERE numeric_price AND NOT TRY_CAST(unit_price AS DOUBLE) > 0 GROUP BY region
 """
 
 
-def sales_high_value_flag(spark: SparkSession, data_dir: str, threshold: float = 1_000_000) -> DataFrame:
+def sales_high_value_flag(spark: SparkSession, data_dir: str, threshold: float = 1_000_000,
+                          cleaned: DataFrame | None = None) -> DataFrame:
     """Flag cleaned sales above ``threshold`` and store the result as a new table version."""
-    flagged = _cleaned(spark, data_dir).select(
+    flagged = _or_stored(cleaned, spark, data_dir).select(
         "order_id", "amount",
         F.when(F.col("amount") > threshold, F.lit("high_value")).alias("flag"))
     return write_and_reopen(flagged, fresh_dir(spark, "sales_flagged"))

@@ -36,12 +36,6 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[app]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared root if unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused location below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"

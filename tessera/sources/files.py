@@ -24,11 +24,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("mode", "PERMISSIVE").schema(schema).csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with inferred types. Costs an extra pass over the input."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV; timestamps as ISO text, NULL as an empty field."""
     (df.write.mode(mode).option("header", True).option("escape", '"')

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -13,8 +15,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _app_id(spark: SparkSession) -> str:
-    return spark.conf.get("spark.app.id", None) or str(id(spark))
+def session_key(spark: SparkSession, path: str) -> tuple[str, str]:
+    """What identifies ``path`` among all that an application keeps in memory."""
+    return spark.conf.get("spark.app.id", None) or str(id(spark)), path.rstrip("/")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     every read. After changing a table's columns in place, call :func:`forget_schemas`.
     """
     path = table_path(data_dir, name)
-    key = (_app_id(spark), path)
+    key = session_key(spark, path)
     schema = _SCHEMAS.get(key)
     if schema is None:
         df = spark.read.parquet(path)
@@ -39,6 +42,18 @@ def forget_schemas() -> None:
     _SCHEMAS.clear()
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the paths, sizes and times of a table's files, which changes whenever they do."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def read_table_with_origin(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with each row's stored position (``_origin_file``, ``_origin_row``).
 

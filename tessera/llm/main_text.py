@@ -6,8 +6,10 @@ densities sum highest holds the article. The lowest density on the way from ther
 threshold below which parts of that element are left out. Where no article element holds the text,
 sections beside it that are as dense as the page belong to the text too.
 
-Elements that can't be article text by their tag, role or class name (menus, forms, scripts, comment
-sections and the like) are taken out first.
+Elements that can't be article text by their tag or role (menus, forms, scripts and the like) are taken out
+first. So are those whose class names say so, unless such an element wraps the page's text: pages often
+carry names like ``with-sidebar`` on what surrounds everything. Reader comments go in any case. From an
+article element nothing else is left out, lines of links neither.
 """
 
 from __future__ import annotations
@@ -38,15 +40,20 @@ _CLOSED_BY |= {"tr": (frozenset(["tr"]), frozenset(["table"]))}
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer|"
     r"masthead|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social\w*|"
-    r"related|recommended|comments?|commentlist|disqus|replies|respond|pagination|pager|toolbar|widget\w*|search|skip|"
+    r"related|recommended|pagination|pager|toolbar|widget\w*|search|skip|"
     r"contentinfo|complementary|navigation|alert)(?:$|[\s_-])", re.I)
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|comment\w*list|disqus\w*|replies|respond)(?:$|[\s_-])", re.I)
+#: Class names that say what an element has or lacks, not what it is.
+_STATED = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without|is|show|hide)[_-]\S+", re.I)
+#: Elements of which a page's text has at least one, if the page has any.
+_LANDMARKS = frozenset(["article", "main", "h1"])
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "skipped")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "skipped", "furniture")
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: _Node | None, skipped: bool, furniture: bool = False):
+        self.tag, self.parent, self.skipped, self.furniture = tag, parent, skipped, furniture
         self.children: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -64,11 +71,11 @@ class _Tree(HTMLParser):
             return
         if tag in BLOCKS:
             self._end_implied(tag)
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        named = _STATED.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        skipped = (self.at.skipped or tag in SKIPPED or hidden or bool(named and tag not in ("article", "main") and _FURNITURE.search(named))
+        skipped = (self.at.skipped or tag in SKIPPED or hidden or bool(tag != "main" and _COMMENTS.search(named))
                    or tag == "header" and not self._within("article", "main"))
-        node = _Node(tag, self.at, skipped)
+        node = _Node(tag, self.at, skipped, tag not in ("article", "main") and bool(_FURNITURE.search(named)))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -120,6 +127,23 @@ def _in_order(root: _Node) -> list[_Node]:
     return out
 
 
+def _skip_furniture(root: _Node) -> None:
+    """Leave out the elements with names of page furniture, but none that wraps the text: more than half of the
+    page's characters and all of its landmarks."""
+    nodes = _in_order(root)
+    if not any(node.furniture for node in nodes):
+        return
+    holds = {id(node): [sum(len("".join(c.split())) for c in node.children if isinstance(c, str)), node.tag in _LANDMARKS] for node in nodes}
+    for node in reversed(nodes):
+        if node.parent is not None:
+            above, own = holds[id(node.parent)], holds[id(node)]
+            above[0], above[1] = above[0] + own[0], above[1] + own[1]
+    chars, landmarks = holds[id(root)]
+    for node in nodes:
+        own = holds[id(node)]
+        node.skipped = node.furniture and not (2 * own[0] > chars and own[1] == landmarks)
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Count characters, tags and their shares in links, then set every element's density."""
     for node in reversed(nodes):
@@ -141,7 +165,7 @@ def _measure(nodes: list[_Node]) -> None:
 
 
 def _blocks(root: _Node, threshold: float) -> list[str]:
-    """The text blocks below ``root`` in page order, without parts that are mostly links."""
+    """The text blocks below ``root`` in page order, without parts less dense than ``threshold`` that are mostly links."""
     out: list[str] = []
     line: list[str] = []
 
@@ -159,7 +183,7 @@ def _blocks(root: _Node, threshold: float) -> list[str]:
             line.append(item)
         elif item.tag == "br":
             line.append(" ")
-        elif not item.skipped and not (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and item.tag in BLOCKS):
+        elif not item.skipped and not (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and item.link_tags > 1 and item.tag in BLOCKS):
             block = item.tag in BLOCKS
             if block:
                 end()
@@ -181,6 +205,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_furniture(tree.root)
     nodes = _in_order(tree.root)
     _measure(nodes)
     best, found = -1.0, tree.root
@@ -196,6 +221,7 @@ def main_text(html: str | None) -> str:
         if above.tag in ("article", "main") or found.tag not in BLOCKS or found.tag in ("p", "li", "blockquote", "pre"):
             found = above if above.tag in BLOCKS else above.parent
             if above.tag in ("article", "main"):
+                threshold = 0.0  # all of it is text
                 break
             if found.tag in ("p", "li", "blockquote", "pre"):
                 found = found.parent or found

@@ -65,12 +65,14 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def remove_boilerplate_lines(docs: DataFrame, *, id_column: str = "doc_id", site: str = "source",
-                             text: str = "text", min_sites: int = 5) -> DataFrame:
+                             text: str = "text", min_sites: int = 5, copied_share: float = 1.0) -> DataFrame:
     """``docs`` with repeated occurrences of widespread lines and of passages cut from ``text``.
 
     Adds ``n_lines_removed`` (long). All rows and other columns stay; a text that loses every line
     becomes empty, a NULL text stays NULL, and untouched texts keep every character. Rows that
-    repeat an id are treated alike, so ids should be unique.
+    repeat an id are treated alike, so ids should be unique. Texts that would lose more than
+    ``copied_share`` of their characters are copies rather than carriers of boilerplate and stay
+    whole, for a search for near duplicates to decide on.
     """
     spark = docs.sparkSession
     lines = write_and_reopen(line_table(docs, id_column=id_column, site=site, text=text), fresh_dir(spark, "lines"))
@@ -83,6 +85,9 @@ def remove_boilerplate_lines(docs: DataFrame, *, id_column: str = "doc_id", site
     shorter = F.transform(F.array(F.struct(parts.alias("parts"), kept.alias("kept"))), lambda x: F.array_join(
         F.transform(x["kept"], lambda i: F.get(x["parts"], i)), "\n"))[0]
     joined = docs.join(removed, docs[id_column] == removed["_removed_id"], "left")
-    return joined.select(*[F.when(F.col("_removed").isNull(), docs[c]).otherwise(shorter).alias(c)
-                           if c == text else docs[c] for c in docs.columns],
+    if copied_share < 1:
+        whole = F.char_length(shorter) < (1 - copied_share) * F.char_length(text)
+        joined = joined.withColumn("_removed", F.when(~whole, F.col("_removed")))
+    return joined.select(*[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(shorter).alias(c)
+                           if c == text else F.col(c) for c in docs.columns],
                          F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_lines_removed"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.text import SPACE, count_characters, has_word, let, words
+from tessera.operators.relational import broadcast_if_small
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 
@@ -190,6 +191,11 @@ def learn_rules(labelled: DataFrame, good: str, features: Sequence[str] = RULE_F
     return rules
 
 
+def _judged(stats: DataFrame, rules: Sequence[Sequence[Condition]]) -> DataFrame:
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return stats.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, *, text: str = "text", id_column: str = "doc_id",
                   label: str = "quality", **learning) -> DataFrame:
     """Statistics and verdict for every document.
@@ -201,5 +207,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, text: str = "text", id_
     stats = write_and_reopen(text_statistics(docs, text, [id_column]), fresh_dir(docs.sparkSession, "quality_stats"))
     known = labels.where(F.col(id_column).isNotNull()).select(id_column, F.col(label).alias("_label"))
     rules = learn_rules(stats.join(known, id_column), "_label", id_column=id_column, **learning)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return stats.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return _judged(stats, rules)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, *, text: str = "text", id_column: str = "doc_id",
+                   label: str = "quality", **learning) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` would keep, with all their columns.
+
+    The rules are learned from the labelled documents alone. All documents are then judged and filtered
+    in one scan, so their texts are never shuffled.
+    """
+    known = labels.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("_labelled"), F.col(label).alias("_label"))
+    labelled = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text")).join(
+        broadcast_if_small(known), F.col("_id") == F.col("_labelled"))
+    rules = learn_rules(text_statistics(labelled, "_text", ["_id", "_label"]), "_label", id_column="_id", **learning)
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
+    judged = _judged(text_statistics(rows, "_text", ["_row"]), rules)
+    # as the output of a generator, the verdict is worked out once and not moved into the filter
+    return judged.select("_row", F.explode(F.array("kept")).alias("_kept")).where("_kept").select("_row.*")

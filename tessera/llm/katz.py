@@ -147,11 +147,12 @@ def _counted_pairs(blocks: DataFrame, vocabulary: _Vocabulary, chances: np.ndarr
                          *[pa.array(np.asarray(sums.get(c, nothing), float)) for c in names[3:]]], names)
 
     def run(table: pa.Table) -> pa.Table:
-        parts = table.to_pylist()
-        before, word = (np.concatenate([np.frombuffer(p[c], "<u8") for p in parts]) for c in ("before", "word"))
-        counts = [np.frombuffer(p["counts"], "<u4") for p in parts]
-        at = [np.frombuffer(p["at"], "<u2") for p in parts]
-        train = [np.frombuffer(p["train"], bool) for p in parts]
+        def parts(column: str, dtype: type | str) -> list[np.ndarray]:
+            """The arrays packed in a column, without copying them."""
+            return [np.frombuffer(packed.as_buffer(), dtype) for packed in table[column]]
+
+        before, word = (np.concatenate(parts(c, "<u8")) for c in ("before", "word"))
+        counts, at, train = parts("counts", "<u4"), parts("at", "<u2"), parts("train", bool)
         _, first, where = np.unique(_joint(before, word), return_index=True, return_inverse=True)
         before, word = before[first], word[first]
         learned = [np.add.reduceat(t[a].astype(np.int64), np.r_[0, np.cumsum(c[:-1], dtype=np.int64)]) for t, a, c in zip(train, at, counts)]
@@ -170,8 +171,7 @@ def _counted_pairs(blocks: DataFrame, vocabulary: _Vocabulary, chances: np.ndarr
         log_r, log_own = np.where(larger, np.log10(np.maximum(r, 1)), 0.0), np.log10(own)
         log_base, log_total, by_class = np.log10(n + 0.1), np.log10(n + 0.5), np.where(larger, 0, r)
         start = 0
-        for part, count, doc in zip(parts, counts, at):  # every document is in one part
-            ids = np.frombuffer(part["ids"], "<i8")
+        for ids, count, doc in zip(parts("ids", "<i8"), counts, at):  # every document is in one part
             type_, doc = np.repeat(where[start:start + len(count)], count), doc.astype(np.int64)
             start += len(count)
 

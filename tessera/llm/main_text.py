@@ -183,7 +183,8 @@ def _blocks(root: _Node, threshold: float) -> list[str]:
             line.append(item)
         elif item.tag == "br":
             line.append(" ")
-        elif not item.skipped and not (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and item.link_tags > 1 and item.tag in BLOCKS):
+        elif not item.skipped and not (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and item.tag in BLOCKS
+                                       and (item.tag != "p" or item.link_tags > 1)):
             block = item.tag in BLOCKS
             if block:
                 end()

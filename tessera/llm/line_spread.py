@@ -5,7 +5,7 @@ line found on a third of all documents costs one small row per task. Sketches de
 cases. Lines whose estimate lies near the threshold are counted exactly.
 
 A long line is a passage that nobody writes twice by chance, so it counts as boilerplate as soon as a
-second document has it, on whatever site.
+second site has it.
 
 The first occurrence of a boilerplate line (lowest document id, then position) stays, so a passage
 is never lost from the corpus and the oldest of several copied documents remains whole.
@@ -38,35 +38,32 @@ def line_table(docs: DataFrame, *, id_column: str, site: str, text: str) -> Data
         (count_words(F.col("value")) >= PASSAGE_WORDS).alias("passage"))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, log2_registers: int = 10) -> DataFrame:
+def widespread_lines(lines: DataFrame, min_sites: int, min_passage_sites: int = 2, log2_registers: int = 10) -> DataFrame:
     """Hashes of the lines on at least ``min_sites`` distinct sites, and where each came first.
 
-    ``lines`` is a stored :func:`line_table`. Returns ``line``, ``n_sites`` (estimated, exact near
-    the threshold) and ``first`` (the struct ``id``, ``pos`` of the first occurrence).
+    ``lines`` is a stored :func:`line_table`; its passages need only ``min_passage_sites``. Returns ``line``,
+    ``n_sites`` (estimated, exact near the threshold) and ``first`` (the struct ``id``, ``pos`` of the
+    first occurrence).
     """
-    spread = lines.groupBy("line").agg(
+    least = F.when(F.col("passage"), min_passage_sites).otherwise(min_sites)
+    margin = F.greatest(F.lit(1), F.ceil(4 * 1.04 / math.sqrt(2 ** log2_registers) * least))
+    spread = lines.groupBy("line", "passage").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", log2_registers)).alias("n_sites"),
         F.min(F.struct("id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
-    margin = max(1, math.ceil(4 * 1.04 / math.sqrt(2 ** log2_registers) * min_sites))
     spread = write_and_reopen(
-        spread.where((F.col("n") >= min_sites) & (F.col("n_sites") >= min_sites - margin)).drop("n"),
+        spread.where((F.col("n") >= least) & (F.col("n_sites") >= least - margin))
+        .select("line", "n_sites", "first", least.alias("least"), (F.col("n_sites") < least + margin).alias("near")),
         fresh_dir(lines.sparkSession, "line_spread"))
-    near = F.col("n_sites") < min_sites + margin
-    exact = (lines.join(spread.where(near).select("line"), "line").select("line", "site").distinct()
-             .groupBy("line").agg(F.count(F.lit(1)).alias("exact")).where(F.col("exact") >= min_sites))
-    return spread.where(~near).unionByName(
+    exact = (lines.join(spread.where("near").select("line", "least"), "line").select("line", "least", "site").distinct()
+             .groupBy("line", "least").agg(F.count(F.lit(1)).alias("exact")).where("exact >= least").select("line", "exact"))
+    return spread.where("NOT near").select("line", "n_sites", "first").unionByName(
         spread.join(exact, "line").select("line", F.col("exact").alias("n_sites"), "first"))
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines in more than one document, and where each came ``first``."""
-    return (lines.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.max("id").alias("last"))
-            .where(F.col("first.id") < F.col("last")).drop("last"))
-
-
 def remove_boilerplate_lines(docs: DataFrame, *, id_column: str = "doc_id", site: str = "source",
-                             text: str = "text", min_sites: int = 5, copied_share: float = 1.0) -> DataFrame:
-    """``docs`` with repeated occurrences of widespread lines and of passages cut from ``text``.
+                             text: str = "text", min_sites: int = 5, min_passage_sites: int = 2,
+                             copied_share: float = 1.0) -> DataFrame:
+    """``docs`` with repeated occurrences of lines on ``min_sites``, or passages on ``min_passage_sites``, cut from ``text``.
 
     Adds ``n_lines_removed`` (long). All rows and other columns stay; a text that loses every line
     becomes empty, a NULL text stays NULL, and untouched texts keep every character. Rows that
@@ -76,8 +73,7 @@ def remove_boilerplate_lines(docs: DataFrame, *, id_column: str = "doc_id", site
     """
     spark = docs.sparkSession
     lines = write_and_reopen(line_table(docs, id_column=id_column, site=site, text=text), fresh_dir(spark, "lines"))
-    wide = widespread_lines(lines.where("NOT passage"), min_sites).select("line", "first").unionByName(
-        repeated_lines(lines.where("passage")))
+    wide = widespread_lines(lines, min_sites, min_passage_sites).select("line", "first")
     removed = (lines.join(wide, "line").where(F.struct("id", "pos") != F.col("first"))
                .groupBy(F.col("id").alias("_removed_id")).agg(F.collect_set("pos").alias("_removed")))
     parts = F.split(text, "\n")

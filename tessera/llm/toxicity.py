@@ -3,7 +3,8 @@
 Texts are folded first: look-alike letters of other scripts and digits that stand for letters become
 the Latin letters they imitate. Lexicon entries are word beginnings, each with the log odds of its
 occurring in toxic text. A longer entry overrides the shorter one that it extends, so harmless
-words and phrases that begin like an insult are entries of their own, with a low or zero weight.
+words that begin like an insult are entries of their own, with a low or zero weight. So are exception
+phrases: two or three words that hold an insult, yet are as usual in clean text.
 One Aho-Corasick pass finds all entries. A logistic function of the weight found, absolutely and per
 word, turns it into a score from 0 to 1.
 """
@@ -11,8 +12,9 @@ word, turns it into a score from 0 to 1.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,8 @@ _FOLD = dict(zip(map(ord, _IMITATIONS), _IMITATED))
 _FOLD |= {0xFF01 + i: chr(0x21 + i).lower() for i in range(94)}  # full-width forms
 _FOLD |= {ord(c): " " for c in "\t\n\x0b\x0c\r.,;:!?\"()[]{}|*#%&"}
 _PREFIX_LENGTHS = range(3, 13)
+#: Words with nothing but single spaces between them; a phrase doesn't reach across punctuation.
+_RUN = re.compile("[^ ]+(?: [^ ]+)*")
 
 
 def fold(text: str) -> str:
@@ -48,6 +52,10 @@ def _beginnings(text: str) -> Counter[str]:
     return found
 
 
+#: Lower log ratios count as 0.
+_LEAST_WEIGHT = 1.5
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Entry weights, and the logistic coefficients for (weight per 100 words, log weight, constant)."""
@@ -66,38 +74,65 @@ def _matcher(weights: dict[str, float]):
     return automaton
 
 
-def _found(text: str | None, automaton) -> tuple[float, int]:
-    """The summed weight of the words of ``text``, each by its longest entry, and their number."""
-    folded = fold(text or "")
-    total, start, weight = 0.0, -1, 0.0
+def _matches(folded: str, automaton) -> list[tuple[int, int, float]]:
+    """The longest entry at each place where one begins: start, length and weight, in order."""
+    by_start: dict[int, tuple[int, float]] = {}
     if len(automaton):
-        by_start: dict[int, tuple[int, float]] = {}
         for end, (length, value) in automaton.iter(folded):
             at = end - length + 1
             if length > by_start.get(at, (0, 0.0))[0]:
                 by_start[at] = (length, value)
-        covered = -1
-        for start in sorted(by_start):
-            length, weight = by_start[start]
-            if start > covered:
-                total += weight
-                covered = start + length - 2
+    return [(at, *by_start[at]) for at in sorted(by_start)]
+
+
+def _found(text: str | None, automaton) -> tuple[float, int]:
+    """The summed weight of the entries in ``text`` and its number of words.
+
+    Each word counts by its longest entry, and not at all within an entry that began before it.
+    """
+    folded = fold(text or "")
+    total, covered = 0.0, -1
+    for start, length, weight in _matches(folded, automaton):
+        if start > covered:
+            total += weight
+            covered = start + length - 2
     return total, len(folded.split())
 
 
+def _phrases(text: str, automaton) -> Counter[str]:
+    """How often each run of two or three words with a weighted word among them stands in ``text``."""
+    folded = fold(text)
+    heavy = {start for start, _, weight in _matches(folded, automaton) if weight > 0}
+    found: Counter[str] = Counter()
+    for run in _RUN.finditer(folded) if heavy else ():
+        words, at = run.group().split(" "), run.start() - 1
+        weighted = []
+        for k, word in enumerate(words):
+            if at in heavy:
+                weighted.append(k)
+            at += len(word) + 1
+        spans = {(first, n) for k in weighted for n in (2, 3) for first in range(max(0, k - n + 1), min(k, len(words) - n) + 1)}
+        found.update(f" {' '.join(words[first:first + n])} " for first, n in spans)
+    return found
+
+
 def _features(total: float, n_words: int) -> tuple[float, float, float]:
     return 100 * total / (n_words + 20), math.log1p(total), 1.0
 
 
-def _entry_counts(sample: DataFrame) -> DataFrame:
-    """``entry``; how often it occurs in toxic and clean documents (``toxic``, ``clean``) and in how many (``*_docs``)."""
+def _entry_counts(sample: DataFrame, finder: Callable[[], Callable[[str], Counter[str]]]) -> DataFrame:
+    """``entry``; how often it occurs in toxic and clean documents (``toxic``, ``clean``) and in how many (``*_docs``).
+
+    ``finder`` is called once per task and returns the function that counts the entries of a text.
+    """
     names = ["toxic", "clean", "toxic_docs", "clean_docs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = finder()
         for batch in batches:
             counts = {name: Counter() for name in names}
             for text, label in zip(batch.column(0), batch.column(1)):
-                found, kind = _beginnings(text.as_py() or ""), "toxic" if label.as_py() else "clean"
+                found, kind = find(text.as_py() or ""), "toxic" if label.as_py() else "clean"
                 counts[kind].update(found)
                 counts[f"{kind}_docs"].update(found.keys())
             entries = list(counts["toxic"] | counts["clean"])
@@ -109,6 +144,11 @@ def _entry_counts(sample: DataFrame) -> DataFrame:
     return rows.groupBy("entry").agg(*[F.sum(n).alias(n) for n in names])
 
 
+def _log_ratio(row, toxic_words: int, clean_words: int) -> float:
+    """How much more usual an entry is in toxic than in clean text."""
+    return math.log((row["toxic"] + 0.5) / (toxic_words + 1)) - math.log((row["clean"] + 0.5) / (clean_words + 1))
+
+
 def _chosen(counts: Sequence, toxic_words: int, clean_words: int) -> dict[str, float]:
     """Entries that say more than the shorter entry they extend, with their weights.
 
@@ -117,8 +157,8 @@ def _chosen(counts: Sequence, toxic_words: int, clean_words: int) -> dict[str, f
     weights: dict[str, float] = {}
     for row in sorted(counts, key=lambda r: (len(r["entry"]), r["entry"])):
         entry = row["entry"]
-        own = math.log((row["toxic"] + 0.5) / (toxic_words + 1)) - math.log((row["clean"] + 0.5) / (clean_words + 1))
-        own = own if own >= 1.5 else 0.0
+        own = _log_ratio(row, toxic_words, clean_words)
+        own = own if own >= _LEAST_WEIGHT else 0.0
         parent = next((weights[entry[:k]] for k in range(len(entry) - 1, 3, -1) if entry[:k] in weights), 0.0)
         if abs(own - parent) >= 0.7:
             weights[entry] = own
@@ -140,7 +180,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_i
     """Learn entries and coefficients from at most ``max_rows`` labelled documents.
 
     The rows are those with the smallest id hashes, so the choice is random but repeatable. Two
-    thirds of them give the entries (at most ``max_entries``), the rest the coefficients. Without labels of both kinds, the
+    thirds of them give the entries (at most ``max_entries``, and as many exception phrases), the rest the coefficients. Without labels of both kinds, the
     lexicon is empty and scores everything 0.
     """
     known = (labels.where(F.col(id_column).isNotNull() & F.col(label).isin(0, 1))
@@ -157,7 +197,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_i
     toxic, clean = sizes[1], sizes[0]
     least = max(3, toxic["docs"] // 50)
     counts = write_and_reopen(
-        _entry_counts(sample.where("first")).where(F.col("toxic_docs") + F.col("clean_docs") >= least),
+        _entry_counts(sample.where("first"), lambda: _beginnings).where(F.col("toxic_docs") + F.col("clean_docs") >= least),
         fresh_dir(docs.sparkSession, "toxicity_entries"))
     # whole words and longer beginnings matter only below a beginning that is more common in toxic text
     root = F.substring("entry", 1, 4)
@@ -167,6 +207,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_i
             .join(roots, root == F.col("root"), "left_semi").orderBy(F.desc("toxic_docs"), "entry").limit(max_entries).collect())
     weights = _chosen(rows, toxic["words"], clean["words"])
 
+    def phrase_finder() -> Callable[[str], Counter[str]]:
+        automaton = _matcher(weights)
+        return lambda value: _phrases(value, automaton)
+
+    phrases = (_entry_counts(sample.where("first"), phrase_finder).where(F.col("clean_docs") >= least)
+               .orderBy(F.desc("clean_docs"), "entry").limit(max_entries).collect())
+    exceptions = {r["entry"]: 0.0 for r in phrases if _log_ratio(r, toxic["words"], clean["words"]) < _LEAST_WEIGHT}
+    weights = weights | exceptions
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _matcher(weights)
         for batch in batches:

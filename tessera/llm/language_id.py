@@ -110,18 +110,18 @@ def _bags(sample: DataFrame) -> DataFrame:
 
 
 def train_language_model(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", language: str = "lang",
-                         rows_per_language: int = 500, max_languages: int = 200, dimensions: int = 16,
+                         rows_per_language: int = 500, max_rows: int = 100_000, dimensions: int = 16,
                          epochs: int = 12, rate: float = 4.0, accepted: float = 0.99, seed: int = 5) -> LanguageModel | None:
-    """Train on at most ``rows_per_language`` documents of each of the ``max_languages`` most common languages.
+    """Train on ``rows_per_language`` documents of every language, fewer if all would exceed ``max_rows``.
 
-    Rows are chosen by id hash. A fifth is held back for calibration; ``accepted`` is the share of
+    Each language keeps at least one row. Rows are chosen by id hash. A fifth is held back for calibration; ``accepted`` is the share of
     right predictions there that ``min_confidence`` lets pass. None if no row has a language.
     """
     known = docs.where(F.col(language).isNotNull() & F.col(text).rlike("\\p{L}"))
-    common = known.groupBy(language).count().orderBy(F.desc("count"), language).limit(max_languages)
+    n_languages = known.select(language).distinct().count()
+    rows_per_language = min(rows_per_language, max(1, max_rows // max(1, n_languages)))
     order = Window.partitionBy("lang").orderBy("hash", "_id")
-    chosen = (known.join(F.broadcast(common.select(language)), language)
-              .select(F.col(id_column).alias("_id"), F.col(language).alias("lang"), F.xxhash64(F.lit(seed), id_column).alias("hash"))
+    chosen = (known.select(F.col(id_column).alias("_id"), F.col(language).alias("lang"), F.xxhash64(F.lit(seed), id_column).alias("hash"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language))
     sample = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("text")).join(
         F.broadcast(chosen.select("_id", "lang")), "_id").where("text is not null")

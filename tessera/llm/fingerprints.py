@@ -1,7 +1,7 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of paragraphs.
 
 A text's paragraphs are its lines, long ones cut every ``PARAGRAPH_CHARS`` characters, and count as a
-set. The sketch adds each paragraph's 64-bit digest to one cell of each of three tables. A cell holds a count
+set. The first line is cut more finely at its start, so that a short text too has parts that an edit leaves alone. The sketch adds each paragraph's 64-bit digest to one cell of each of three tables. A cell holds a count
 and the exclusive or of its digests and of their check values. Subtracting the sketches of two versions cancels
 what they share; cells left with a single digest reveal it, and taking it out of its other cells
 reveals more (peeling). If cells remain, the sketches were too small for the number of differences.
@@ -23,6 +23,8 @@ from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 
 PARAGRAPH_CHARS = 200
+#: Where the first line of a text is cut before that length.
+_FIRST_CUTS = (25, 50, 100)
 #: Cells per table of the fingerprint, and of the first attempt to compare two versions.
 CELLS = 8
 _TABLES = 3
@@ -32,10 +34,16 @@ _ROUNDS = 14
 def paragraph_digests(text: Column) -> Column:
     """The distinct digests of the paragraphs of ``text``, sorted. White space alone is no paragraph."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line) != "")
-    cut = F.transform(lines, lambda line: F.transform(
-        F.sequence(F.lit(1), F.char_length(line), F.lit(PARAGRAPH_CHARS)),
-        lambda at: F.xxhash64(F.substring(line, at, F.lit(PARAGRAPH_CHARS)))))
-    return F.array_sort(F.array_distinct(F.flatten(cut)))
+    cuts = F.array(*map(F.lit, _FIRST_CUTS))
+
+    def digests(line: Column, number: Column) -> Column:
+        length = F.char_length(line)
+        every = F.sequence(F.lit(0), length - 1, F.lit(PARAGRAPH_CHARS))
+        starts = F.when(number == 0, F.array_sort(F.concat(every, F.filter(cuts, lambda cut: cut < length)))).otherwise(every)
+        return let(starts, lambda at: F.transform(at, lambda start, k: F.xxhash64(F.substring(
+            line, start + 1, F.coalesce(F.get(at, k + 1), start + PARAGRAPH_CHARS) - start))))
+
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(lines, digests))))
 
 
 def _check(digest: Column) -> Column:
@@ -68,11 +76,21 @@ def sketch(digests: Column, cells: int = CELLS) -> Column:
 
 
 def sketch_text(cells: Column) -> Column:
-    """A sketch as text: its counts and digests in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["count"]), F.lit("."), F.hex(c["digest"]))), "-")
+    """A sketch as text: the count, digest and check value of each cell in hexadecimal."""
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["count"]), F.hex(c["digest"]), F.hex(c["check"]))), "-")
+
+
+def read_sketch(text: Column) -> Column:
+    """The sketch that :func:`sketch_text` wrote, ready to be subtracted from another one and peeled."""
+    def number(digits: Column) -> Column:
+        return F.conv(digits, 16, -10).cast("long")
+
+    return F.transform(F.split(text, "-"), lambda cell: let(F.split(cell, "\\."), lambda part: F.struct(
+        number(part[0]).cast("int").alias("count"), number(part[1]).alias("digest"), number(part[2]).alias("check"))))
 
 
-def _difference(left: Column, right: Column) -> Column:
+def subtract(left: Column, right: Column) -> Column:
+    """The sketch of what differs between two sketches of equal size."""
     return F.zip_with(left, right, lambda a, b: _merged(a, b, -1))
 
 
@@ -104,7 +122,7 @@ def changed_paragraphs(versions: DataFrame, left: str = "left", right: str = "ri
     spark, done, rest, attempt = versions.sparkSession, [], versions, 0
     while not rest.isEmpty():
         attempt += 1
-        tried = rest.withColumn("_peeled", peel(_difference(sketch(F.col(left)), sketch(F.col(right))), CELLS))
+        tried = rest.withColumn("_peeled", peel(subtract(sketch(F.col(left)), sketch(F.col(right))), CELLS))
         tried = write_and_reopen(tried, fresh_dir(spark, "peeled_sketches"))
         done.append(tried.where("_peeled.done").withColumns({
             "removed": F.transform(F.filter("_peeled.found", lambda x: x["count"] == 1), lambda x: x["digest"]),

@@ -90,19 +90,20 @@ def test_boilerplate_keeps_the_first_occurrence(docs, rows, nothing):
     assert line_spread.remove_boilerplate_lines(nothing).isEmpty()
 
 
-def test_passages_are_cut_from_the_second_document_on(spark):
-    passage, short = sentence(1, 50), sentence(2, 49)
+def test_passages_are_cut_from_the_second_site_on(spark):
+    passage, local, short = sentence(1, 50), sentence(4, 50), sentence(2, 49)
     made = [(i, f"{sentence(10 + i, 9)}\n{passage}\n{short}", source) for i, source in enumerate(["a", "a", "b"])]
-    made.append((3, f"{sentence(3, 50)}\n{sentence(3, 50)}", "a"))  # repeated in one document only
+    made += [(i, f"{sentence(10 + i, 9)}\n{local}", "a") for i in (3, 4)]  # one site's own passage
     got = line_spread.remove_boilerplate_lines(spark.createDataFrame(made, "doc_id long, text string, source string"))
     assert {r.doc_id: r.text for r in got.collect()} == {
         i: text.replace(f"{passage}\n", "") if i in (1, 2) else text for i, text, _ in made}
 
 
 def test_sites_near_the_threshold_are_counted_exactly(spark):
-    lines = spark.createDataFrame([(d, 0, line, d % sites) for line, sites in ((1, 4), (2, 5), (3, 6)) for d in range(20)],
-                                  "id long, pos int, line long, site long")
-    assert {r.line: r.n_sites for r in line_spread.widespread_lines(lines, 5).collect()} == {2: 5, 3: 6}
+    cases = [(1, False, 4), (2, False, 5), (3, False, 6), (4, True, 1), (5, True, 2), (6, True, 9)]
+    lines = spark.createDataFrame([(d, 0, line, passage, d % sites) for line, passage, sites in cases for d in range(20)],
+                                  "id long, pos int, line long, passage boolean, site long")
+    assert {r.line: r.n_sites for r in line_spread.widespread_lines(lines, 5).collect()} == {2: 5, 3: 6, 5: 2, 6: 9}
 
 
 def test_mix_meets_targets(spark, nothing):
@@ -263,9 +264,42 @@ def test_toxicity_undoes_disguises(spark, nothing):
     assert toxicity.score_toxicity(asked, none).where("score > 0.01").isEmpty()
 
 
+def test_harmless_phrases_are_exceptions(spark):
+    # an invented insult that is also part of an invented dish and an invented trade
+    harmless = ["gromblin cake", "master gromblin"]
+    said = ["gromblin" if i % 3 == 0 else harmless[i % 2] if i % 10 == 1 or i % 10 == 2 else "" for i in range(900)]
+    texts = [f"{sentence(i, 20)} {part} {sentence(1000 + i, 20)}" for i, part in enumerate(said)]
+    table = spark.createDataFrame([(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table.drop("toxic"), table.drop("text"))
+    asked = ["gromblin", "gr0mblin cake", "Master Gromblin", "gromblin, cake", "gromblin gromblin cake"]
+    made = spark.createDataFrame([(i, f"{sentence(2000 + i, 20)} {t} {sentence(3000 + i, 20)}") for i, t in enumerate(asked)], "doc_id long, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(made, lexicon).collect()} == {0: 1, 1: 0, 2: 0, 3: 1, 4: 1}
+
+
+def test_all_languages_are_learned(spark):
+    made = [(i, f"{sentence(i % 300, 3)} {sentence(i % 300, 3)}", f"l{i % 300}") for i in range(1200)]
+    model = language_id.train_language_model(spark.createDataFrame(made, "doc_id long, text string, lang string"), max_rows=900, epochs=1)
+    assert len(model.languages) == 300
+
+
+def test_stored_fingerprints_can_be_peeled(spark):
+    versions = spark.createDataFrame([("a\nb\nc\nd", "a\nx\nc\nd\ny"), ("", "a"), ("a\nb", "a\nb")], "old string, new string")
+    digests = versions.select(*[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in ("old", "new")])
+    stored = digests.select("*", *[fingerprints.sketch_text(fingerprints.sketch(F.col(c))).alias(f"{c}_text") for c in ("old", "new")])
+    found = fingerprints.peel(fingerprints.subtract(*[fingerprints.read_sketch(F.col(c)) for c in ("old_text", "new_text")]), fingerprints.CELLS)
+    for r in stored.select("old", "new", found.alias("peeled")).collect():
+        assert r.peeled.done
+        assert {x.digest for x in r.peeled.found if x["count"] == 1} == set(r.old) - set(r.new)
+        assert {x.digest for x in r.peeled.found if x["count"] == -1} == set(r.new) - set(r.old)
+
+
 def test_fingerprints_recover_the_differences(docs, rows, nothing):
     def parts(text):
-        return {line[k:k + 200] for line in text.split("\n") if line.strip(" ") for k in range(0, len(line), 200)}
+        found = set()
+        for number, line in enumerate(line for line in text.split("\n") if line.strip(" ")):
+            cuts = sorted({*range(0, len(line), 200), *(c for c in (25, 50, 100) if number == 0 and c < len(line)), len(line)})
+            found |= {line[a:b] for a, b in zip(cuts, cuts[1:])}
+        return found
 
     def alike(a, b):
         return len(a & b) / len(a | b) if a | b else 1.0

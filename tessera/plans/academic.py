@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import is_weekend, weekday_monday0
+from tessera.functions.text import unicode_trim
+from tessera.operators.groups import linked_groups
 from tessera.operators.hierarchy import tree_paths
 from tessera.operators.integrity import (cascade_delete, check_violations, duplicate_keys,
                                          missing_references, unique_violations, with_identity)
@@ -753,3 +755,25 @@ ENROLLMENT_COURSE_TITLE_LOOKUP_SQL = """
 SELECT e.student_id, e.course_code, c.title AS course_title
 FROM enrollments e LEFT JOIN courses c ON c.code = e.course_code
 """
+
+
+def student_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register entries that may be one person: they share an email or phone number, directly or through others."""
+    email = F.lower(unicode_trim(F.col("email")))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    keys = F.array(F.when(email != "", F.concat(F.lit("email "), email)), F.when(digits != "", F.concat(F.lit("phone "), digits)))
+    links = _t(spark, data_dir, "students").select("student_id", F.explode(keys).alias("key"))
+    groups = linked_groups(links, "student_id", "key")
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group").select("student_id", F.col("group").alias("group_id"), "group_size")
+
+
+STUDENT_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE k AS (
+  SELECT student_id, 'e' || lower(regexp_replace(email, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS key FROM students
+  UNION SELECT student_id, 'p' || regexp_replace(phone, '[^0-9]', '', 'g') FROM students),
+e AS (SELECT DISTINCT a.student_id AS a, b.student_id AS b FROM k a JOIN k b ON a.key = b.key AND length(a.key) > 1 AND a.student_id <> b.student_id),
+r AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a),
+g AS (SELECT a AS student_id, min(b) AS group_id FROM r GROUP BY a)
+SELECT student_id, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size FROM g
+"""

@@ -16,6 +16,7 @@ from tessera.operators.profile import describe_by, null_profile
 from tessera.operators.relational import broadcast_if_small
 from tessera.operators.stats import (chi2_independence, classification_report, full_grid_counts,
                                      roc_auc, welch_ttest)
+from tessera.operators.survival import driver_odds, survival_curves
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 from tessera.sources.tables import read_table
@@ -224,3 +225,26 @@ def churn_study(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().save(fresh_dir(spark, "churn_study_model"))
     ev = _evaluation(spark, data_dir, model, test).select(F.lit("model").alias("section"), "metric", "label", "value")
     return nulls.unionByName(numbers).unionByName(bal).unionByName(means).unionByName(tt).unionByName(chi).unionByName(ev)
+
+
+def churn_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers that stay beyond each month of tenure, per contract, allowing for those still there."""
+    customers = _customers(spark, data_dir).dropDuplicates(["customer_id"])
+    return survival_curves(customers, "contract", "tenure_months", LABEL).withColumnRenamed(LABEL, "churned")
+
+
+CHURN_SURVIVAL_CURVES_SQL = """
+WITH c AS (SELECT customer_id, any_value(contract) AS contract, any_value(tenure_months) AS tenure_months, any_value(churn) AS churn
+           FROM churn_customers GROUP BY customer_id),
+n AS (SELECT contract, tenure_months, count(*) AS n, count(*) FILTER (WHERE churn = 1) AS churned FROM c GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY contract ORDER BY tenure_months DESC) AS at_risk FROM n)
+SELECT contract, tenure_months, at_risk::BIGINT AS at_risk, churned::BIGINT AS churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure_months) AS survival
+FROM r WHERE churned > 0
+"""
+
+
+def churn_driver_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each customer trait goes with churn when all others are held equal."""
+    customers = write_and_reopen(_customers(spark, data_dir).dropDuplicates(["customer_id"]), fresh_dir(spark, "churn_odds"))
+    return driver_odds(customers, NUMERIC, CATEGORICAL, LABEL, small=_customers_small(spark, data_dir))

@@ -10,6 +10,7 @@ from tessera.functions.dates import is_weekend, parse_short_year_pivot, weekday_
 from tessera.functions.text import prefix_before, unicode_trim
 from tessera.operators.compare import key_set_diff
 from tessera.operators.overlap import most_overlapping
+from tessera.operators.recommend import recommend_related
 from tessera.operators.stats import chi2_goodness_of_fit, sorted_value_list, welch_ttest
 from tessera.plans.events import weekday_counts
 from tessera.session import fresh_dir
@@ -274,20 +275,41 @@ def viewing_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reopen(report, f"{root}/summary")
 
 
+def _shows_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    seen = read_table(spark, data_dir, "view_history").select("profile_id", show_key(F.coalesce("title", F.lit(""))).alias("show_key"))
+    return seen.where("show_key != ''")
+
+
 def viewing_related_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every show, the ten shows whose audience overlaps most with its own, to base recommendations on."""
-    seen = read_table(spark, data_dir, "view_history").select("profile_id", show_key(F.coalesce("title", F.lit(""))).alias("show_key"))
-    return most_overlapping(seen.where("show_key != ''"), "profile_id", "show_key",
+    return most_overlapping(_shows_seen(spark, data_dir), "profile_id", "show_key",
                             names=("rank", "related_show", "common_viewers", "similarity"))
 
 
-VIEWING_RELATED_SHOWS_SQL = "WITH " + VIEWING_CLASSES_CTE + """,
+VIEWING_RELATED_CTE = VIEWING_CLASSES_CTE + """,
 seen AS (SELECT DISTINCT profile_id, show_key FROM classes WHERE show_key <> ''),
 sizes AS (SELECT show_key, count(*) AS viewers FROM seen GROUP BY ALL),
 pairs AS (SELECT a.show_key, b.show_key AS related_show, count(*) AS common_viewers
       FROM seen a JOIN seen b ON a.profile_id = b.profile_id AND a.show_key <> b.show_key GROUP BY ALL HAVING count(*) >= 2),
 rated AS (SELECT pairs.*, common_viewers / (a.viewers + b.viewers - common_viewers) AS similarity
       FROM pairs JOIN sizes a ON a.show_key = pairs.show_key JOIN sizes b ON b.show_key = pairs.related_show),
-best AS (SELECT *, row_number() OVER (PARTITION BY show_key ORDER BY similarity DESC, common_viewers DESC, related_show) AS rank FROM rated)
-SELECT show_key, rank::INTEGER AS rank, related_show, common_viewers::BIGINT AS common_viewers, similarity FROM best WHERE rank <= 10
+best AS (SELECT *, row_number() OVER (PARTITION BY show_key ORDER BY similarity DESC, common_viewers DESC, related_show) AS rank FROM rated),
+related AS (SELECT show_key, rank::INTEGER AS rank, related_show, common_viewers::BIGINT AS common_viewers, similarity FROM best WHERE rank <= 10)
+"""
+VIEWING_RELATED_SHOWS_SQL = f"WITH {VIEWING_RELATED_CTE} SELECT * FROM related"
+
+
+def viewing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten shows for every profile that are most related to what it has watched, without those it knows."""
+    related = write_and_reopen(viewing_related_shows(spark, data_dir), fresh_dir(spark, "related_shows"))
+    return recommend_related(_shows_seen(spark, data_dir), related.withColumnRenamed("related_show", "other"), "profile_id", "show_key")
+
+
+VIEWING_RECOMMENDATIONS_SQL = f"""
+WITH {VIEWING_RELATED_CTE},
+offers AS (SELECT profile_id, related_show, round(sum(similarity), 9) AS score, arg_min(seen.show_key, (-similarity, seen.show_key)) AS because_of
+      FROM seen JOIN related USING (show_key) GROUP BY ALL),
+unseen AS (SELECT offers.* FROM offers ANTI JOIN seen ON seen.profile_id = offers.profile_id AND seen.show_key = related_show),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, related_show) AS place FROM unseen)
+SELECT profile_id, place::INTEGER AS rank, related_show AS show_key, score, because_of FROM ranked WHERE place <= 10
 """

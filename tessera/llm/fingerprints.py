@@ -1,7 +1,7 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of paragraphs.
 
 A text's paragraphs are its lines, long ones cut every ``PARAGRAPH_CHARS`` characters, and count as a
-set. The first line is cut more finely at its start, so that a short text too has parts that an edit leaves alone. The sketch adds each paragraph's 64-bit digest to one cell of each of three tables. A cell holds a count
+set. The first line of a short text is cut more finely, so that it too has parts that an edit leaves alone. The sketch adds each paragraph's 64-bit digest to one cell of each of three tables. A cell holds a count
 and the exclusive or of its digests and of their check values. Subtracting the sketches of two versions cancels
 what they share; cells left with a single digest reveal it, and taking it out of its other cells
 reveals more (peeling). If cells remain, the sketches were too small for the number of differences.
@@ -23,8 +23,9 @@ from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
 
 PARAGRAPH_CHARS = 200
-#: Where the first line of a text is cut before that length.
+#: Where the first line of a text of at most ``SHORT_TEXT`` characters is cut before that length.
 _FIRST_CUTS = (25, 50, 100)
+SHORT_TEXT = 500
 #: Cells per table of the fingerprint, and of the first attempt to compare two versions.
 CELLS = 8
 _TABLES = 3
@@ -39,7 +40,7 @@ def paragraph_digests(text: Column) -> Column:
     def digests(line: Column, number: Column) -> Column:
         length = F.char_length(line)
         every = F.sequence(F.lit(0), length - 1, F.lit(PARAGRAPH_CHARS))
-        starts = F.when(number == 0, F.array_sort(F.concat(every, F.filter(cuts, lambda cut: cut < length)))).otherwise(every)
+        starts = F.when((number == 0) & (F.char_length(text) <= SHORT_TEXT), F.array_sort(F.concat(every, F.filter(cuts, lambda cut: cut < length)))).otherwise(every)
         return let(starts, lambda at: F.transform(at, lambda start, k: F.xxhash64(F.substring(
             line, start + 1, F.coalesce(F.get(at, k + 1), start + PARAGRAPH_CHARS) - start))))
 

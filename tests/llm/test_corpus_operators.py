@@ -297,7 +297,7 @@ def test_fingerprints_recover_the_differences(docs, rows, nothing):
     def parts(text):
         found = set()
         for number, line in enumerate(line for line in text.split("\n") if line.strip(" ")):
-            cuts = sorted({*range(0, len(line), 200), *(c for c in (25, 50, 100) if number == 0 and c < len(line)), len(line)})
+            cuts = sorted({*range(0, len(line), 200), *(c for c in (25, 50, 100) if number == 0 and len(text) <= 500 and c < len(line)), len(line)})
             found |= {line[a:b] for a, b in zip(cuts, cuts[1:])}
         return found
 

@@ -90,6 +90,31 @@ class _Vocabulary:
 
 _RARE = np.uint64(1 << 63)
 _TEXTS_AT_ONCE = 1024
+_LONG = np.uint64((1 << 16) - 1)
+
+
+def _packed(codes: np.ndarray) -> bytes:
+    """Small codes in two bytes each; the others follow in eight."""
+    long = codes >= _LONG
+    return np.where(long, _LONG, codes).astype("<u2").tobytes() + codes[long].astype("<u8").tobytes()
+
+
+def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
+    """The ``size`` codes that were packed."""
+    short = np.frombuffer(packed, "<u2", size)
+    codes = short.astype(np.uint64)
+    codes[short == _LONG] = np.frombuffer(packed[2 * size:], "<u8")
+    return codes
+
+
+def _types(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, and the number of the distinct value at every place."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.r_[True, values[1:] != values[:-1]][:len(values)]
+    where = np.empty(len(values), np.int32)
+    where[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], where
 
 
 def _joint(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -117,7 +142,7 @@ def _pair_blocks(docs: DataFrame, vocabulary: _Vocabulary, blocks: int) -> DataF
             out = []
             for a, b in zip(cuts, cuts[1:]):
                 there, at = np.unique(row[events[a]:events[b]], return_inverse=True)
-                out.append((int(block[a]), before[a:b].astype("<u8").tobytes(), word[a:b].astype("<u8").tobytes(),
+                out.append((int(block[a]), _packed(before[a:b]), _packed(word[a:b]),
                             counts[a:b].astype("<u4").tobytes(), at.astype("<u2").tobytes(),
                             ids[there].astype("<i8").tobytes(), train[there].astype(bool).tobytes()))
             columns = list(zip(*out)) or [()] * 7
@@ -151,9 +176,9 @@ def _counted_pairs(blocks: DataFrame, vocabulary: _Vocabulary, chances: np.ndarr
             """The arrays packed in a column, without copying them."""
             return [np.frombuffer(packed.as_buffer(), dtype) for packed in table[column]]
 
-        before, word = (np.concatenate(parts(c, "<u8")) for c in ("before", "word"))
         counts, at, train = parts("counts", "<u4"), parts("at", "<u2"), parts("train", bool)
-        _, first, where = np.unique(_joint(before, word), return_index=True, return_inverse=True)
+        before, word = (np.concatenate([_unpacked(p.as_buffer(), len(n)) for p, n in zip(table[c], counts)]) for c in ("before", "word"))
+        first, where = _types(_joint(before, word))
         before, word = before[first], word[first]
         learned = [np.add.reduceat(t[a].astype(np.int64), np.r_[0, np.cumsum(c[:-1], dtype=np.int64)]) for t, a, c in zip(train, at, counts)]
         r = np.bincount(where, np.concatenate(learned), len(first)).astype(np.int64)
@@ -214,7 +239,9 @@ def score_documents(docs: DataFrame, held_out: Column, *, id_column: str = "doc_
     chances = np.array([freed, *[d * r for r, d in enumerate(discount, 1)]]) / size
 
     vocabulary = _Vocabulary(words.orderBy(F.desc("n"), "word").limit(vocabulary_size).collect())
-    blocks = _pair_blocks(rows, vocabulary, max(8, rows.count() // rows_per_block))
+    number = max(8, rows.count() // rows_per_block)
+    # dealt over as many tasks as blocks, so that no task sorts many of them
+    blocks = _pair_blocks(rows, vocabulary, number).repartition(number, "block")
     pairs = _counted_pairs(blocks, vocabulary, chances, size)
     path = fresh_dir(spark, "pair_counts")
     pairs.write.partitionBy("kind").parquet(path)

@@ -189,6 +189,21 @@ def test_local_search_empties_bins():
     assert sum(map(len, packing._improve(start, [3, 3, 3, 3, 2, 2, 2, 2], 10))) == 8
 
 
+def test_pair_blocks_are_small_and_dealt_over_tasks(spark, monkeypatch):
+    """No task sorts a large share of the blocks, and a pair of frequent words takes few bytes."""
+    taken = []
+    monkeypatch.setattr(katz, "_counted_pairs", lambda blocks, *rest, count=katz._counted_pairs: taken.append(blocks) or count(blocks, *rest))
+    docs = spark.range(64).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(200)), lambda i: F.pmod(F.hash("id", i), F.lit(500)).cast("string"))).alias("text"))
+    katz.score_documents(docs, F.col("doc_id") % 4 == 0, rows_per_block=1)
+    rows = taken[0].withColumn("task", F.spark_partition_id()).collect()
+    tasks = collections.defaultdict(set)
+    for r in rows:
+        tasks[r.task].add(r.block)
+    assert len({r.block for r in rows}) == 64 and max(map(len, tasks.values())) <= 16
+    assert sum(len(r.before) + len(r.word) for r in rows) < 5 * sum(len(r.counts) // 4 for r in rows)
+
+
 @pytest.mark.parametrize("frequent", [katz.VOCABULARY, 4, 0])
 def test_probabilities_match_a_plain_model(docs, rows, nothing, frequent):
     held = F.col("doc_id") % 2 == 0

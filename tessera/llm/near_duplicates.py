@@ -22,7 +22,8 @@ most blocks with others, which in a group of near copies is the copied text. Pai
 in different components are compared after that, so that a large group costs one comparison each, and
 no link between components is lost. Before two sets are compared in full, and before such a further pair
 is made at all, the Hamming distance of 512 parity bits, which their difference can't be below, rules most
-unrelated pairs out. Differences
+unrelated pairs out. As large sets differ in more elements than so few bits can tell, 4096 bits then rule out
+most of the rest, and only the sets still needed are sent to be compared in full. Differences
 obey the triangle inequality: a set far from the copied text is far from all its near copies.
 """
 
@@ -47,6 +48,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Length of the sketch of a set.
 PARITY_BITS = 512
+#: Length of the finer sketch, for the pairs that the first one leaves.
+FINE_BITS = 4096
 _BAND_GROWTH = 1.5
 _DEALS = 8
 
@@ -169,18 +172,20 @@ def _set_blocks(docs: DataFrame, text: str, width: int, similarity: int, frequen
 
 
 def _shingle_lists(docs: DataFrame, width: int) -> DataFrame:
-    """``node``, ``elements`` (all shingle hashes), ``n`` and ``parity`` (bits) from ``node`` and ``text``."""
-    shift = np.uint64(65 - PARITY_BITS.bit_length())
+    """``node``, ``elements`` (all shingle hashes), ``n``, ``parity`` and ``fine`` (bits) from ``node`` and ``text``."""
+    def sketch(elements: np.ndarray, bits: int) -> np.ndarray:
+        at = (elements >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+        return np.packbits(np.bincount(at, minlength=bits) & 1).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_each_set(batch.column(1), width))
-            bits = [(s >> shift).astype(np.int64) for s in sets]
-            parity = [np.packbits(np.bincount(b, minlength=PARITY_BITS) & 1).view(np.uint64) for b in bits]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets), pa.array(map(len, sets), pa.int64()), _lists(parity)],
-                                             ["node", "elements", "n", "parity"])
+            sketches = [_lists([sketch(s, bits) for s in sets]) for bits in (PARITY_BITS, FINE_BITS)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets), pa.array(map(len, sets), pa.int64()), *sketches],
+                                             ["node", "elements", "n", "parity", "fine"])
 
-    return docs.select("node", "text").mapInArrow(run, "node long, elements array<long>, n long, parity array<long>")
+    return docs.select("node", "text").mapInArrow(
+        run, "node long, elements array<long>, n long, parity array<long>, fine array<long>")
 
 
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
@@ -189,20 +194,35 @@ def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _distance(sketch: str) -> Column:
+    """The number of bits in which the sketches of a pair differ."""
+    return F.aggregate(F.zip_with(f"a_{sketch}", f"b_{sketch}", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
+                       F.lit(0).cast("long"), lambda x, y: x + y)
+
+
 def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` with both sizes and ``least``, a lower bound of the number of differing elements."""
-    least = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
-                        F.lit(0).cast("long"), lambda x, y: x + y)
-    return write_and_reopen(_joined(pairs, sets, "n", "parity").select("a", "b", "a_n", "b_n", least.alias("least")),
+    return write_and_reopen(_joined(pairs, sets, "n", "parity").select("a", "b", "a_n", "b_n", _distance("parity").alias("least")),
                             fresh_dir(pairs.sparkSession, "bounded_pairs"))
 
 
+def _close(bounded: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The rows ``a``, ``b`` of ``bounded`` that neither sizes nor sketches rule out."""
+    def possible(least: Column) -> Column:
+        return (100 + similarity) * least <= (100 - similarity) * (F.col("a_n") + F.col("b_n"))
+
+    left = bounded.where(possible(F.col("least")) & (100 * F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")))
+    return write_and_reopen(_joined(left, sets, "fine").where(possible(_distance("fine"))).select("a", "b"),
+                            fresh_dir(bounded.sparkSession, "close_pairs"))
+
+
 def _similar(bounded: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The rows ``a``, ``b`` of ``bounded`` whose sets have at least the given Jaccard index."""
-    size = F.col("a_n") + F.col("b_n")
-    close = bounded.where(((100 + similarity) * F.col("least") <= (100 - similarity) * size)
-                          & (100 * F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")))
+    close = _close(bounded, sets, similarity)
+    needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(broadcast_if_small(needed), "node", "left_semi")
     both = F.size(F.array_intersect("a_elements", "b_elements"))
+    size = F.size("a_elements") + F.size("b_elements")
     found = _joined(close, sets, "elements").where(100 * both >= similarity * (size - both)).select("a", "b")
     return write_and_reopen(found, fresh_dir(bounded.sparkSession, "similar_pairs"))
 

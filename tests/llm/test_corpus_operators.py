@@ -153,6 +153,13 @@ def test_near_duplicates_match_all_pairs(spark, docs, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).isEmpty()
 
 
+def test_unlike_large_sets_are_ruled_out_by_their_sketches(spark):
+    made = [(0, sentence(1, 4000)), (1, sentence(2, 4000)), (2, sentence(1, 4000) + " more")]
+    sets = near_duplicates._shingle_lists(spark.createDataFrame(made, "node long, text string"), 5).localCheckpoint()
+    pairs = near_duplicates._bounded(spark.createDataFrame([(0, 1), (0, 2)], "a long, b long"), sets)
+    assert [(r.a, r.b) for r in near_duplicates._close(pairs, sets, 80).collect()] == [(0, 2)]
+
+
 def test_packing_is_gapless_and_tight(docs, rows, nothing):
     from tokenizers import Tokenizer
 

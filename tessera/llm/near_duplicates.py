@@ -11,8 +11,8 @@ that a similar pair agrees in more blocks than either set has empty ones. The fe
 empty blocks than that are dealt again with other hash functions.
 
 Shingles of passages that many documents share would fill blocks alike in all of these. As leaving
-out the same shingles everywhere cannot make two sets differ more, the most frequent ones (found in
-a sample) are not dealt. A set that this leaves with too many empty blocks also joins on D + 1 of its
+out the same shingles everywhere cannot make two sets differ more, the most frequent ones (counted over
+all documents) are not dealt. A set that this leaves with too many empty blocks also joins on D + 1 of its
 other shingles, of which a similar set lacks D at most. Only sets without that many deal all shingles.
 Two of these with more than D / 2 others each are similar only if they share one, so they are not
 compared for agreeing in frequent shingles.
@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.hashing import mix, shingles, word_hashes
+from tessera.llm.hashing import mix, portions, shingles, word_hashes
 from tessera.operators.relational import broadcast_if_small
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
@@ -52,6 +52,9 @@ PARITY_BITS = 512
 FINE_BITS = 4096
 _BAND_GROWTH = 1.5
 _DEALS = 8
+#: Shingles are frequent from one in so many documents on.
+_FREQUENT = 1000
+_TEXTS_AT_ONCE = 4096
 
 
 def _bands(size: int, similarity: int) -> list[tuple[int, int]]:
@@ -124,32 +127,36 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def document_sets(docs: DataFrame, id_column: str, text: str, width: int) -> DataFrame:
-    """``id``, ``n_shingles`` and ``set_id`` (a content hash of the shingle set) of every row."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(len(s), _set_id(s) if len(s) else 0) for s in _each_set(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in sets], pa.int64()),
-                                              _signed([x for _, x in sets])], ["id", "n_shingles", "set_id"])
+    """``id``, ``n_shingles`` and ``set_id`` (a content hash of the shingle set) of every row.
 
+    The rows are taken some thousands at a time. The first row of each such portion also has the shingles that at
+    least one in a thousand of its texts has (``common``), and in how many (``times``).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, _TEXTS_AT_ONCE):
+            sets = list(_each_set(batch.column(1), width))
+            found, times = np.unique(np.concatenate(sets), return_counts=True)
+            common = times * _FREQUENT >= len(sets)
+            others = [np.empty(0, np.uint64)] * (len(sets) - 1)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(map(len, sets), pa.int64()), _signed([_set_id(s) if len(s) else 0 for s in sets]),
+                _lists([found[common], *others]), _lists([times[common].astype(np.uint64), *others])], names)
+
+    names = ["id", "n_shingles", "set_id", "common", "times"]
     return docs.select(F.col(id_column).cast("long").alias("id"), text).mapInArrow(
-        run, "id long, n_shingles long, set_id long")
+        run, "id long, n_shingles long, set_id long, common array<long>, times array<long>")
 
 
-def frequent_shingles(docs: DataFrame, text: str, width: int, rows: int, *, sample: int = 5000,
-                      least: int = 5, most: int = 20_000) -> np.ndarray:
-    """Sorted hashes of shingles in at least ``least`` of about ``sample`` documents (``most`` at most).
+def frequent_shingles(members: DataFrame, *, least: int = 5, most: int = 20_000) -> np.ndarray:
+    """Sorted hashes of the most frequent shingles of all documents, from the rows of ``document_sets``.
 
-    They only decide which shingles are left undealt, so the sample affects speed, not results.
+    A shingle that two in a thousand documents have is common in portions that hold half of these at least. So all such
+    shingles are found, and none that less than one in a thousand has. Beyond ``most``, the less frequent ones are
+    dealt like any other, which costs time but no links.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *_each_set(batch.column(0), width)]),
-                                      return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(found), pa.array(counts, pa.int64())], ["shingle", "n"])
-
-    part = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample / max(rows, 1)))
-    top = (docs.select(text).where(part).mapInArrow(run, "shingle long, n long").groupBy("shingle")
-           .agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most))
+    enough = max(least, -(-members.count() // _FREQUENT))
+    top = (members.select(F.inline(F.arrays_zip("common", "times"))).groupBy(F.col("common").alias("shingle"))
+           .agg(F.sum("times").alias("n")).where(F.col("n") >= enough).orderBy(F.desc("n"), "shingle").limit(most))
     return np.sort(np.array([r["shingle"] for r in top.collect()], np.int64).view(np.uint64))
 
 
@@ -240,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text: s
     nodes = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("node"))
 
     per_key = Window.partitionBy("key")
-    frequent = frequent_shingles(docs, text, width, members.count())
+    frequent = frequent_shingles(members)
     shared = (_set_blocks(docs, text, width, similarity, frequent)
               .withColumn("low", F.min("set_id").over(per_key)).withColumn("high", F.max("set_id").over(per_key))
               .withColumn("size", F.count(F.lit(1)).over(per_key))

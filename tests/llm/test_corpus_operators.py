@@ -14,6 +14,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,15 @@ def test_unlike_large_sets_are_ruled_out_by_their_sketches(spark):
     assert [(r.a, r.b) for r in near_duplicates._close(pairs, sets, 80).collect()] == [(0, 2)]
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    often, seldom = "a b c d e", "v w x y z"
+    text = F.when(F.col("id") % 400 == 0, often).when(F.col("id") % 1500 == 1, seldom).otherwise(F.col("id").cast("string"))
+    docs = spark.range(0, 9000, 1, 3).select("id", text.alias("text"))
+    expected = near_duplicates.shingles(near_duplicates.word_hashes(pa.array([often]))[0], 5)
+    found = near_duplicates.frequent_shingles(near_duplicates.document_sets(docs, "id", "text", 5))
+    assert found.tolist() == expected.tolist()
+
+
 def test_packing_is_gapless_and_tight(docs, rows, nothing):
     from tokenizers import Tokenizer
 

@@ -126,37 +126,82 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(np.concatenate([np.empty(0, np.uint64), *rows])))
 
 
+def _add_counts(counts: list[np.ndarray], sets: list[np.ndarray], before: int) -> list[np.ndarray]:
+    """``counts`` (shingles, their number of sets, and the number of sets before their first) with ``sets`` added.
+
+    A shingle is dropped once less than one in ``4 * _FREQUENT`` sets since its first has it. So no number falls short by
+    more than that share of all sets, and few shingles are held at a time.
+    """
+    known, times, first = counts
+    found, more = np.unique(np.concatenate(sets), return_counts=True)
+    if len(found):
+        at = np.minimum(np.searchsorted(found, known), len(found) - 1)
+        again = found[at] == known
+        times = times + np.where(again, more[at], 0)
+        more[at[again]] = 0
+    kept = times * 4 * _FREQUENT >= before + len(sets) - first
+    fresh = more * 4 * _FREQUENT >= len(sets)
+    return [np.concatenate([known[kept], found[fresh]]), np.concatenate([times[kept], more[fresh]]),
+            np.concatenate([first[kept], np.full(np.count_nonzero(fresh), before)])]
+
+
 def document_sets(docs: DataFrame, id_column: str, text: str, width: int) -> DataFrame:
     """``id``, ``n_shingles`` and ``set_id`` (a content hash of the shingle set) of every row.
 
-    The rows are taken some thousands at a time. The first row of each such portion also has the shingles that at
-    least one in a thousand of its texts has (``common``), and in how many (``times``).
+    The last rows of each task also list the shingles that are frequent among all texts of the task (``common``), and
+    how many of these have them (``times``).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, rows, columns = [np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)], 0, []
         for batch in portions(batches, _TEXTS_AT_ONCE):
+            if columns:
+                none = _lists([np.empty(0, np.uint64)] * len(columns[0]))
+                yield pa.RecordBatch.from_arrays([*columns, none, none], names)
             sets = list(_each_set(batch.column(1), width))
-            found, times = np.unique(np.concatenate(sets), return_counts=True)
-            common = times * _FREQUENT >= len(sets)
-            others = [np.empty(0, np.uint64)] * (len(sets) - 1)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(map(len, sets), pa.int64()), _signed([_set_id(s) if len(s) else 0 for s in sets]),
-                _lists([found[common], *others]), _lists([times[common].astype(np.uint64), *others])], names)
+            counts = _add_counts(counts, sets, rows)
+            rows += len(sets)
+            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), _signed([_set_id(s) if len(s) else 0 for s in sets])]
+        if columns:
+            common = counts[1] * 2 * _FREQUENT >= rows
+            lists = [_lists(np.array_split(c[common].astype(np.uint64), len(columns[0]))) for c in counts[:2]]
+            yield pa.RecordBatch.from_arrays([*columns, *lists], names)
 
     names = ["id", "n_shingles", "set_id", "common", "times"]
     return docs.select(F.col(id_column).cast("long").alias("id"), text).mapInArrow(
         run, "id long, n_shingles long, set_id long, common array<long>, times array<long>")
 
 
+def _listed_shingles(members: DataFrame, documents: int) -> DataFrame:
+    """``shingle`` and ``times`` from the lists in the rows of ``document_sets``.
+
+    Nearly every shingle is frequent among a few texts. So the lists of small tasks are first added up over some thousand
+    documents, and only shingles that are frequent among these are given.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, lists = 0, [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for batch in batches:
+            rows += batch.num_rows
+            lists.append(tuple(column.flatten().to_numpy() for column in batch.columns))
+        found, at = np.unique(np.concatenate([common for common, _ in lists]), return_inverse=True)
+        times = np.bincount(at, np.concatenate([times for _, times in lists]), len(found)).astype(np.int64)
+        kept = times * 4 * _FREQUENT >= rows
+        yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(times[kept])], ["shingle", "times"])
+
+    lists = members.select("common", "times").coalesce(max(1, documents // (2 * _TEXTS_AT_ONCE)))
+    return lists.mapInArrow(add_up, "shingle long, times long")
+
+
 def frequent_shingles(members: DataFrame, *, least: int = 5, most: int = 20_000) -> np.ndarray:
     """Sorted hashes of the most frequent shingles of all documents, from the rows of ``document_sets``.
 
-    A shingle that two in a thousand documents have is common in portions that hold half of these at least. So all such
-    shingles are found, and none that less than one in a thousand has. Beyond ``most``, the less frequent ones are
+    The lists leave out less than one in a thousand documents of a shingle's number. So all shingles that two in a thousand
+    documents have are found, and none that less than one in a thousand has. Beyond ``most``, the less frequent ones are
     dealt like any other, which costs time but no links.
     """
-    enough = max(least, -(-members.count() // _FREQUENT))
-    top = (members.select(F.inline(F.arrays_zip("common", "times"))).groupBy(F.col("common").alias("shingle"))
-           .agg(F.sum("times").alias("n")).where(F.col("n") >= enough).orderBy(F.desc("n"), "shingle").limit(most))
+    documents = members.count()
+    enough = max(least, -(-documents // _FREQUENT))
+    top = (_listed_shingles(members, documents).groupBy("shingle").agg(F.sum("times").alias("n"))
+           .where(F.col("n") >= enough).orderBy(F.desc("n"), "shingle").limit(most))
     return np.sort(np.array([r["shingle"] for r in top.collect()], np.int64).view(np.uint64))
 
 

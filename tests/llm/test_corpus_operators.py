@@ -170,6 +170,30 @@ def test_frequent_shingles_are_counted_over_all_documents(spark):
     assert found.tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("rows_at_once", [10_000, 700])
+def test_tasks_list_only_shingles_frequent_among_all_their_texts(spark, rows_at_once):
+    """However a task gets its rows, those left over after full portions don't make their shingles frequent."""
+    often = "a b c d e"
+    docs = spark.range(0, 8400, 1, 2).select("id", F.when(F.col("id") % 400 == 0, often).otherwise(F.col("id").cast("string")).alias("text"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_at_once)
+    try:
+        members = near_duplicates.document_sets(docs, "id", "text", 5).collect()
+    finally:
+        spark.conf.set(setting, before)
+    expected = near_duplicates.shingles(near_duplicates.word_hashes(pa.array([often]))[0], 5).view(np.int64)[0]
+    assert sorted(r.id for r in members) == list(range(8400))
+    assert [(s, n) for r in members for s, n in zip(r.common, r.times)] == [(expected, 11), (expected, 10)]
+
+
+def test_lists_of_small_tasks_are_added_up_before_the_shuffle(spark):
+    often = F.when(F.col("id") % 400 == 0, "a b c d e").otherwise(F.col("id").cast("string"))
+    members = near_duplicates.document_sets(spark.range(0, 9000, 1, 40).select("id", often.alias("text")), "id", "text", 5)
+    assert [r.times for r in near_duplicates._listed_shingles(members, 9000).collect()] == [23]
+    assert len(near_duplicates.frequent_shingles(members)) == 1
+
+
 def test_packing_is_gapless_and_tight(docs, rows, nothing):
     from tokenizers import Tokenizer
 

@@ -117,7 +117,7 @@ def test_fetch_results_carry_payloads(spark, data_dir):
 
 
 def test_reports_share_one_cleaned_table(spark, data_root, tmp_path, monkeypatch):
-    shutil.copy(os.path.join(data_root, "sf0.001", "sales_feed.parquet"), tmp_path / "sales_feed.parquet")
+    shutil.copyfile(os.path.join(data_root, "sf0.001", "sales_feed.parquet"), tmp_path / "sales_feed.parquet")
     cleanings, clean = [], sales.clean_sales
     monkeypatch.setattr(sales, "clean_sales", lambda *a, **kw: cleanings.append(1) or clean(*a, **kw))
     for _ in range(2):
@@ -130,6 +130,6 @@ def test_reports_share_one_cleaned_table(spark, data_root, tmp_path, monkeypatch
     # a changed feed is cleaned again
     half = spark.read.parquet(os.path.join(data_root, "sf0.001", "sales_feed.parquet")).where("category != 'x' AND discount = '0'").coalesce(1)
     half.write.parquet(str(tmp_path / "half"))
-    shutil.copy(next((tmp_path / "half").glob("*.parquet")), tmp_path / "sales_feed.parquet")
+    shutil.copyfile(next((tmp_path / "half").glob("*.parquet")), tmp_path / "sales_feed.parquet")
     assert_same_rows(sales.sales_kpi_report(spark, str(tmp_path)), sales.SALES_KPI_REPORT_SQL, str(tmp_path), abs_=1e-6)
     assert len(cleanings) == 2

@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.hashing import mix, portions, shingles, word_hashes
+from tessera.llm.hashing import mix, portions, shingles, text_portions, word_hashes
 from tessera.operators.relational import broadcast_if_small
 from tessera.session import fresh_dir
 from tessera.sources.files import write_and_reopen
@@ -126,23 +126,26 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(np.concatenate([np.empty(0, np.uint64), *rows])))
 
 
-def _add_counts(counts: list[np.ndarray], sets: list[np.ndarray], before: int) -> list[np.ndarray]:
-    """``counts`` (shingles, their number of sets, and the number of sets before their first) with ``sets`` added.
+def _add_counts(counts: list[np.ndarray], found: np.ndarray, sets: int, before: int) -> list[np.ndarray]:
+    """``counts`` (shingles, their number of sets, and the number of sets before their first) with more ``sets`` added.
+
+    ``found`` holds the shingles of all these sets and is sorted in place.
 
     A shingle is dropped once less than one in ``4 * _FREQUENT`` sets since its first has it. So no number falls short by
     more than that share of all sets, and few shingles are held at a time.
     """
     known, times, first = counts
-    found, more = np.unique(np.concatenate(sets), return_counts=True)
-    if len(found):
-        at = np.minimum(np.searchsorted(found, known), len(found) - 1)
-        again = found[at] == known
-        times = times + np.where(again, more[at], 0)
-        more[at[again]] = 0
-    kept = times * 4 * _FREQUENT >= before + len(sets) - first
-    fresh = more * 4 * _FREQUENT >= len(sets)
-    return [np.concatenate([known[kept], found[fresh]]), np.concatenate([times[kept], more[fresh]]),
-            np.concatenate([first[kept], np.full(np.count_nonzero(fresh), before)])]
+    found.sort()
+
+    def count(wanted: np.ndarray) -> np.ndarray:
+        return np.searchsorted(found, wanted, "right") - np.searchsorted(found, wanted)
+
+    times = times + count(known)
+    kept = times * 4 * _FREQUENT >= before + sets - first
+    more = -(-sets // (4 * _FREQUENT)) - 1  # a new shingle must be found again so often
+    fresh = np.setdiff1d(found[more:][found[more:] == found[:max(0, len(found) - more)]], known)
+    return [np.concatenate([known[kept], fresh]), np.concatenate([times[kept], count(fresh)]),
+            np.concatenate([first[kept], np.full(len(fresh), before)])]
 
 
 def document_sets(docs: DataFrame, id_column: str, text: str, width: int) -> DataFrame:
@@ -157,10 +160,15 @@ def document_sets(docs: DataFrame, id_column: str, text: str, width: int) -> Dat
             if columns:
                 none = _lists([np.empty(0, np.uint64)] * len(columns[0]))
                 yield pa.RecordBatch.from_arrays([*columns, none, none], names)
-            sets = list(_each_set(batch.column(1), width))
-            counts = _add_counts(counts, sets, rows)
-            rows += len(sets)
-            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), _signed([_set_id(s) if len(s) else 0 for s in sets])]
+            found, sizes, ids = [], [], []
+            for portion in text_portions([batch], 1):
+                sets = list(_each_set(portion.column(1), width))
+                found.append(np.concatenate(sets))
+                sizes += map(len, sets)
+                ids += [_set_id(s) if len(s) else 0 for s in sets]
+            counts = _add_counts(counts, np.concatenate(found), len(ids), rows)
+            rows += len(ids)
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), _signed(ids)]
         if columns:
             common = counts[1] * 2 * _FREQUENT >= rows
             lists = [_lists(np.array_split(c[common].astype(np.uint64), len(columns[0]))) for c in counts[:2]]
@@ -209,7 +217,7 @@ def _set_blocks(docs: DataFrame, text: str, width: int, similarity: int, frequen
     """``set_id``, ``key``, ``large``: the block values of every set, given once per task for equal sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in text_portions(batches, 0):
             ids, keys = [], []
             for elements in _each_set(batch.column(0), width):
                 if len(elements) and (own := _set_id(elements)) not in seen:
@@ -230,7 +238,7 @@ def _shingle_lists(docs: DataFrame, width: int) -> DataFrame:
         return np.packbits(np.bincount(at, minlength=bits) & 1).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_portions(batches, 1):
             sets = list(_each_set(batch.column(1), width))
             sketches = [_lists([sketch(s, bits) for s in sets]) for bits in (PARITY_BITS, FINE_BITS)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets), pa.array(map(len, sets), pa.int64()), *sketches],

@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -194,6 +195,37 @@ def test_lists_of_small_tasks_are_added_up_before_the_shuffle(spark):
     assert len(near_duplicates.frequent_shingles(members)) == 1
 
 
+@pytest.mark.parametrize("names, step", [
+    (["text"], lambda docs: near_duplicates._set_blocks(docs, "text", 5, 80, np.empty(0, np.uint64))),
+    (["node", "text"], lambda docs: near_duplicates._shingle_lists(docs, 5))])
+def test_memory_of_a_task_does_not_grow_with_the_rows_that_come_at_once(spark, names, step):
+    class Task:
+        """Stands for a table whose rows all come to one task, in a single batch."""
+
+        def __init__(self, texts):
+            self.batch = pa.record_batch({"node": pa.array(range(len(texts))), "text": pa.array(texts)}).select(names)
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            tracemalloc.start()
+            self.rows = sum(found.num_rows for found in run(iter([self.batch])))
+            self.peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            return self
+
+    def peak(texts):
+        task = Task(texts)
+        step(task)
+        assert task.rows == len(texts)
+        return task.peak
+
+    texts = [f"{i} " * 400 + " ".join(map(str, range(i, i + 400))) for i in range(6000)]
+    peak(texts[:1])
+    assert peak(texts) < 1.25 * peak(texts[:1000])
+
+
 def test_packing_is_gapless_and_tight(docs, rows, nothing):
     from tokenizers import Tokenizer
 

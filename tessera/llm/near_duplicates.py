@@ -183,19 +183,20 @@ def _listed_shingles(members: DataFrame, documents: int) -> DataFrame:
     """``shingle`` and ``times`` from the lists in the rows of ``document_sets``.
 
     Nearly every shingle is frequent among a few texts. So the lists of small tasks are first added up over some thousand
-    documents, and only shingles that are frequent among these are given.
+    documents. Then each task leaves out an equal share of what a shingle's number may fall short by, one in
+    ``4 * _FREQUENT`` of all documents. A task that happens to get few rows so gives few shingles, not all of them.
     """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, lists = 0, [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        lists = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for batch in batches:
-            rows += batch.num_rows
             lists.append(tuple(column.flatten().to_numpy() for column in batch.columns))
         found, at = np.unique(np.concatenate([common for common, _ in lists]), return_inverse=True)
         times = np.bincount(at, np.concatenate([times for _, times in lists]), len(found)).astype(np.int64)
-        kept = times * 4 * _FREQUENT >= rows
+        kept = times * 4 * _FREQUENT * tasks >= documents
         yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(times[kept])], ["shingle", "times"])
 
     lists = members.select("common", "times").coalesce(max(1, documents // (2 * _TEXTS_AT_ONCE)))
+    tasks = lists.rdd.getNumPartitions()
     return lists.mapInArrow(add_up, "shingle long, times long")
 
 

@@ -195,6 +195,14 @@ def test_lists_of_small_tasks_are_added_up_before_the_shuffle(spark):
     assert len(near_duplicates.frequent_shingles(members)) == 1
 
 
+def test_a_task_with_few_rows_does_not_list_all_their_shingles(spark):
+    often = F.when(F.col("id") % 400 == 0, "a b c d e").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 16_400, 1, 1).union(spark.range(16_400, 17_000, 1, 2)).select("id", often.alias("text"))
+    members = near_duplicates.document_sets(rows, "id", "text", 5)
+    assert [r.times for r in near_duplicates._listed_shingles(members, 17_000).collect()] == [41]
+    assert len(near_duplicates.frequent_shingles(members)) == 1
+
+
 @pytest.mark.parametrize("names, step", [
     (["text"], lambda docs: near_duplicates._set_blocks(docs, "text", 5, 80, np.empty(0, np.uint64))),
     (["node", "text"], lambda docs: near_duplicates._shingle_lists(docs, 5))])
